@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -63,11 +64,21 @@ class Period:
     def before(cls, cutoff: datetime | date | str) -> Period:
         return cls(EARLIEST, utc(cutoff))
 
+    @classmethod
+    def spanning(cls, days: Collection[date]) -> Period:
+        """From the start of the first of some days to the end of the last."""
+        return cls.between(min(days), max(days) + DAY)
+
     def shifted(self, offset: timedelta) -> Period:
         return Period(self.start + offset, self.end + offset)
 
-    def overlaps(self, other: Period) -> bool:
-        return self.start < other.end and other.start < self.end
+    def without(self, others: Iterable[Period]) -> list[Period]:
+        """The stretches of this period that none of the others covers, in order."""
+        gaps, start = [], self.start
+        for other in sorted(others, key=lambda period: period.start):
+            gaps.append((start, min(other.start, self.end)))
+            start = max(start, other.end)
+        return [Period(*gap) for gap in [*gaps, (start, self.end)] if gap[0] < gap[1]]
 
     def whole_days(self) -> Period:
         """The period widened to midnight on both sides."""

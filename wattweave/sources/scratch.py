@@ -19,14 +19,14 @@ _cleanup = ExitStack()
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session on a single machine may fall back on a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattweave-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wattweave-"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -39,12 +39,19 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once and read them back, for results that are used twice or need their lineage cut."""
+    """Compute rows once into Parquet, for later reads that each want only some columns or rows."""
     path = scratch_folder(rows.sparkSession, label).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a checkpoint, which keeps their partitions and order for later full passes."""
+    with _lock:
+        _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @atexit.register
 def _remove_own_folders() -> None:
     # The JVM may be gone already, in which case the folders are left to the cluster's retention.

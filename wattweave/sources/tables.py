@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from wattweave.period import Period
 from wattweave.sources.folders import Folder, Versions
 from wattweave.sources.schemas import TimedTable
+from wattweave.sources.scratch import stage
 
 DAY_COLUMN = "stored_day"
 _DAY_PREFIX = f"{DAY_COLUMN}="
@@ -141,6 +142,14 @@ class DayTable:
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame, days: Collection[date]) -> None:
         """Put `rows` in place of the stored rows that match a row of `keys`. Both lie within `days`."""
-        matches = [F.col(f"stored.{name}") == F.col(f"keys.{name}") for name in keys.columns]
-        others = self.read(days).alias("stored").join(keys.alias("keys"), matches, "left_anti")
+        others = self.read(days).join(keys, keys.columns, "left_anti")
         self.replace_days(others.unionByName(rows.select(*others.columns)), days)
+
+    def replace_own_times(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the times at which there are any. Other times keep their rows."""
+        if not self.exists():
+            self.replace_days(rows)
+            return
+        rows = stage(rows, self.layout.name)
+        times = F.broadcast(rows.select(self.layout.time_column).distinct())
+        self.replace_keys(rows, times, days_in(rows, self.layout))

@@ -1,5 +1,7 @@
 """Everything that the jobs store, under one root folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,51 +27,58 @@ from wattweave.sources.tables import AppendTable, DayTable, SnapshotTable
 _COUNT, _TEXT, _TIME = T.LongType(), T.StringType(), T.TimestampType()
 
 
-def _timed(name: str, time_column: str, *known: str, **own: T.DataType) -> TimedTable:
-    return TimedTable(name, schema_of([*known, *(column for column in own if column not in known)], **own), time_column)
+def _timed(name: str, time_column: str, columns: Iterable[str], **own_types: T.DataType) -> TimedTable:
+    return TimedTable(name, schema_of(columns, **own_types, **{time_column: _TIME}), time_column)
+
 
+def _report(name: str, time_column: str, **types: T.DataType) -> TimedTable:
+    return _timed(name, time_column, [time_column, *types], **types)
 
+
+MODELS = "models"
 ANALYSIS = Table("analysis", schema_of(ANALYSIS_COLUMNS))
 TRAINING = Table("training", schema_of(MODEL_COLUMNS))
 
-CURRENT_READINGS = _timed("current_readings", TIME, *READING_COLUMNS)
-LAG_ROWS = _timed("lag_rows", TIME, *READING_KEY, TARGET, *LAGS)
-# The 42 columns of scored model input, plus the unit and time by which a row is found again.
-SCORED_FEATURES = _timed("scored_features", TIME, UNIT, TIME, *MODEL_COLUMNS, PREDICTION)
+CURRENT_READINGS = _timed("current_readings", TIME, READING_COLUMNS)
+LAG_ROWS = _timed("lag_rows", TIME, [*READING_KEY, TARGET, *LAGS])
+# The feature table: the 42 columns of scored model input, plus the unit and time that identify a row.
+SCORED_FEATURES = _timed("scored_features", TIME, [UNIT, TIME, *MODEL_COLUMNS, PREDICTION])
 
 HOURLY_MARGINS = _timed(
-    "hourly_margins", TIME, UNIT, TIME, "consumption", "production", "margin", is_deficit=T.BooleanType()
+    "hourly_margins",
+    TIME,
+    [UNIT, TIME, "consumption", "production", "margin", "is_deficit"],
+    is_deficit=T.BooleanType(),
 )
 COUNTY_WEATHER_MEANS = _timed(
-    "county_weather", "hour_start", "county", "hour_start", "n_rows", *COUNTY_WEATHER, hour_start=_TIME, n_rows=_COUNT
+    "county_weather", "hour_start", ["county", "hour_start", "n_rows", *COUNTY_WEATHER], n_rows=_COUNT
 )
 HALF_DAY_ALERTS = _timed(
     "half_day_alerts",
     "half_start",
-    *(UNIT, "half_start", "n_readings", "consumption", "production", "balance"),
-    half_start=_TIME,
+    [UNIT, "half_start", "n_readings", "consumption", "production", "balance"],
     n_readings=_COUNT,
 )
 CONSUMPTION_LIMITS = Table("consumption_limits", schema_of([UNIT, "mean_target", "std_target", "upper_limit"]))
-CONSUMPTION_ALERTS = _timed("consumption_alerts", TIME, "row_id", UNIT, TIME, TARGET, "upper_limit", "z_score")
+CONSUMPTION_ALERTS = _timed("consumption_alerts", TIME, ["row_id", UNIT, TIME, TARGET, "upper_limit", "z_score"])
 
-CYCLE_REPORT = _timed(
+CYCLE_REPORT = _report(
     "cycle_report",
     "working_hour",
-    working_hour=_TIME,
     load_status=_TEXT,
-    readings_loaded=_COUNT,
     feed_rows_loaded=_COUNT,
-    skipped_feeds=T.ArrayType(_TEXT),
-    status=_TEXT,
+    readings_loaded=_COUNT,
+    features_status=_TEXT,
+    scoring_status=_TEXT,
     consumption_scored=_COUNT,
     production_scored=_COUNT,
+    write_status=_TEXT,
+    rows_written=_COUNT,
 )
-BATCH_REPORT = _timed(
+BATCH_REPORT = _report(
     "batch_report",
     "finished_at",
     batch=_TEXT,
-    finished_at=_TIME,
     first_hour=_TIME,
     last_hour=_TIME,
     n_hours=_COUNT,
@@ -102,8 +111,9 @@ class Warehouse(Source):
     def versions(self, name: str) -> Versions:
         return Versions(self.root / name)
 
-    def stream_checkpoint(self, stream: str) -> str:
-        return f"{self.root.path}/stream_checkpoints/{stream}"
+    def stream_state(self, stream: str) -> "Warehouse":
+        """The private corner of one stream, so that streams sharing a warehouse never write the same table."""
+        return Warehouse(self.spark, f"{self.root.path}/streams/{stream}")
 
     def create_feed_tables(self) -> None:
         for feed in FEEDS:
