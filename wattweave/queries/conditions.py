@@ -6,7 +6,8 @@ from wattweave.columns import CONDITIONS
 from wattweave.operators import conditions
 from wattweave.queries import sql
 from wattweave.queries.economics import MARGIN_COST, MARGIN_REVENUE
-from wattweave.queries.tables import ANALYSIS_TABLE_SQL, read_analysis
+from wattweave.queries.inputs import read_analysis
+from wattweave.queries.tables import ANALYSIS_TABLE_SQL
 
 _SHOWN = ", ".join(CONDITIONS)
 _HOURS = f"""

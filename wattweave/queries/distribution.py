@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.operators import distribution
 from wattweave.queries import sql
-from wattweave.queries.tables import read_current, read_delivered
+from wattweave.queries.inputs import read_current, read_delivered
 
 
 def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattweave.columns import FACTORS
 from wattweave.operators import factors
 from wattweave.queries import sql
-from wattweave.queries.tables import ANALYSIS_TABLE_SQL, read_analysis
+from wattweave.queries.inputs import read_analysis
+from wattweave.queries.tables import ANALYSIS_TABLE_SQL
 
 FACTOR_VALUES = f"""
 SELECT {sql.KEY}, year, target, unnest({list(FACTORS)}) AS factor,

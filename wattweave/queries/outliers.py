@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattweave.columns import CONDITIONS
 from wattweave.operators import outliers
 from wattweave.queries import sql
-from wattweave.queries.tables import ANALYSIS_TABLE_SQL, read_analysis, read_current
+from wattweave.queries.inputs import read_analysis, read_current
+from wattweave.queries.tables import ANALYSIS_TABLE_SQL
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattweave.columns import FEED_COLUMNS
 from wattweave.operators import quality
 from wattweave.queries import sql
-from wattweave.queries.tables import READINGS_WITH_FEEDS_SQL, read_delivered, readings_with_feeds
+from wattweave.queries.inputs import read_delivered
+from wattweave.queries.tables import READINGS_WITH_FEEDS_SQL, readings_with_feeds
 from wattweave.sources.parquet import ParquetSource
 from wattweave.sources.schemas import FEEDS, STATIONS
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.operators import enrich, units
 from wattweave.queries import sql
-from wattweave.queries.tables import WITH_CAPACITY, read_current, read_delivered
+from wattweave.queries.inputs import read_current, read_delivered
+from wattweave.queries.tables import WITH_CAPACITY
 from wattweave.queries.weather import COUNTY_CLIMATE_SQL, county_climate
 from wattweave.sources.parquet import ParquetSource
 from wattweave.sources.schemas import CLIENT_CAPACITY

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from wattweave.columns import BLOCK
@@ -36,9 +36,9 @@ class JdbcSource(Source):
     def has(self, table: Table) -> bool:
         try:
             self._reader(table).load()
-        except PySparkException as error:
+        except Py4JJavaError as error:
             # Class 42 is what databases answer to an unknown name; a failed connection must not look like it.
-            if (error.getSqlState() or "").startswith("42"):
+            if "SQLSTATE: 42" in str(error):
                 return False
             raise
         return True
