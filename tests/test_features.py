@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, frame, meter_rows, reading, records, values
-from wattweave.columns import LAGS, READING_KEY, TIME, WEATHER
+from wattweave.columns import LAG_DAYS, READING_KEY, TIME, UNIT, WEATHER
 from wattweave.operators import enrich, lags, readings, skew, weather
 from wattweave.period import Period
 from wattweave.plans.features import serving_features
@@ -33,8 +33,13 @@ def test_a_gap_never_shifts_a_lag(spark):
 
 def test_lag_statistics_skip_missing_lags(spark):
     cases = [[60, 50, 40, 30, 20, 10], [60, 50, None, 30, 20, 10], [0.1] * 6, [None] * 5 + [7], [None] * 6]
-    lagged = pa.table({name: pa.array(column, pa.float64()) for name, column in zip(LAGS, zip(*cases), strict=True)})
-    rows = records(lags.with_lag_statistics(spark.createDataFrame(lagged)))
+    history = [
+        reading(target, day=-days, unit=unit)
+        for unit, targets in enumerate(cases)
+        for days, target in [(0, 1), (1, 1000), *zip(LAG_DAYS, targets, strict=True), (8, 1000)]
+        if target is not None
+    ]
+    rows = records(lags.with_lags(meter_rows(spark, history)).where("target = 1"), UNIT)
     assert [row["target_mean"] for row in rows] == [35, 34, pytest.approx(0.1), 7, None]
     assert [row["target_var"] for row in rows] == [350, 430, 0, None, None]
     assert [row["target_std"] for row in rows] == [math.sqrt(350), math.sqrt(430), 0, None, None]

@@ -54,7 +54,7 @@ MAIN_FACTORS = (
 CONDITIONS = (TARGET, *MAIN_FACTORS)
 
 # Yesterday's readings are not known yet when a forecast is made, so lags start two days back.
-LAG_DAYS = (2, 3, 4, 5, 6, 7)
+LAG_DAYS = range(2, 8)
 LAG_NAME = "target_{}_days_ago"
 LAGS = tuple(LAG_NAME.format(days) for days in LAG_DAYS)
 HOUR_ENCODING = ("sin_hour", "cos_hour")

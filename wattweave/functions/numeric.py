@@ -1,5 +1,7 @@
 """Arithmetic with defined answers at the edges: zeros, constants and floating-point residue."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def safe_log(name: str) -> Column:
     return F.when(F.col(name) == 0, 0.0).otherwise(F.log(name))
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether no column is null. Unlike `dropna`, this lets Spark push each test down on its own."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
 def varies(name: str) -> Column:
     """Aggregate: whether a column holds two different values, which a computed variance cannot tell."""
     return F.expr(f"min(`{name}`) < max(`{name}`)")

@@ -7,10 +7,12 @@ checkpointed, so that the same data gives the same model on any cluster and afte
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wattweave.columns import FEATURES, READING_KEY, SERIES, TARGET
+from wattweave.functions.numeric import all_present
 from wattweave.plans.analysis import END_YEAR, analysis_table
 from wattweave.plans.features import training_features
 from wattweave.sources.base import Source
@@ -23,8 +25,9 @@ _SMALL_PARTITION_ROWS = 20_000
 _LARGE_PARTITION_ROWS = 2_000_000
 
 
-def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR)
+def feature_vector(features: Sequence[str] = FEATURES) -> Column:
+    """What a `VectorAssembler` gives for complete rows, at a fraction of its cost."""
+    return array_to_vector(F.array(*features).cast("array<double>")).alias(VECTOR)
 
 
 def spread_by_series(rows: DataFrame, at_most: int) -> DataFrame:
@@ -35,8 +38,8 @@ def spread_by_series(rows: DataFrame, at_most: int) -> DataFrame:
 
 def examples_of(spread: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Key, target and feature vector of the complete rows among those from `spread_by_series`."""
-    complete = spread.dropna(subset=[TARGET, *features]).sortWithinPartitions(*READING_KEY)
-    return pin(assembler(features).transform(complete).select(*READING_KEY, TARGET, VECTOR))
+    complete = spread.where(all_present([TARGET, *features])).sortWithinPartitions(*READING_KEY)
+    return pin(complete.select(*READING_KEY, TARGET, feature_vector(features)))
 
 
 def training_examples(source: Source, end_year: int | None = END_YEAR) -> DataFrame:

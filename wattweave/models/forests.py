@@ -6,12 +6,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweave.columns import FEATURES, FLOW, FLOW_NAMES, PREDICTION, TARGET
-from wattweave.models.examples import VECTOR, assembler
+from wattweave.models.examples import VECTOR, feature_vector
 from wattweave.session import concurrently
 from wattweave.sources.folders import Versions
 
@@ -75,7 +76,7 @@ class FlowModels:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `target_predicting` in units of energy. It is null for a flow without a model."""
-        estimated = self.estimate(assembler().transform(features))
+        estimated = self.estimate(features.select("*", feature_vector()))
         return estimated.select(*features.columns, F.exp(ESTIMATE).alias(PREDICTION))
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -92,7 +93,8 @@ class FlowModels:
         with versions.publishing() as draft:
 
             def save(flow: int) -> None:
-                PipelineModel([assembler(), self.forests[flow]]).save((draft / FLOW_NAMES[flow]).path)
+                inputs = VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR)
+                PipelineModel([inputs, self.forests[flow]]).save((draft / FLOW_NAMES[flow]).path)
 
             draft.create()
             concurrently(draft.spark, save, self.forests)

@@ -75,15 +75,11 @@ def with_packed_weather(readings: DataFrame, usable: DataFrame) -> DataFrame:
     Each set of eight means is present or missing as a whole, so it travels as one column until
     `unpack_weather`: the county's as the struct `county_weather`, the nation's as just its `weather_hour`.
     """
-    hours = weather.known_blocks(usable).withColumn("hour", hour_of_day("hour_start"))
-    national = hours.groupBy(BLOCK, "hour").agg(F.max("hour_start").alias("weather_hour"))
+    hours = weather.known_blocks(usable).groupBy(BLOCK, hour_of_day("hour_start").alias("hour"))
+    national = hours.agg(F.max("hour_start").alias("weather_hour"))
     latest = F.struct(*(F.expr(f"max_by({name}, hour_start) AS {name}") for name in COUNTY_WEATHER))
-    counties = (
-        weather.county_means(usable)
-        .join(F.broadcast(hours), "hour_start")
-        .groupBy("county", BLOCK, "hour")
-        .agg(latest.alias("county_weather"))
-    )
+    county_hours = weather.with_blocks(weather.county_means(usable), usable).groupBy("county", BLOCK, "hour")
+    counties = county_hours.agg(latest.alias("county_weather"))
     with_county = readings.join(counties, ["county", BLOCK, "hour"], "left")
     return with_county.join(F.broadcast(national), [BLOCK, "hour"], "left")
 

@@ -1,6 +1,6 @@
 """Features from a series' own past."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,32 +22,28 @@ def _days_back(farthest: int, nearest: int) -> WindowSpec:
     return Window.partitionBy(*SERIES, "lane_hour").orderBy("lane_day").rangeBetween(-farthest, -nearest)
 
 
-def with_lags(readings: DataFrame, days: Sequence[int] = LAG_DAYS) -> DataFrame:
-    """Add the series' target exactly so many days earlier, null if there is none. All lags share a sort."""
+def with_lags(readings: DataFrame, days: range = LAG_DAYS) -> DataFrame:
+    """Add the series' target exactly so many days earlier, null if there is none, all from one sort.
+
+    The mean, sample deviation and sample variance of the lags that are there come along.
+    """
     lags = {LAG_NAME.format(k): F.max(TARGET).over(_days_back(k, k)) for k in days}
-    return _in_lanes(readings).withColumns(lags).drop("lane_hour", "lane_day")
+    all_days = _days_back(max(days), min(days))
+    moments = {"target_mean": F.avg(TARGET).over(all_days), "target_var": F.var_samp(TARGET).over(all_days)}
+    return (
+        _in_lanes(readings)
+        .withColumns(lags | moments)
+        .select(*readings.columns, *lags, "target_mean", F.sqrt("target_var").alias("target_std"), "target_var")
+        .withColumns(denoised(*LAG_STATISTICS))
+    )
 
 
 def with_baseline(readings: DataFrame) -> DataFrame:
     """The readings that have any lag, with `forecast`, the mean of those that exist."""
-    forecast = F.avg(TARGET).over(_days_back(max(LAG_DAYS), min(LAG_DAYS)))
-    forecasts = _in_lanes(readings).withColumn("forecast", forecast).drop("lane_hour", "lane_day")
+    forecasts = with_lags(readings).select(*readings.columns, F.col("target_mean").alias("forecast"))
     return forecasts.where(F.col("forecast").isNotNull())
 
 
-def with_lag_statistics(lagged: DataFrame, lags: Sequence[str] = LAGS) -> DataFrame:
-    """Add the mean, sample deviation and sample variance of the lags that are there."""
-    count = " + ".join(f"int({lag} IS NOT NULL)" for lag in lags)
-    total = " + ".join(f"coalesce({lag}, 0D)" for lag in lags)
-    squares = " + ".join(f"coalesce(({lag} - target_mean) * ({lag} - target_mean), 0D)" for lag in lags)
-    return (
-        lagged.withColumn("target_mean", F.expr(f"try_divide({total}, {count})"))
-        .withColumn("target_var", F.expr(f"try_divide({squares}, greatest({count} - 1, 0))"))
-        .withColumn("target_std", F.sqrt("target_var"))
-        .withColumns(denoised(*LAG_STATISTICS))
-    )
-
-
 def hour_encoding(cyclic: bool = False) -> dict[str, Column]:
     """`sin_hour` and `cos_hour`.
 
@@ -59,11 +55,6 @@ def hour_encoding(cyclic: bool = False) -> dict[str, Column]:
     return {name: wave(F.pi() * hour / 12) if cyclic else F.pi() * wave(hour) / 12 for name, wave in waves.items()}
 
 
-def with_lag_features(readings: DataFrame, cyclic_hours: bool = False) -> DataFrame:
-    """Add the lags, their statistics and the hour encoding, all from the raw target."""
-    return with_lag_statistics(with_lags(readings)).withColumns(hour_encoding(cyclic_hours))
-
-
 def affected_keys(changed: DataFrame) -> DataFrame:
     """The keys whose lag row depends on a changed reading: its own and those it is a lag of."""
     spread = changed.select(*READING_KEY, F.explode(F.lit([0, *LAG_DAYS])).alias("days_on"))

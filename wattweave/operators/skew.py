@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattweave.columns import UNIT
-from wattweave.functions.numeric import denoised, safe_log
+from wattweave.functions.numeric import denoised, safe_log, varies
 
 SKEW_THRESHOLD = 0.5
 NOT_MEASURES = ("year", UNIT)
@@ -23,17 +23,16 @@ def skew_report(rows: DataFrame, skip_nulls: bool = False, threshold: float = SK
 
     A constant column has none, and neither has one with a null unless `skip_nulls` is set.
     """
-    skews = (
-        F.expr(
-            f"struct('{name}' AS feature, IF(min(`{name}`) < max(`{name}`), skewness(`{name}`), NULL) AS skew,"
-            f" count(`{name}`) = count(*) AS is_complete)"
-        )
-        for name in numeric_columns(rows)
-    )
+    names = numeric_columns(rows)
+    # Unpivoting keeps the aggregate narrow enough to be compiled. The placeholders keep an empty table's rows.
+    values = rows.select(F.posexplode(F.array(*names).cast("array<double>")), F.lit(True).alias("is_row"))
+    placeholders = rows.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS pos")
+    is_defined = varies("col") & ((F.count("col") == F.count("is_row")) | skip_nulls)
     return (
-        rows.agg(F.array(*skews).alias("skews"))
-        .select(F.inline("skews"))
-        .select("feature", F.when(F.col("is_complete") | skip_nulls, F.col("skew")).alias("skew"))
+        values.unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("pos")
+        .agg(F.when(is_defined, F.skewness("col")).alias("skew"))
+        .select(F.get(F.lit(names), "pos").alias("feature"), "skew")
         .withColumns(denoised("skew"))
         .withColumns({"abs_skew": F.abs("skew"), "is_skewed": F.coalesce(F.abs("skew") >= threshold, F.lit(False))})
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattweave.columns import BLOCK, COUNTY_WEATHER, NATIONAL_WEATHER, TIME, WEATHER
 from wattweave.functions.clock import calendar_parts, floor_hour, hour_of_day
 from wattweave.functions.energy import grid_key
-from wattweave.functions.numeric import denoised, stable_mean
+from wattweave.functions.numeric import all_present, denoised, stable_mean
 
 GRID_POINT = ("lon_tenths", "lat_tenths")
 
@@ -21,10 +21,6 @@ def _grid_point() -> dict[str, Column]:
     return {"lon_tenths": grid_key("longitude"), "lat_tenths": grid_key("latitude")}
 
 
-def _is_complete() -> Column:
-    return F.expr(" AND ".join(f"{measure} IS NOT NULL" for measure in WEATHER))
-
-
 def _station_points(stations: DataFrame) -> DataFrame:
     """One county per grid point. A point listed twice keeps its first entry and multiplies no rows."""
     points = stations.withColumns(_grid_point()).groupBy(*GRID_POINT)
@@ -33,7 +29,7 @@ def _station_points(stations: DataFrame) -> DataFrame:
 
 def usable_weather(weather: DataFrame, stations: DataFrame, time: str = TIME) -> DataFrame:
     """The rows that have a station and all core measures, with their county and their `time` as datetime."""
-    located = weather.where(_is_complete()).withColumns(_grid_point()).join(_station_points(stations), list(GRID_POINT))
+    located = weather.where(all_present(WEATHER)).withColumns(_grid_point()).join(_station_points(stations), list(GRID_POINT))
     return located.select("county", *GRID_POINT, F.col(time).alias(TIME), BLOCK, *WEATHER)
 
 
@@ -59,9 +55,11 @@ def known_blocks(usable: DataFrame) -> DataFrame:
 
 
 def with_blocks(means: DataFrame, usable: DataFrame) -> DataFrame:
-    """Repeat hourly means for each block in which their hour is known, and add the hour of day."""
-    repeated = means.join(F.broadcast(known_blocks(usable)), "hour_start", "left")
-    return repeated.withColumn("hour", hour_of_day("hour_start"))
+    """Repeat hourly means for each block in which their hour is known, if any, and add the hour of day."""
+    # With one row per hour to join, Spark's size estimate stays near that of the means.
+    hours = known_blocks(usable).groupBy("hour_start").agg(F.collect_list(BLOCK).alias("blocks"))
+    listed = means.join(F.broadcast(hours), "hour_start", "left")
+    return listed.select(*means.columns, F.explode_outer("blocks").alias(BLOCK), hour_of_day("hour_start").alias("hour"))
 
 
 def pooled_forecasts(usable: DataFrame) -> DataFrame:
@@ -95,7 +93,7 @@ def station_coverage(weather: DataFrame, stations: DataFrame) -> DataFrame:
     hours = (
         weather.withColumns(_grid_point())
         .groupBy(*GRID_POINT, floor_hour(TIME))
-        .agg(F.count("*").alias("rows"), F.count_if(_is_complete()).alias("complete"))
+        .agg(F.count("*").alias("rows"), F.count_if(all_present(WEATHER)).alias("complete"))
     )
     points = hours.groupBy(*GRID_POINT).agg(
         F.sum("rows").alias("n_rows"),
@@ -120,7 +118,7 @@ def forecast_error(forecasts: DataFrame, usable_observations: DataFrame) -> Data
     observed = usable_observations.groupBy(*GRID_POINT, floor_hour(TIME).alias("forecast_datetime")).agg(
         *(F.avg(measure).alias(f"observed_{measure}") for measure in WEATHER)
     )
-    pairs = forecasts.where(_is_complete()).withColumns(_grid_point()).join(observed, key)
+    pairs = forecasts.where(all_present(WEATHER)).withColumns(_grid_point()).join(observed, key)
     errors = (
         F.expr(
             f"struct('{m}' AS measure, avg({m}) AS mean_forecast, avg(observed_{m}) AS mean_observed,"

@@ -16,6 +16,7 @@ from wattweave.columns import (
     SEGMENT,
     TARGET,
 )
+from wattweave.functions.numeric import all_present
 from wattweave.operators import enrich, ordered
 from wattweave.operators.enrich import SAME_DAY, BlockShifts
 from wattweave.operators.readings import current_readings, with_calendar
@@ -70,7 +71,7 @@ def analysis_table(
     # Counting delivered rows reads one column and bounds the size of every group from above.
     fits_a_task = ordered.largest_group(with_calendar(delivered), fill_group) <= ordered.max_group_rows(source.spark)
     fill = ordered.fill_small_groups if fits_a_task else ordered.fill_large_groups
-    complete = fill(packed, _FILLED, fill_group, "row_id").where(" AND ".join(f"{c} IS NOT NULL" for c in _FILLED))
+    complete = fill(packed, _FILLED, fill_group, "row_id").where(all_present(_FILLED))
     return enrich.unpack_weather(complete, weather).select(*ANALYSIS_COLUMNS)
 
 

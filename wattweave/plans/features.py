@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattweave.columns import BLOCK, FEATURES, LAG_DAYS, LAGS, MODEL_COLUMNS, TARGET, TIME, UNIT
 from wattweave.functions.clock import utc_date
-from wattweave.functions.numeric import safe_log
+from wattweave.functions.numeric import all_present, safe_log
 from wattweave.operators import enrich, lags, weather
 from wattweave.operators.readings import current_readings, with_calendar
 from wattweave.period import DAY, Period
@@ -27,8 +27,7 @@ SERVING_INPUTS = (METER_READINGS, CLIENT_CAPACITY, GAS_PRICE, ELECTRICITY, FOREC
 
 def _finish(lagged: DataFrame) -> DataFrame:
     """Derive the remaining features. Only the target is logged; its lags stay on the raw scale."""
-    derived = lags.with_lag_statistics(lagged).withColumns({**lags.hour_encoding(), TARGET: safe_log(TARGET)})
-    return derived.select(UNIT, TIME, *MODEL_COLUMNS)
+    return lagged.withColumns({**lags.hour_encoding(), TARGET: safe_log(TARGET)}).select(UNIT, TIME, *MODEL_COLUMNS)
 
 
 def training_features(analysis: DataFrame) -> DataFrame:
@@ -58,14 +57,17 @@ def features_of(lagged: DataFrame, source: Source, period: Period | None, requir
     A feed's row counts only if it is about the reading's own day or hour and comes in the expected block.
     """
     days = period.whole_days() if period else None
-    forecasts = weather.pooled_forecasts(forecast_weather(source, period))
-
-    rows = enrich.with_gas(lagged.dropna(subset=list(LAGS)), source.read_period(GAS_PRICE, days))
-    rows = enrich.with_capacity(rows, source.read_period(CLIENT_CAPACITY, days))
-    rows = rows.where((F.col("gas_date") == utc_date(TIME)) & (F.col("capacity_date") == utc_date(TIME)))
+    forecasts = forecast_weather(source, period)
+    counties = weather.county_means(forecasts).withColumnRenamed("hour_start", TIME)
+    nation = weather.with_blocks(weather.national_means(forecasts), forecasts).withColumnRenamed("hour_start", TIME)
+
+    # The joins that may shuffle come first, while the rows are still narrow.
+    rows = enrich.with_capacity(lagged.where(all_present(LAGS)), source.read_period(CLIENT_CAPACITY, days))
+    rows = rows.join(counties, ["county", TIME]).join(F.broadcast(nation), [TIME, BLOCK])
+    rows = enrich.with_gas(rows, source.read_period(GAS_PRICE, days))
     rows = enrich.with_power_of_hour(rows, source.read_period(ELECTRICITY, period))
-    rows = rows.join(forecasts.withColumnRenamed("forecast_datetime", TIME), ["county", TIME, BLOCK])
-    return _finish(with_calendar(rows)).dropna(subset=list(MODEL_COLUMNS if require_target else FEATURES))
+    rows = rows.where((F.col("gas_date") == utc_date(TIME)) & (F.col("capacity_date") == utc_date(TIME)))
+    return _finish(with_calendar(rows)).where(all_present(MODEL_COLUMNS if require_target else FEATURES))
 
 
 def _with_history(source: Source, period: Period) -> DataFrame:
