@@ -35,6 +35,10 @@ def test_the_end_is_not_part_of_a_period():
     assert Period(at(23), at(25)).whole_days() == Period(at(), at(day=2))
 
 
+def test_trailing_days_start_at_midnight():
+    assert Period.hour(at(5, 9)).with_trailing_days(7) == Period(at(day=2), at(6, 9))
+
+
 @given(spans, st.lists(spans, max_size=5))
 def test_without_leaves_exactly_the_uncovered_hours(span, covered):
     gaps = Period(*map(at, span)).without(Period(*map(at, other)) for other in covered)

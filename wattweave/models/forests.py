@@ -26,7 +26,7 @@ class Forest:
 
     trees: int
     depth: int = 8
-    features_per_split: str = "all"
+    features_per_split: str = "onethird"
     min_leaf_rows: int = 5
     seed: int = 42
 
@@ -43,7 +43,7 @@ class Forest:
 
 
 SMALL_FOREST = Forest(trees=4)
-# Many trees gain more from being unlike each other than from each seeing every feature.
+# Many trees gain more from being unlike each other than from each split weighing many features.
 FULL_FOREST = Forest(trees=100, features_per_split="sqrt")
 
 

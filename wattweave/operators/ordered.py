@@ -3,6 +3,8 @@
 A window sends each group to a single task. Where groups grow with the data, they are cut into chunks of
 consecutive positions instead. Each chunk is scanned on its own and then combined with what all earlier
 chunks add up to. The result is exactly that of the window.
+
+Positions are whole numbers that are unique within a group, so a chunk n positions wide has at most n rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattweave.functions.numeric import all_present
 from wattweave.sources.scratch import stage
 
 GROUP_ROWS_SETTING = "spark.wattweave.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
 
+# Chunks are well below the limit, so that tasks stay even although each gets several at random.
+_CHUNKS_PER_LIMIT = 16
+_MIN_CHUNK_WIDTH = 8
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -45,47 +52,49 @@ SUM = Fold(
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given."""
-    limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    if limit < 2:
-        raise ValueError(f"{GROUP_ROWS_SETTING} must be at least 2")
-    return limit
+    return max(_MIN_CHUNK_WIDTH, int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))))
+
+
+def groups_fit_a_task(rows: DataFrame, by: Sequence[str], size: Column | None = None) -> bool:
+    """Whether no group exceeds `max_group_rows`, by its row count or by another aggregate `size`."""
+    sizes = rows.groupBy(*by).agg((F.count("*") if size is None else size).alias("size"))
+    return sizes.where(F.col("size") > max_group_rows(rows.sparkSession)).isEmpty()
+
+
+def _in_chunks(rows: DataFrame, order: str) -> tuple[DataFrame, str]:
+    """The rows with their chunk's number, and the name of that column."""
+    width = max(_MIN_CHUNK_WIDTH, max_group_rows(rows.sparkSession) // _CHUNKS_PER_LIMIT)
+    chunk = f"{order}_chunk"
+    return rows.withColumn(chunk, F.floor(F.col(order) / width)), chunk
+
+
+def _fold_in_window(rows: DataFrame, fold: Fold, values: Sequence[str], by: Sequence[str], order: str) -> DataFrame:
+    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({f"{v}_before": fold.over_frame(v).over(earlier) for v in values})
 
 
-def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
-    return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+def _carried(totals: DataFrame, fold: Fold, values: Sequence[str], by: Sequence[str], chunk: str) -> DataFrame:
+    """From one stored row per chunk, `<value>_carried`. Too many chunks are cut into chunks in turn."""
+    fold_totals = _fold_in_window if groups_fit_a_task(totals, by) else fold_preceding
+    carried = fold_totals(totals, fold, values, by, chunk)
+    return carried.select(*by, chunk, *(F.col(f"{v}_before").alias(f"{v}_carried") for v in values))
 
 
 def fold_preceding(rows: DataFrame, fold: Fold, values: Sequence[str], by: Sequence[str], order: str) -> DataFrame:
     """Add `<value>_before`: the fold of the non-null values in the group's earlier rows, null without any.
 
-    `order` holds whole numbers that are unique within a group, so a range of n positions has at most n
-    rows. `rows` is read twice and should be cheap to read.
+    `rows` is read twice and should be cheap to read.
     """
-    limit = max_group_rows(rows.sparkSession)
-    chunk = f"{order}_chunk"
-    chunked = rows.withColumn(chunk, F.floor(F.col(order) / limit))
+    chunked, chunk = _in_chunks(rows, order)
     totals = stage(chunked.groupBy(*by, chunk).agg(*(fold.over_chunk(v, order).alias(v) for v in values)), "chunks")
-
-    # Widely spaced positions leave too many chunks, and those are then chunked in turn.
-    fold_totals = _fold_in_window if largest_group(totals, by) <= limit else fold_preceding
-    carried = fold_totals(totals, fold, values, by, chunk).select(
-        *by, chunk, *(F.col(f"{v}_before").alias(f"{v}_carried") for v in values)
-    )
+    combined = (fold.combine(F.col(f"{v}_carried"), F.col(f"{v}_before")).alias(f"{v}_before") for v in values)
     return (
         _fold_in_window(chunked, fold, values, [*by, chunk], order)
-        .join(carried, [*by, chunk])
-        .select(
-            *rows.columns,
-            *(fold.combine(F.col(f"{v}_carried"), F.col(f"{v}_before")).alias(f"{v}_before") for v in values),
-        )
+        .join(_carried(totals, fold, values, by, chunk), [*by, chunk])
+        .select(*rows.columns, *combined)
     )
 
 
-def _fold_in_window(rows: DataFrame, fold: Fold, values: Sequence[str], by: Sequence[str], order: str) -> DataFrame:
-    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({f"{v}_before": fold.over_frame(v).over(earlier) for v in values})
-
-
 def fill_small_groups(rows: DataFrame, values: Sequence[str], by: Sequence[str], order: str) -> DataFrame:
     """Give each null the nearest earlier value of its group, else the nearest later one.
 
@@ -98,15 +107,30 @@ def fill_small_groups(rows: DataFrame, values: Sequence[str], by: Sequence[str],
 
 
 def fill_large_groups(rows: DataFrame, values: Sequence[str], by: Sequence[str], order: str) -> DataFrame:
-    """`fill_small_groups` for groups of any size."""
-    staged = stage(rows, "unfilled")
-    firsts = staged.groupBy(*by).agg(*(F.min_by(v, _position_if_present(v, order)).alias(f"{v}_first") for v in values))
-    return (
-        fold_preceding(staged, LAST, values, by, order)
-        .join(stage(firsts, "firsts"), list(by))
-        .withColumns({v: F.coalesce(v, f"{v}_before", f"{v}_first") for v in values})
-        .select(*rows.columns)
+    """`fill_small_groups` for groups of any size.
+
+    Filling forward within chunks settles most rows with the one shuffle. Only rows that are still open are
+    joined to what the other chunks offer, which each chunk's last row sums up.
+    """
+    chunked, chunk = _in_chunks(rows, order)
+    in_chunk = Window.partitionBy(*by, chunk).orderBy(order)
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earliest = F.struct(*(F.first(v, True).over(so_far).alias(v) for v in values))
+    forward = {v: F.last(v, True).over(so_far) for v in values}
+    on_last_row = {"earliest": F.when(F.lead(order).over(in_chunk).isNull(), earliest)}
+    partly_filled = stage(chunked.withColumns(forward | on_last_row), "partly-filled")
+
+    ends = stage(partly_filled.where("earliest IS NOT NULL").select(*by, chunk, *values, "earliest"), "chunks")
+    firsts = ends.groupBy(*by).agg(
+        *(F.min_by(f"earliest.{v}", _position_if_present(v, chunk)).alias(f"{v}_first") for v in values)
+    )
+    offers = _carried(ends, LAST, values, by, chunk).join(firsts, list(by))
+    completed = (
+        partly_filled.where(~all_present(values))
+        .join(offers, [*by, chunk], "left")
+        .withColumns({v: F.coalesce(v, f"{v}_carried", f"{v}_first") for v in values})
     )
+    return partly_filled.where(all_present(values)).select(*rows.columns).union(completed.select(*rows.columns))
 
 
 def rank_large_groups(rows: DataFrame, by: Sequence[str], order: Column, name: str) -> DataFrame:

@@ -69,6 +69,10 @@ class Period:
         """From the start of the first of some days to the end of the last."""
         return cls.between(min(days), max(days) + DAY)
 
+    def with_trailing_days(self, days: int) -> Period:
+        """The period together with the rest of its first day and so many whole days before that."""
+        return Period(utc(self.start.date() - days * DAY), self.end)
+
     def shifted(self, offset: timedelta) -> Period:
         return Period(self.start + offset, self.end + offset)
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattweave.columns import (
     ANALYSIS_COLUMNS,
@@ -54,6 +55,12 @@ def readings_with_feeds(source: Source, shifts: BlockShifts = SAME_DAY) -> DataF
     return enrich.unpack_weather(packed, weather).select(*READING_COLUMNS, *FEED_COLUMNS)
 
 
+def _are_small(groups: Sequence[str], delivered: DataFrame) -> bool:
+    """Counting rows is the cheapest check. Where it fails, a sketch tells whether copies were to blame."""
+    rows, sizes = with_calendar(delivered), (F.count("*"), F.approx_count_distinct(F.xxhash64(*READING_KEY)))
+    return any(ordered.groups_fit_a_task(rows, groups, size) for size in sizes)
+
+
 def analysis_table(
     source: Source,
     end_year: int | None = END_YEAR,
@@ -67,10 +74,7 @@ def analysis_table(
     delivered = source.read_period(METER_READINGS, Period.before(f"{end_year}-01-01") if end_year else None)
     weather = observed_weather(source)
     packed = _with_packed_feeds(delivered, source, weather, shifts)
-
-    # Counting delivered rows reads one column and bounds the size of every group from above.
-    fits_a_task = ordered.largest_group(with_calendar(delivered), fill_group) <= ordered.max_group_rows(source.spark)
-    fill = ordered.fill_small_groups if fits_a_task else ordered.fill_large_groups
+    fill = ordered.fill_small_groups if _are_small(fill_group, delivered) else ordered.fill_large_groups
     complete = fill(packed, _FILLED, fill_group, "row_id").where(all_present(_FILLED))
     return enrich.unpack_weather(complete, weather).select(*ANALYSIS_COLUMNS)
 

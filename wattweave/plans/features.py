@@ -72,8 +72,7 @@ def features_of(lagged: DataFrame, source: Source, period: Period | None, requir
 
 def _with_history(source: Source, period: Period) -> DataFrame:
     """The meter rows of the period and of the same hours on the days that its lags come from."""
-    span = Period(period.start - max(LAG_DAYS) * DAY, period.end)
     is_needed = period.holds_time(TIME)
     for days in LAG_DAYS:
         is_needed |= period.shifted(-days * DAY).holds_time(TIME)
-    return source.read_period(METER_READINGS, span).where(is_needed)
+    return source.read_period(METER_READINGS, period.with_trailing_days(max(LAG_DAYS))).where(is_needed)

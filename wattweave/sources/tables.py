@@ -4,6 +4,7 @@ Every write goes to a new folder that is renamed into place when complete. A fai
 a table as it was, running readers are never disturbed, and no stored file is changed or removed.
 """
 
+import posixpath
 from collections.abc import Collection, Iterable
 from datetime import date
 
@@ -108,10 +109,13 @@ class DayTable:
         return {day for day, _ in self._day_paths()}
 
     def superseded_paths(self) -> list[str]:
-        """Folders that no new reader opens, for whoever looks after retention."""
+        """Folders that no new reader opens, for whoever looks after retention: versions, or days of them."""
         copies = self._day_paths()
-        current = dict(copies)
-        return [path for day, path in copies if path != current[day]]
+        current = set(dict(copies).values())
+        in_use = {posixpath.dirname(path) for path in current}
+        earlier_versions = [self.versions.at(number).path for number in self.versions.numbers()[:-1]]
+        stale_days = [path for _, path in copies if path not in current and posixpath.dirname(path) in in_use]
+        return [path for path in earlier_versions if path not in in_use] + stale_days
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows of some days, or of all. Later writes do not change what is returned."""
