@@ -25,8 +25,14 @@ UNITS = {0: (0, 0, 0, 20), 1: (0, 1, 1, 90), 2: (1, 0, 2, 4), 3: (2, 1, 9, 50),
 IDLE_PANELS, NO_PANELS, MOVES = 2, 5, 4
 
 # County, longitude and latitude as listed, then as reported. The last point is not listed.
-POINTS = [(0, 0.0, 30.2, -0.02, 30.25), (0, -1.2, 30.0, -1.2, 30.0), (1, 0.3, 29.2, 0.34, 29.17), (None, 0, 0, 9.0, 9.0)]
-
+POINTS = [
+    (0, 0.0, 30.2, -0.02, 30.25),
+    (0, -1.2, 30.0, -1.2, 30.0),
+    (1, 0.3, 29.2, 0.34, 29.17),
+    (None, None, None, 9.0, 9.0),
+]
+
+SWAPPED_HEADER = HEADER.replace("county,is_business", "is_business,county")
 GOOD_LINE = "0,0,0,1.5,1,2022-01-04 00:00:00,3,900000000,0"
 # Each replaces one field of the good line by something that makes it bad.
 BAD_FIELDS = {
@@ -34,7 +40,13 @@ BAD_FIELDS = {
     1: ["2", "true", "01"],
     2: ["2147483648", "--1"],
     3: ["nan", "1e3", ".5", "5.", "Infinity", "−1", "9" * 400, "1.5 "],
-    5: ["2022-02-30 00:00:00", "2022-01-04 24:00:00", "2022-01-04 00:30:00", "2022-1-4 00:00:00", "0000-01-01 00:00:00"],
+    5: [
+        "2022-02-30 00:00:00",
+        "2022-01-04 24:00:00",
+        "2022-01-04 00:30:00",
+        "2022-1-4 00:00:00",
+        "0000-01-01 00:00:00",
+    ],
     8: ["0 ", "0\u0085"],
 }
 WRONG_WIDTHS = ["", "0,0", GOOD_LINE + ",", GOOD_LINE * 700, GOOD_LINE.replace("1.5", "1,5")]
@@ -66,8 +78,8 @@ def _readings(chance: random.Random) -> list[dict]:
             for flow in (1,) if unit == NO_PANELS else (0, 1):
                 shape = 1 + hour / 24 if flow else 0 if unit == IDLE_PANELS else 4 * _sun(hour)
                 target = round(level * shape * chance.choices([chance.uniform(0.8, 1.2), 9, -1], [98, 1, 1])[0], 3)
-                has_moved = unit == MOVES and (day, hour, flow) >= (1, 6, 1)
-                segment = {"county": 0 if has_moved else county, "is_business": is_business, "product_type": product_type}
+                home = 0 if unit == MOVES and (day, hour, flow) >= (1, 6, 1) else county
+                segment = {"county": home, "is_business": is_business, "product_type": product_type}
                 row, delay = reading(target, hour, day, unit, flow, **segment), chance.choices([0, 30], [98, 2])[0]
                 arrivals.append((position + delay, row | {"data_block_id": day + chance.randint(0, delay // 24)}))
                 if chance.random() < 0.03:
@@ -75,13 +87,15 @@ def _readings(chance: random.Random) -> list[dict]:
     arrivals.append((250, reading(7.0, 3, 1, unit=6)))
     arrivals += [(60 + hour, reading(0.1, hour, -6, unit=7, product_type=0)) for hour in range(4)]
     arrivals.append((70, reading(None, 3, -6, unit=8)))
-    ordered = [row | {"row_id": 1000 * n - 5000} for n, (_, row) in enumerate(sorted(arrivals, key=lambda pair: pair[0]))]
+    arrivals.sort(key=lambda pair: pair[0])
+    ordered = [row | {"row_id": 1000 * n - 5000} for n, (_, row) in enumerate(arrivals)]
     return _roughen(ordered, ["target"], chance, share=0.01)
 
 
 def _measures(time: datetime, chance: random.Random) -> dict:
     measures = {name: round(chance.uniform(0, 100), 1) for name in WEATHER}
-    return measures | {"direct_solar_radiation": round(400 * _sun(time.hour)), "snowfall": chance.choice([0, 0, 0, 0.1])}
+    snowfall = chance.choice([0, 0, 0, 0.1])
+    return measures | {"direct_solar_radiation": round(400 * _sun(time.hour)), "snowfall": snowfall}
 
 
 def _observations(chance: random.Random) -> list[dict]:
@@ -165,7 +179,7 @@ def _lines(readings: list[dict]) -> list[dict]:
         ],
         "only_header.csv": [HEADER],
         "no_header.csv": [GOOD_LINE, HEADER],
-        "swapped.csv": [HEADER.replace("county,is_business", "is_business,county"), GOOD_LINE],
+        "swapped.csv": [SWAPPED_HEADER, GOOD_LINE],
     }
     rows = [
         {"file_name": name, "line_no": number, "line_text": text}

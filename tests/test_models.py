@@ -93,6 +93,14 @@ def test_fitting_ignores_the_order_of_rows_and_the_held_out_targets(spark, examp
     assert_same_rows(first, second, tolerance=0)
 
 
+@pytest.mark.parametrize("levels", [(math.log(5),), (math.log(3), math.log(7))])
+def test_estimates_stay_within_the_range_of_the_targets(spark, levels):
+    rows = series(spark, levels * 40).withColumn(VECTOR, array_to_vector(F.array("target")))
+    for row in FlowModels.fit(rows).estimate(rows).collect():
+        assert min(levels) - 1e-12 <= row[ESTIMATE] <= max(levels) + 1e-12
+        assert row[ESTIMATE] == pytest.approx(row.target, abs=1e-3)
+
+
 def test_the_lags_matter_more_than_the_weather(spark, evaluation):
     ranked = evaluation[0].importances(spark).toArrow().to_pandas().sort_values("importance_rank")
     for _, own in ranked.groupby(FLOW):
@@ -188,8 +196,14 @@ class TestBoosting:
         features = np.random.default_rng(2).uniform(0, 2, (2000, 6))
         features[:, 3:] = features[:, :3]
         target = features[:, 0] * features[:, 1]
-        report = records(boosting.grid_search(self.examples_from(spark, features, target), [2, 30], [1, 4], [0.2, 0.01]))
+        examples = self.examples_from(spark, features, target)
+        report = records(boosting.grid_search(examples, [2, 30], [1, 4], [0.2, 0.01]))
         assert [row["mse_rank"] for row in sorted(report, key=lambda row: row["mean_mse"])] == list(range(1, 9))
         best = min(report, key=lambda row: row["mse_rank"])
         assert (best["n_trees"], best["max_depth"], best["learning_rate"]) == (30, 4, 0.2)
         assert best["mean_mse"] < 0.05 * target.var()
+
+    def test_sums_over_many_partitions_are_taken_in_steps(self, spark):
+        pairs = spark.sparkContext.parallelize([(n % 2, np.array([n, 1])) for n in range(20)], 5)
+        sums = boosting.sum_by_key(pairs, n_keys=2, fan_in=2).collect()
+        assert sorted((key, total.tolist()) for key, total in sums) == [(0, [90, 10]), (1, [100, 10])]

@@ -40,7 +40,7 @@ class TestCsv:
     @pytest.mark.parametrize(
         ("lines", "complaint"),
         [
-            ([HEADER.replace("county,is_business", "is_business,county"), awkward.GOOD_LINE], "header does not conform"),
+            ([awkward.SWAPPED_HEADER, awkward.GOOD_LINE], "header does not conform"),
             ([HEADER, awkward.with_field(3, "many")], "MALFORMED_RECORD"),
         ],
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -13,12 +14,29 @@ from pyspark.sql import functions as F
 
 from wattweave.columns import FEATURES, FLOW, FLOW_NAMES, PREDICTION, TARGET
 from wattweave.models.examples import VECTOR, feature_vector
-from wattweave.session import concurrently
+from wattweave.session import concurrently, small_table
 from wattweave.sources.folders import Versions
 
 # A model's output, on the scale of the target that it was fitted to.
 ESTIMATE = "estimate"
 
+_TARGET_BITS = 14
+
+
+def _on_binary_grid(examples: DataFrame) -> DataFrame:
+    """Move the targets, within their range, to a grid on which their sums and squares add up exactly.
+
+    MLlib adds them in the order in which executors answer. Without this, last digits would pick among
+    equally good splits, and two fits on the same examples would differ.
+    """
+    lowest, highest = examples.agg(F.min(TARGET), F.max(TARGET)).first()
+    step = 2.0 ** (math.frexp(max(-lowest, highest))[1] - _TARGET_BITS)
+    first, last = math.ceil(lowest / step), math.floor(highest / step)
+    if first >= last:
+        return examples
+    steps = F.least(F.greatest(F.rint(F.col(TARGET) / step), F.lit(first)), F.lit(last))
+    return examples.withColumn(TARGET, steps * step)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -39,7 +57,7 @@ class Forest:
             featureSubsetStrategy=self.features_per_split,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
-        ).fit(examples)
+        ).fit(_on_binary_grid(examples))
 
 
 SMALL_FOREST = Forest(trees=4)
@@ -86,7 +104,7 @@ class FlowModels:
             shares = dict(zip(FEATURES, model.featureImportances.toArray().tolist(), strict=True))
             ranked = sorted(sorted(shares), key=shares.get, reverse=True)
             rows += [(flow, name, shares[name], rank) for rank, name in enumerate(ranked, start=1)]
-        return spark.createDataFrame(rows, f"{FLOW} int, feature string, importance double, importance_rank int")
+        return small_table(spark, rows, f"{FLOW} int, feature string, importance double, importance_rank int")
 
     def publish(self, versions: Versions) -> None:
         """Save the forests together as the next version, each as a pipeline that names its features."""

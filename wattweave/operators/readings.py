@@ -64,7 +64,9 @@ def unit_hours(delivered: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return with_target(delivered).groupBy(UNIT, TIME).agg(*sides)
 
 
-def select_rows(rows: DataFrame, unit: int | None = None, flow: int | None = None, year: int | None = None) -> DataFrame:
+def select_rows(
+    rows: DataFrame, unit: int | None = None, flow: int | None = None, year: int | None = None
+) -> DataFrame:
     """Narrow rows to a unit, a flow and a year, each only if given."""
     for name, wanted in {UNIT: unit, FLOW: flow, "year": year}.items():
         if wanted is not None:

@@ -29,7 +29,8 @@ def _station_points(stations: DataFrame) -> DataFrame:
 
 def usable_weather(weather: DataFrame, stations: DataFrame, time: str = TIME) -> DataFrame:
     """The rows that have a station and all core measures, with their county and their `time` as datetime."""
-    located = weather.where(all_present(WEATHER)).withColumns(_grid_point()).join(_station_points(stations), list(GRID_POINT))
+    complete = weather.where(all_present(WEATHER)).withColumns(_grid_point())
+    located = complete.join(_station_points(stations), list(GRID_POINT))
     return located.select("county", *GRID_POINT, F.col(time).alias(TIME), BLOCK, *WEATHER)
 
 
@@ -58,8 +59,8 @@ def with_blocks(means: DataFrame, usable: DataFrame) -> DataFrame:
     """Repeat hourly means for each block in which their hour is known, if any, and add the hour of day."""
     # With one row per hour to join, Spark's size estimate stays near that of the means.
     hours = known_blocks(usable).groupBy("hour_start").agg(F.collect_list(BLOCK).alias("blocks"))
-    listed = means.join(F.broadcast(hours), "hour_start", "left")
-    return listed.select(*means.columns, F.explode_outer("blocks").alias(BLOCK), hour_of_day("hour_start").alias("hour"))
+    listed = means.join(F.broadcast(hours), "hour_start", "left").withColumn("hour", hour_of_day("hour_start"))
+    return listed.select(*means.columns, F.explode_outer("blocks").alias(BLOCK), "hour")
 
 
 def pooled_forecasts(usable: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """The Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # No result depends on these settings; the library also works in a session made elsewhere.
 SETTINGS = {
@@ -42,3 +45,10 @@ def concurrently[Item, Result](
     with ThreadPoolExecutor(at_once) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of results as a DataFrame. Going through Arrow spares them a job with Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
