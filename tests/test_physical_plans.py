@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.rows import at
+from wattweave.operators.joins import join_lookup
 from wattweave.period import Period
 from wattweave.plans.analysis import analysis_table
 from wattweave.plans.features import serving_features
@@ -42,6 +43,20 @@ def test_nothing_that_grows_with_the_data_is_broadcast_unchecked(plan_of, as_if_
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+def test_a_hot_key_is_split_although_its_lookup_was_just_aggregated(plan_of, spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 40_000, numPartitions=8).selectExpr("xxhash64(id) AS x", "IF(id % 4 > 0, 0, id) AS county")
+    lookup = session.range(40_000).selectExpr("id % 20000 AS county").groupBy("county").count()
+
+    joined = join_lookup(rows, lookup, ["county"])
+    counts = [row["count"] for row in joined.collect()]
+    assert (len(counts), counts.count(2)) == (40_000, 35_000)
+    assert "skew=true" in plan_of(joined)
+
+
 def test_copies_collapse_before_the_shuffle_and_unused_columns_are_not_read(plan_of, spark, awkward_dir):
     plan = plan_of(distribution.target_summary(spark, awkward_dir))
     assert plan.index("partial_max_by(target") < plan.index(nodes(plan, "Exchange")[0])

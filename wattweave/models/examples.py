@@ -27,7 +27,8 @@ _LARGE_PARTITION_ROWS = 2_000_000
 
 def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     """What a `VectorAssembler` gives for complete rows, at a fraction of its cost."""
-    return array_to_vector(F.array(*features).cast("array<double>")).alias(VECTOR)
+    # `transform` keeps this step out of the code generated for the joins, which would get too long to compile.
+    return array_to_vector(F.transform(F.array(*features), lambda value: value.cast("double"))).alias(VECTOR)
 
 
 def spread_by_series(rows: DataFrame, at_most: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Attaching capacity, prices and weather to readings. No join here drops or multiplies a reading.
 
 Every feed is reduced to one row per join key first. Prices and national weather then have at most 24 rows
-per block and are broadcast. Capacity and county weather grow with the data: their joins are left to
-Spark's own size check, and their keys include the block, which spreads even a very large county.
+per block and are broadcast. Capacity and county weather grow with the data, and one county can hold a large
+share of it, so they go through `join_lookup`.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattweave.columns import BLOCK, CAPACITY, COUNTY_WEATHER, GAS_PRICES, POWER_PRICE, SEGMENT, SERIES, TIME
 from wattweave.functions.clock import hour_of_day
 from wattweave.operators import weather
+from wattweave.operators.joins import join_lookup
 from wattweave.operators.ordered import fill_small_groups
 
 
@@ -51,7 +52,7 @@ def power_by_block(electricity: DataFrame, shift: int = SAME_DAY.power) -> DataF
 
 
 def with_capacity(readings: DataFrame, capacity: DataFrame, shift: int = SAME_DAY.capacity) -> DataFrame:
-    return readings.join(capacity_by_block(capacity, shift), [*SEGMENT, BLOCK], "left")
+    return join_lookup(readings, capacity_by_block(capacity, shift), [*SEGMENT, BLOCK])
 
 
 def with_gas(readings: DataFrame, gas: DataFrame, shift: int = SAME_DAY.gas, block: str = BLOCK) -> DataFrame:
@@ -80,7 +81,7 @@ def with_packed_weather(readings: DataFrame, usable: DataFrame) -> DataFrame:
     latest = F.struct(*(F.expr(f"max_by({name}, hour_start) AS {name}") for name in COUNTY_WEATHER))
     county_hours = weather.with_blocks(weather.county_means(usable), usable).groupBy("county", BLOCK, "hour")
     counties = county_hours.agg(latest.alias("county_weather"))
-    with_county = readings.join(counties, ["county", BLOCK, "hour"], "left")
+    with_county = join_lookup(readings, counties, ["county", BLOCK, "hour"])
     return with_county.join(F.broadcast(national), [BLOCK, "hour"], "left")
 
 

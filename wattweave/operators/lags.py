@@ -7,19 +7,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattweave.columns import LAG_DAYS, LAG_NAME, LAG_STATISTICS, LAGS, READING_KEY, SERIES, TARGET, TIME
-from wattweave.functions.clock import add_hours, epoch_day, hour_of_day
+from wattweave.functions.clock import epoch_day, hour_of_day
 from wattweave.functions.numeric import denoised
 from wattweave.period import DAY
 
+# A lane is a series at one hour of day. It has a row per day at most, and lags never leave it.
+_LANE = (*SERIES, "lane_hour")
+
 
 def _in_lanes(readings: DataFrame) -> DataFrame:
-    """A lane is a series at one hour of day. It has a row per day at most, and lags never leave it."""
     return readings.withColumns({"lane_hour": hour_of_day(TIME), "lane_day": epoch_day(TIME)})
 
 
 def _days_back(farthest: int, nearest: int) -> WindowSpec:
     # A range of days, not of rows, so that a missing reading never shifts a lag.
-    return Window.partitionBy(*SERIES, "lane_hour").orderBy("lane_day").rangeBetween(-farthest, -nearest)
+    return Window.partitionBy(*_LANE).orderBy("lane_day").rangeBetween(-farthest, -nearest)
 
 
 def with_lags(readings: DataFrame, days: range = LAG_DAYS) -> DataFrame:
@@ -55,20 +57,32 @@ def hour_encoding(cyclic: bool = False) -> dict[str, Column]:
     return {name: wave(F.pi() * hour / 12) if cyclic else F.pi() * wave(hour) / 12 for name, wave in waves.items()}
 
 
-def affected_keys(changed: DataFrame) -> DataFrame:
-    """The keys whose lag row depends on a changed reading: its own and those it is a lag of."""
-    spread = changed.select(*READING_KEY, F.explode(F.lit([0, *LAG_DAYS])).alias("days_on"))
-    return spread.select(*SERIES, add_hours(TIME, F.col("days_on") * 24).alias(TIME)).distinct()
+class Changes:
+    """What some new or corrected readings mean for lag rows, summed up in one row per lane."""
+
+    def __init__(self, changed: DataFrame) -> None:
+        reach = ", ".join(f"day + {k}" for k in (0, *LAG_DAYS))
+        days = F.expr(f"array_distinct(flatten(transform(collect_set(lane_day), day -> array({reach})))) AS days")
+        self._lanes = _in_lanes(changed).groupBy(*_LANE).agg(days).toDF(*(f"changed_{c}" for c in (*_LANE, "days")))
+
+    def _matching(self, rows: DataFrame, how: str, *conditions: Column) -> DataFrame:
+        same_lane = (F.col(name) == F.col(f"changed_{name}") for name in _LANE)
+        return _in_lanes(rows).join(self._lanes, [*same_lane, *conditions], how).select(*rows.columns)
+
+    def history(self, readings: DataFrame) -> DataFrame:
+        """The readings in the changed lanes, which is all that the affected lags can draw on."""
+        return self._matching(readings, "left_semi")
 
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The rows of the changed readings themselves, and those that one of them is a lag of."""
+        return self._matching(rows, "left_semi", F.array_contains("changed_days", F.col("lane_day")))
 
-def history_for(keys: DataFrame, readings: DataFrame) -> DataFrame:
-    """The readings in the lanes of `keys`, which is all that their lags can draw on."""
-    lane = [*SERIES, "lane_hour"]
-    return _in_lanes(readings).join(_in_lanes(keys).select(*lane), lane, "left_semi").select(*readings.columns)
+    def unaffected(self, rows: DataFrame) -> DataFrame:
+        return self._matching(rows, "left_anti", F.array_contains("changed_days", F.col("lane_day")))
 
 
 def affected_days(changed: Collection[date]) -> set[date]:
-    """The days on which `affected_keys` can lie."""
+    """The days whose lag rows can depend on the readings of the `changed` days."""
     return {day + k * DAY for day in changed for k in (0, *LAG_DAYS) if day <= date.max - k * DAY}
 
 

@@ -101,7 +101,7 @@ def merged_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def merge_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The readings of a delivery that change the stored ones, as `merge_action` 'inserted' or 'updated'."""
-    known = stored.select(*READING_KEY, F.col("row_id").alias("stored_id"))
+    known = stored.join(delivery, list(READING_KEY), "left_semi").selectExpr(*READING_KEY, "row_id AS stored_id")
     action = F.when(F.col("stored_id").isNull(), "inserted").when(F.col("row_id") > F.col("stored_id"), "updated")
     compared = delivery.join(known, list(READING_KEY), "left").select(*READING_COLUMNS, action.alias("merge_action"))
     return compared.where(F.col("merge_action").isNotNull())

@@ -13,6 +13,7 @@ from wattweave.columns import BLOCK, COUNTY_WEATHER, NATIONAL_WEATHER, TIME, WEA
 from wattweave.functions.clock import calendar_parts, floor_hour, hour_of_day
 from wattweave.functions.energy import grid_key
 from wattweave.functions.numeric import all_present, denoised, stable_mean
+from wattweave.operators.joins import join_lookup
 
 GRID_POINT = ("lon_tenths", "lat_tenths")
 
@@ -30,7 +31,7 @@ def _station_points(stations: DataFrame) -> DataFrame:
 def usable_weather(weather: DataFrame, stations: DataFrame, time: str = TIME) -> DataFrame:
     """The rows that have a station and all core measures, with their county and their `time` as datetime."""
     complete = weather.where(all_present(WEATHER)).withColumns(_grid_point())
-    located = complete.join(_station_points(stations), list(GRID_POINT))
+    located = join_lookup(complete, _station_points(stations), GRID_POINT, "inner")
     return located.select("county", *GRID_POINT, F.col(time).alias(TIME), BLOCK, *WEATHER)
 
 
@@ -119,7 +120,7 @@ def forecast_error(forecasts: DataFrame, usable_observations: DataFrame) -> Data
     observed = usable_observations.groupBy(*GRID_POINT, floor_hour(TIME).alias("forecast_datetime")).agg(
         *(F.avg(measure).alias(f"observed_{measure}") for measure in WEATHER)
     )
-    pairs = forecasts.where(all_present(WEATHER)).withColumns(_grid_point()).join(observed, key)
+    pairs = join_lookup(forecasts.where(all_present(WEATHER)).withColumns(_grid_point()), observed, key, "inner")
     errors = (
         F.expr(
             f"struct('{m}' AS measure, avg({m}) AS mean_forecast, avg(observed_{m}) AS mean_observed,"

@@ -10,6 +10,7 @@ from wattweave.columns import BLOCK, FEATURES, LAG_DAYS, LAGS, MODEL_COLUMNS, TA
 from wattweave.functions.clock import utc_date
 from wattweave.functions.numeric import all_present, safe_log
 from wattweave.operators import enrich, lags, weather
+from wattweave.operators.joins import join_lookup
 from wattweave.operators.readings import current_readings, with_calendar
 from wattweave.period import DAY, Period
 from wattweave.sources.base import Source
@@ -63,7 +64,7 @@ def features_of(lagged: DataFrame, source: Source, period: Period | None, requir
 
     # The joins that may shuffle come first, while the rows are still narrow.
     rows = enrich.with_capacity(lagged.where(all_present(LAGS)), source.read_period(CLIENT_CAPACITY, days))
-    rows = rows.join(counties, ["county", TIME]).join(F.broadcast(nation), [TIME, BLOCK])
+    rows = join_lookup(rows, counties, ["county", TIME], "inner").join(F.broadcast(nation), [TIME, BLOCK])
     rows = enrich.with_gas(rows, source.read_period(GAS_PRICE, days))
     rows = enrich.with_power_of_hour(rows, source.read_period(ELECTRICITY, period))
     rows = rows.where((F.col("gas_date") == utc_date(TIME)) & (F.col("capacity_date") == utc_date(TIME)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.columns import FEED_COLUMNS
 from wattweave.operators import quality
+from wattweave.operators.joins import union_all
 from wattweave.queries import sql
 from wattweave.queries.inputs import read_delivered
 from wattweave.queries.tables import READINGS_WITH_FEEDS_SQL, readings_with_feeds
@@ -14,7 +15,7 @@ from wattweave.sources.schemas import FEEDS, STATIONS
 def feed_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, type and missing values of every column of every input."""
     source = ParquetSource(spark, data_dir)
-    return quality.union_all(quality.null_profile(table, source.read(table)) for table in (*FEEDS, STATIONS))
+    return union_all(quality.null_profile(table, source.read(table)) for table in (*FEEDS, STATIONS))
 
 
 FEED_NULL_PROFILE_SQL = " UNION ALL ".join(
@@ -31,7 +32,7 @@ FEED_NULL_PROFILE_SQL = " UNION ALL ".join(
 def feed_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies and conflicting versions under each feed's natural key."""
     source = ParquetSource(spark, data_dir)
-    return quality.union_all(quality.key_audit(feed, source.read(feed)) for feed in FEEDS)
+    return union_all(quality.key_audit(feed, source.read(feed)) for feed in FEEDS)
 
 
 FEED_KEY_AUDIT_SQL = " UNION ALL ".join(
@@ -48,7 +49,7 @@ FEED_KEY_AUDIT_SQL = " UNION ALL ".join(
 def feed_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and control totals per feed and day, against which a load can be reconciled."""
     source = ParquetSource(spark, data_dir)
-    return quality.union_all(quality.daily_totals(feed, source.read(feed)) for feed in FEEDS)
+    return union_all(quality.daily_totals(feed, source.read(feed)) for feed in FEEDS)
 
 
 FEED_DAILY_TOTALS_SQL = " UNION ALL ".join(
