@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
@@ -203,6 +204,17 @@ class TestBoosting:
         assert (best["n_trees"], best["max_depth"], best["learning_rate"]) == (30, 4, 0.2)
         assert best["mean_mse"] < 0.05 * target.var()
 
+    def test_errors_are_close_to_those_of_mllib(self, examples):
+        consumption, fold = examples.where(F.col(FLOW) == 1), boosting.fold_of(2)
+        # MLlib boosts on twice the residual, so half the step gives the same learning rate.
+        learner = GBTRegressor(labelCol="target", maxIter=15, maxDepth=3, stepSize=0.15, minInstancesPerNode=5)
+        errors = [
+            learner.fit(consumption.where(fold != k)).evaluateEachIteration(consumption.where(fold == k), "squared")[-1]
+            for k in range(2)
+        ]
+        (row,) = records(boosting.grid_search(consumption, [15], [3], [0.3], folds=2))
+        assert row["mean_mse"] == pytest.approx(np.mean(errors), rel=0.1)
+
     def test_sums_over_many_partitions_are_taken_in_steps(self, spark):
         pairs = spark.sparkContext.parallelize([(n % 2, np.array([n, 1])) for n in range(20)], 5)
         sums = boosting.sum_by_key(pairs, n_keys=2, fan_in=2).collect()

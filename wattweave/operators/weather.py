@@ -29,10 +29,12 @@ def _station_points(stations: DataFrame) -> DataFrame:
 
 
 def usable_weather(weather: DataFrame, stations: DataFrame, time: str = TIME) -> DataFrame:
-    """The rows that have a station and all core measures, with their county and their `time` as datetime."""
-    complete = weather.where(all_present(WEATHER)).withColumns(_grid_point())
-    located = join_lookup(complete, _station_points(stations), GRID_POINT, "inner")
-    return located.select("county", *GRID_POINT, F.col(time).alias(TIME), BLOCK, *WEATHER)
+    """The complete rows that have a station, with their county, their `time` as datetime, and its hour."""
+    timed = weather.withColumns({TIME: F.col(time), "hour_start": floor_hour(time), **_grid_point()})
+    kept = [*GRID_POINT, TIME, "hour_start", "hour", BLOCK, *WEATHER]
+    # With every null test stated here, Spark infers no others, and the users of these rows share their scan.
+    complete = timed.withColumn("hour", hour_of_day("hour_start")).where(all_present(kept))
+    return join_lookup(complete, _station_points(stations), GRID_POINT, "inner").select("county", *kept)
 
 
 def weather_means(usable: DataFrame, by: Sequence[Column | str], names: Sequence[str] = WEATHER) -> DataFrame:
@@ -43,17 +45,16 @@ def weather_means(usable: DataFrame, by: Sequence[Column | str], names: Sequence
 
 def national_means(usable: DataFrame) -> DataFrame:
     """Hourly means over all stations, in which a county weighs as much as it has rows."""
-    return weather_means(usable, [floor_hour(TIME).alias("hour_start")], NATIONAL_WEATHER).drop("n_rows")
+    return weather_means(usable, ["hour_start"], NATIONAL_WEATHER).drop("n_rows")
 
 
 def county_means(usable: DataFrame) -> DataFrame:
-    return weather_means(usable, ["county", floor_hour(TIME).alias("hour_start")], COUNTY_WEATHER)
+    return weather_means(usable, ["county", "hour_start"], COUNTY_WEATHER)
 
 
 def known_blocks(usable: DataFrame) -> DataFrame:
     """The blocks in which an hour is known: those with a row, in any county, stamped exactly on it."""
-    on_the_hour = usable.where(F.col(TIME) == floor_hour(TIME))
-    return on_the_hour.select(F.col(TIME).alias("hour_start"), BLOCK).distinct()
+    return usable.where(F.col(TIME) == F.col("hour_start")).select("hour_start", BLOCK).distinct()
 
 
 def with_blocks(means: DataFrame, usable: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def forecast_error(forecasts: DataFrame, usable_observations: DataFrame) -> Data
     Nothing is converted, just as in scoring, so differing units of measurement show up as bias.
     """
     key = [*GRID_POINT, "forecast_datetime"]
-    observed = usable_observations.groupBy(*GRID_POINT, floor_hour(TIME).alias("forecast_datetime")).agg(
+    observed = usable_observations.groupBy(*GRID_POINT, F.col("hour_start").alias("forecast_datetime")).agg(
         *(F.avg(measure).alias(f"observed_{measure}") for measure in WEATHER)
     )
     pairs = join_lookup(forecasts.where(all_present(WEATHER)).withColumns(_grid_point()), observed, key, "inner")
