@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
@@ -19,6 +19,7 @@ from wattweave.models.forests import ESTIMATE, FlowModels
 from wattweave.period import DAY, utc
 from wattweave.queries.tables import ANALYSIS_TABLE_SQL, IS_COMPLETE, TRAINING_FEATURES_SQL
 from wattweave.sources.parquet import ParquetSource
+from wattweave.sources.scratch import pin
 
 
 @pytest.fixture(scope="module")
@@ -204,14 +205,17 @@ class TestBoosting:
         assert (best["n_trees"], best["max_depth"], best["learning_rate"]) == (30, 4, 0.2)
         assert best["mean_mse"] < 0.05 * target.var()
 
-    def test_errors_are_close_to_those_of_mllib(self, examples):
-        consumption, fold = examples.where(F.col(FLOW) == 1), boosting.fold_of(2)
-        # MLlib boosts on twice the residual, so half the step gives the same learning rate.
-        learner = GBTRegressor(labelCol="target", maxIter=15, maxDepth=3, stepSize=0.15, minInstancesPerNode=5)
-        errors = [
-            learner.fit(consumption.where(fold != k)).evaluateEachIteration(consumption.where(fold == k), "squared")[-1]
-            for k in range(2)
-        ]
+    def test_errors_are_close_to_those_of_boosting_mllib_trees(self, examples):
+        """The trees are added up here, because `GBTRegressor` does not apply the rate to its first one."""
+        consumption, errors = examples.where(F.col(FLOW) == 1), []
+        learner = DecisionTreeRegressor(labelCol="residual", maxDepth=3, minInstancesPerNode=5)
+        for held_out in (boosting.fold_of(2) == k for k in range(2)):
+            (mean,) = consumption.where(~held_out).agg(F.avg("target")).first()
+            rows = consumption.withColumn("residual", F.col("target") - mean)
+            for _ in range(15):
+                predicted = learner.fit(rows.where(~held_out)).transform(rows)
+                rows = pin(predicted.withColumn("residual", F.expr("residual - 0.3 * prediction")).drop("prediction"))
+            errors.append(rows.where(held_out).agg(F.expr("avg(residual * residual)")).first()[0])
         (row,) = records(boosting.grid_search(consumption, [15], [3], [0.3], folds=2))
         assert row["mean_mse"] == pytest.approx(np.mean(errors), rel=0.1)
 

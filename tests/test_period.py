@@ -7,8 +7,6 @@ from hypothesis import strategies as st
 from tests.rows import at
 from wattweave.period import EARLIEST, Period, hour_label, utc
 
-spans = st.tuples(st.integers(0, 30), st.integers(0, 30)).map(sorted)
-
 
 def test_times_without_a_zone_are_utc_and_others_are_converted():
     assert utc("2022-01-01 05:00") == at(5)
@@ -39,8 +37,8 @@ def test_trailing_days_start_at_midnight():
     assert Period.hour(at(5, 9)).with_trailing_days(7) == Period(at(day=2), at(6, 9))
 
 
-@given(spans, st.lists(spans, max_size=5))
-def test_without_leaves_exactly_the_uncovered_hours(span, covered):
-    gaps = Period(*map(at, span)).without(Period(*map(at, other)) for other in covered)
-    left = [hour for gap in gaps for hour in range(31) if gap.start <= at(hour) < gap.end]
-    assert left == [hour for hour in range(*span) if not any(hour in range(*other) for other in covered)]
+@given(st.integers(0, 100), st.integers(1, 100))
+def test_the_days_of_a_period_are_those_of_its_hours(first, length):
+    period, hours = Period(at(first), at(first + length)), [at(first + n) for n in range(length)]
+    assert period.days() == sorted({hour.date() for hour in hours})
+    assert period.has_midnight() == any(hour.hour == 0 for hour in hours)

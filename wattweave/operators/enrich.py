@@ -31,6 +31,7 @@ SAME_DAY = BlockShifts()
 
 
 def _by_block(feed: DataFrame, shift: int, by: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """The feed's row with the latest `time` for each `by` and block, under the block of its readings."""
     latest = (F.expr(f"max_by({name}, {time}) AS {name}") for name in (*values, time))
     return feed.groupBy(*by, (F.col(BLOCK) - shift).alias(BLOCK)).agg(*latest)
 
@@ -56,10 +57,12 @@ def with_capacity(readings: DataFrame, capacity: DataFrame, shift: int = SAME_DA
 
 
 def with_gas(readings: DataFrame, gas: DataFrame, shift: int = SAME_DAY.gas, block: str = BLOCK) -> DataFrame:
+    """Add the gas prices that go with the readings' `block` column."""
     return readings.join(F.broadcast(gas_by_block(gas, shift).withColumnRenamed(BLOCK, block)), block, "left")
 
 
 def with_power(readings: DataFrame, power: DataFrame, shift: int = SAME_DAY.power, block: str = BLOCK) -> DataFrame:
+    """Add the electricity price that goes with the readings' `block` column and hour of day."""
     prices = power_by_block(power, shift).withColumnRenamed(BLOCK, block)
     return readings.withColumn("hour", hour_of_day(TIME)).join(F.broadcast(prices), [block, "hour"], "left")
 
@@ -106,12 +109,11 @@ def with_latest_known(
     latest = timeline.withColumn("known", F.last("known", True).over(Window.partitionBy(*by).orderBy(BLOCK)))
     lookup = latest.select(*by, BLOCK, "known.*")
     is_calendar_sized = set(by) <= {"hour"}
-    return readings.join(F.broadcast(lookup) if is_calendar_sized else lookup, [*by, BLOCK], "left")
+    return join_lookup(readings, F.broadcast(lookup) if is_calendar_sized else lookup, [*by, BLOCK])
 
 
 def fill_capacity(readings: DataFrame) -> DataFrame:
     """Fill missing capacity from the same series only, and tell in `was_filled` where that happened."""
-    counted = readings.withColumn("n_present", F.size(F.array_compact(F.array(*CAPACITY))))
-    filled = fill_small_groups(counted, CAPACITY, SERIES, TIME)
-    was_filled = F.size(F.array_compact(F.array(*CAPACITY))) > F.col("n_present")
-    return filled.withColumn("was_filled", was_filled).drop("n_present")
+    n_present = F.size(F.array_compact(F.array(*CAPACITY)))
+    filled = fill_small_groups(readings.withColumn("n_before", n_present), CAPACITY, SERIES, TIME)
+    return filled.withColumn("was_filled", n_present > F.col("n_before")).drop("n_before")

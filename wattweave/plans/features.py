@@ -62,7 +62,7 @@ def features_of(lagged: DataFrame, source: Source, period: Period | None, requir
     counties = weather.county_means(forecasts).withColumnRenamed("hour_start", TIME)
     nation = weather.with_blocks(weather.national_means(forecasts), forecasts).withColumnRenamed("hour_start", TIME)
 
-    # The joins that may shuffle come first, while the rows are still narrow.
+    # The joins that may shuffle come first, while the rows are still narrow. The nation has a few rows an hour.
     rows = enrich.with_capacity(lagged.where(all_present(LAGS)), source.read_period(CLIENT_CAPACITY, days))
     rows = join_lookup(rows, counties, ["county", TIME], "inner").join(F.broadcast(nation), [TIME, BLOCK])
     rows = enrich.with_gas(rows, source.read_period(GAS_PRICE, days))

@@ -34,6 +34,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        depth, matches = pattern.count("/") + 1, self._files.globStatus((self / pattern)._location) or ()
+        return ["/".join([self.path, *status.getPath().toString().split("/")[-depth:]]) for status in matches]
+
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[Folder]:
         """Make a child with a unique name and remove it afterwards. The library removes nothing else."""

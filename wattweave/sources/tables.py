@@ -8,11 +8,11 @@ import posixpath
 from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattweave.period import Period
+from wattweave.period import DAY, Period
 from wattweave.sources.folders import Folder, Versions
 from wattweave.sources.schemas import TimedTable
 from wattweave.sources.scratch import stage
@@ -20,6 +20,8 @@ from wattweave.sources.scratch import stage
 DAY_COLUMN = "stored_day"
 _DAY_PREFIX = f"{DAY_COLUMN}="
 _LOAD_PREFIX = "load="
+# Up to this length, picking a period's folders by name beats letting Spark list the table and prune it.
+_SHORT_PERIOD = 31 * DAY
 
 
 def days_in(rows: DataFrame, layout: TimedTable) -> set[date]:
@@ -33,6 +35,16 @@ def _write_by_day(rows: DataFrame, layout: TimedTable, folder: Folder) -> None:
     dated.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(folder.path)
 
 
+def _day_folders(table: Folder, prefix: str, days: Collection[date] | None) -> list[str]:
+    """The folders of some days, or of all, in every load or version. Other days' files are never listed."""
+    wanted = "*" if days is None else "{" + ",".join(day.isoformat() for day in days) + "}"
+    return table.find(f"{prefix}*/{_DAY_PREFIX}{wanted}") if days is None or days else []
+
+
+def _read_folders(spark: SparkSession, layout: TimedTable, paths: Iterable[str]) -> DataFrame:
+    return spark.read.schema(layout.schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+
 class SnapshotTable:
     """A table that is rebuilt as a whole. Readers get the latest version."""
 
@@ -76,6 +88,9 @@ class AppendTable:
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period, for which only its days' files are opened."""
+        if period and period.end - period.start <= _SHORT_PERIOD:
+            paths = _day_folders(self.folder, _LOAD_PREFIX, period.days())
+            return _read_folders(self.folder.spark, self.layout, paths).where(self.layout.within(period))
         schema = T.StructType([*self.layout.schema, T.StructField(DAY_COLUMN, T.DateType())])
         rows = self.folder.spark.read.schema(schema).parquet(self.folder.path)
         if period:
@@ -94,13 +109,13 @@ class DayTable:
         self.versions = Versions(folder)
         self.layout = layout
 
-    def _day_paths(self) -> list[tuple[date, str]]:
-        """Every stored copy of every day, oldest first."""
-        return [
-            (date.fromisoformat(day), f"{version.path}/{_DAY_PREFIX}{day}")
-            for version in map(self.versions.at, self.versions.numbers())
-            for day in version.labels(_DAY_PREFIX)
-        ]
+    def _day_paths(self, days: Collection[date] | None = None) -> list[tuple[date, str]]:
+        """Every stored copy of some days, or of all, oldest first."""
+        copies = []
+        for path in _day_folders(self.versions.folder, Versions.PREFIX, days):
+            version, day = (name.partition("=")[2] for name in path.split("/")[-2:])
+            copies.append((int(version), date.fromisoformat(day), path))
+        return [(day, path) for _, day, path in sorted(copies)]
 
     def exists(self) -> bool:
         return bool(self.versions.numbers())
@@ -119,8 +134,7 @@ class DayTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows of some days, or of all. Later writes do not change what is returned."""
-        paths = [path for day, path in dict(self._day_paths()).items() if days is None or day in days]
-        return self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", "true").parquet(*paths)
+        return _read_folders(self.spark, self.layout, dict(self._day_paths(days)).values())
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = (), batch: str | None = None) -> None:
         """Make `rows` the whole content of their days, and empty those of `days` that have none.
@@ -155,5 +169,5 @@ class DayTable:
             self.replace_days(rows)
             return
         rows = stage(rows, self.layout.name)
-        times = F.broadcast(rows.select(self.layout.time_column).distinct())
-        self.replace_keys(rows, times, days_in(rows, self.layout))
+        one_row_an_hour = F.broadcast(rows.select(self.layout.time_column).distinct())
+        self.replace_keys(rows, one_row_an_hour, days_in(rows, self.layout))
