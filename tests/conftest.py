@@ -27,6 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={tmp_path_factory.mktemp('derby')}",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, off the full hour and with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -4,8 +4,7 @@ Exact figures are computed per series, whose length the calendar bounds. Groups
 such as counties and contract types, get sketches or bins that merge across tasks.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,12 +38,33 @@ def _ranked(readings: DataFrame) -> DataFrame:
     )
 
 
-def _quantile(p: float, over: str = "") -> Column:
-    """Aggregate over `_ranked` rows: the exact quantile, interpolated between its two neighbours."""
-    position = f"{p}D * (n - 1)"
-    below = f"max(IF(sort_rank - 1 = floor({position}), {TARGET}, NULL)) {over}"
-    above = f"max(IF(sort_rank - 1 = ceil({position}), {TARGET}, NULL)) {over}"
-    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position})) {over}")
+def _per_group(aggregate: Column) -> Column:
+    return aggregate
+
+
+def _on_each_row(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy(*SERIES))
+
+
+def _quantile(p: float, scope: Callable[[Column], Column] = _per_group) -> Column:
+    """The exact quantile of a `_ranked` series, interpolated between its two neighbours."""
+    position = p * (F.col("n") - 1)
+    below, above = (
+        scope(F.max(F.when(F.col("sort_rank") - 1 == index, F.col(TARGET))))
+        for index in (F.floor(position), F.ceil(position))
+    )
+    return below + (above - below) * scope(F.max(position - F.floor(position)))
+
+
+def _with_empty_slots(sparse: DataFrame, slot: str, value: str, n_slots: Column) -> DataFrame:
+    """Complete each group, given by all other columns, to the slots from 0 on. A missing `value` becomes 0."""
+    group = [name for name in sparse.columns if name not in (slot, value)]
+    return (
+        sparse.groupBy(*group)
+        .agg(F.map_from_entries(F.collect_list(F.struct(slot, value))).alias("filled"))
+        .withColumn(slot, F.explode(F.sequence(F.lit(0), n_slots - 1)))
+        .select(*group, slot, F.coalesce(F.try_element_at("filled", slot), F.lit(0)).alias(value))
+    )
 
 
 def summary(readings: DataFrame) -> DataFrame:
@@ -75,29 +95,25 @@ def peaks(readings: DataFrame) -> DataFrame:
 
 def histogram(readings: DataFrame, bins: int | None = None) -> DataFrame:
     """Each series' density histogram, empty bins included. By default the Freedman-Diaconis rule sets `bins`."""
-    over_series = f"OVER (PARTITION BY {', '.join(SERIES)})"
     spread = _ranked(readings).withColumns(
         {
-            "lo": F.expr(f"min({TARGET}) {over_series}"),
-            "hi": F.expr(f"max({TARGET}) {over_series}"),
-            "iqr": _quantile(0.75, over_series) - _quantile(0.25, over_series),
+            "lo": _on_each_row(F.min(TARGET)),
+            "hi": _on_each_row(F.max(TARGET)),
+            "iqr": _quantile(0.75, _on_each_row) - _quantile(0.25, _on_each_row),
         }
     )
     fitted_bins = f"least({MAX_BINS}, IF(iqr = 0, floor(sqrt(n)), ceil((hi - lo) / (2 * iqr / pow(n, 1D / 3)))))"
     framed = spread.withColumns(
         {
-            "n_bins": F.expr(f"int({bins or fitted_bins})"),
+            "n_bins": F.lit(bins) if bins else F.expr(fitted_bins).cast("int"),
             "lo": F.expr("IF(lo = hi, lo - 0.5D, lo)"),
             "hi": F.expr("IF(lo = hi, hi + 0.5D, hi)"),
         }
     )
-    frame = [*SERIES, "n_bins", "lo", "hi"]
     own_bin = F.expr(f"int(least(floor(({TARGET} - lo) * n_bins / (hi - lo)), n_bins - 1)) AS bin")
-    filled_bins = framed.groupBy(*frame, own_bin).count()
-    histograms = filled_bins.groupBy(*frame).agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS counts"))
+    counts = framed.groupBy(*SERIES, "n", "n_bins", "lo", "hi", own_bin).agg(F.count("*").alias("n_readings"))
     return (
-        histograms.withColumn("bin", F.expr("explode(sequence(0, n_bins - 1))"))
-        .withColumn("n_readings", F.expr("coalesce(try_element_at(counts, bin), 0)"))
+        _with_empty_slots(counts, "bin", "n_readings", F.col("n_bins"))
         .selectExpr(
             *SERIES,
             "bin",
@@ -105,21 +121,21 @@ def histogram(readings: DataFrame, bins: int | None = None) -> DataFrame:
             "lo + (hi - lo) * bin / n_bins AS bin_low",
             "lo + (hi - lo) * (bin + 1) / n_bins AS bin_high",
             "n_readings",
-            "n_readings / (aggregate(map_values(counts), 0L, (a, b) -> a + b) * ((hi - lo) / n_bins)) AS density",
+            "n_readings / (n * (hi - lo) / n_bins) AS density",
         )
         .withColumns(denoised("bin_low", "bin_high", "density"))
     )
 
 
-def _curve_frame(points: int, over: str = "") -> dict[str, Column]:
+def _curve_frame(points: int, scope: Callable[[Column], Column] = _per_group) -> dict[str, Column]:
     """Aggregates of `value` that fix a curve: Scott's bandwidth, null for a constant, and the grid."""
-    n, lo, hi = f"count(*) {over}", f"min(value) {over}", f"max(value) {over}"
-    bandwidth = f"IF({lo} < {hi}, stddev_samp(value) {over} * pow({n}, -0.2D), NULL)"
+    n, lo, hi, deviation = (scope(aggregate("value")) for aggregate in (F.count, F.min, F.max, F.stddev_samp))
+    bandwidth = F.when(lo < hi, deviation * F.pow(n, -0.2))
     return {
-        "n_readings": F.expr(n),
-        "bandwidth": F.expr(bandwidth),
-        "first_x": F.expr(f"{lo} - {_CURVE_MARGIN} * {bandwidth}"),
-        "step": F.expr(f"({hi} - {lo} + {2 * _CURVE_MARGIN} * {bandwidth}) / {points - 1}"),
+        "n_readings": n,
+        "bandwidth": bandwidth,
+        "first_x": lo - _CURVE_MARGIN * bandwidth,
+        "step": (hi - lo + 2 * _CURVE_MARGIN * bandwidth) / (points - 1),
     }
 
 
@@ -128,32 +144,26 @@ def _kernel_curves(masses: DataFrame, by: Sequence[str], points: int) -> DataFra
 
     A value adds only to the grid points that its kernel reaches in double precision.
     """
-    frame = [*by, *_curve_frame(points)]
     nearest = f"greatest(floor((value - {_KERNEL_REACH} * bandwidth - first_x) / step), 0)"
     farthest = f"least(ceil((value + {_KERNEL_REACH} * bandwidth - first_x) / step), {points - 1})"
     sums = (
         masses.withColumn("point_no", F.expr(f"explode(sequence(int({nearest}), int({farthest})))"))
         .withColumn("z", F.expr("(first_x + point_no * step - value) / bandwidth"))
-        .groupBy(*frame, "point_no")
+        .groupBy(*by, *_curve_frame(points), "point_no")
         .agg(F.expr("sum(weight * exp(-z * z / 2)) AS mass"))
     )
-    curves = sums.groupBy(*frame).agg(F.expr("map_from_entries(collect_list(struct(point_no, mass))) AS masses"))
-    mass = F.coalesce(F.try_element_at("masses", "point_no"), F.lit(0.0))
     return (
-        curves.withColumn("point_no", F.expr(f"explode(sequence(0, {points - 1}))"))
+        _with_empty_slots(sums, "point_no", "mass", F.lit(points))
         .withColumn("x", F.expr("first_x + point_no * step"))
-        .withColumn("density", mass / F.col("n_readings") / (F.col("bandwidth") * math.sqrt(2 * math.pi)))
+        .withColumn("density", F.expr("mass / (n_readings * bandwidth * sqrt(2 * pi()))"))
         .withColumns(denoised("x", "density", "bandwidth"))
     )
 
 
 def density_curves(readings: DataFrame, points: int = CURVE_POINTS) -> DataFrame:
     """The Gaussian kernel density of each series that has two different targets, on an even grid."""
-    framed = (
-        readings.select(*SERIES, F.col(TARGET).alias("value"))
-        .withColumns(_curve_frame(points, f"OVER (PARTITION BY {', '.join(SERIES)})"))
-        .where(F.col("bandwidth") > 0)
-    )
+    values = readings.select(*SERIES, F.col(TARGET).alias("value"))
+    framed = values.withColumns(_curve_frame(points, _on_each_row)).where(F.col("bandwidth") > 0)
     masses = framed.groupBy(*framed.columns).agg(F.count("*").alias("weight"))
     return _kernel_curves(masses, SERIES, points).select(*SERIES, "point_no", "x", "density", "bandwidth")
 
