@@ -142,6 +142,14 @@ class TestScratch:
         session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path))
         assert all(str(tmp_path) in path for path in scratch.stage(session.range(3), "numbers").inputFiles())
 
+    def test_a_scope_removes_only_what_was_staged_within_it(self, spark):
+        kept = scratch.scratch_folder(spark, "kept")
+        kept.create()
+        with scratch.scratch_scope(spark):
+            passing = scratch.scratch_folder(spark, "passing")
+            passing.create()
+        assert kept.exists() and not passing.exists()
+
     @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
     def test_a_cluster_never_falls_back_on_a_local_folder(self, master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

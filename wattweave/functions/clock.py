@@ -12,10 +12,12 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 
 
 def epoch_hour(time: Column | str) -> Column:
+    """Whole hours since 1970, rounded down."""
     return F.floor(F.unix_seconds(time) / HOUR_SECONDS)
 
 
 def epoch_day(time: Column | str) -> Column:
+    """Whole days since 1970, rounded down."""
     return F.floor(F.unix_seconds(time) / DAY_SECONDS)
 
 
@@ -41,6 +43,7 @@ def floor_half_day(time: Column | str) -> Column:
 
 
 def midnight(day: Column | str) -> Column:
+    """The time at which a date begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
 
 

@@ -15,6 +15,7 @@ def is_consumption() -> Column:
 
 
 def product_label(product_type: str = "product_type") -> Column:
+    """The name of the contract type with this product code."""
     cases = " ".join(f"WHEN {code} THEN '{label}'" for code, label in PRODUCT_LABELS.items())
     return F.expr(f"CASE `{product_type}` {cases} ELSE '{OTHER_PRODUCTS}' END")
 

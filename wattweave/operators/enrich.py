@@ -53,6 +53,7 @@ def power_by_block(electricity: DataFrame, shift: int = SAME_DAY.power) -> DataF
 
 
 def with_capacity(readings: DataFrame, capacity: DataFrame, shift: int = SAME_DAY.capacity) -> DataFrame:
+    """Add the consumption points and installed kilowatts of each reading's segment and block."""
     return join_lookup(readings, capacity_by_block(capacity, shift), [*SEGMENT, BLOCK])
 
 

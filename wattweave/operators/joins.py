@@ -19,4 +19,5 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -20,10 +20,12 @@ def _newest(columns: Sequence[str]) -> list[Column]:
 
 
 def with_target(rows: DataFrame) -> DataFrame:
+    """The rows that have a value."""
     return rows.where(F.col(TARGET).isNotNull())
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add year, month, day and hour, in UTC."""
     return rows.withColumns(calendar_parts(TIME))
 
 

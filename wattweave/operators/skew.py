@@ -45,6 +45,7 @@ def skewed_columns(rows: DataFrame, skip_nulls: bool = False) -> list[str]:
 
 
 def log_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the named columns by their `safe_log`."""
     return rows.withColumns({name: safe_log(name) for name in names})
 
 

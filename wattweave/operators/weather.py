@@ -49,6 +49,7 @@ def national_means(usable: DataFrame) -> DataFrame:
 
 
 def county_means(usable: DataFrame) -> DataFrame:
+    """Hourly means over each county's stations, with the `n_rows` behind them."""
     return weather_means(usable, ["county", "hour_start"], COUNTY_WEATHER)
 
 

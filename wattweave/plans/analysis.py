@@ -37,6 +37,7 @@ _FILLED = (*CAPACITY, *GAS_PRICES, POWER_PRICE, "weather_hour", "county_weather"
 
 
 def observed_weather(source: Source) -> DataFrame:
+    """The usable rows of the observed weather, with their county."""
     return usable_weather(source.read(HIST_WEATHER), source.read(STATIONS))
 
 

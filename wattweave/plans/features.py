@@ -37,6 +37,7 @@ def training_features(analysis: DataFrame) -> DataFrame:
 
 
 def forecast_weather(source: Source, period: Period | None = None) -> DataFrame:
+    """The usable forecasts for the hours of a period, or for all hours, with their county."""
     forecasts = source.read_period(FORECAST_WEATHER, period)
     return weather.usable_weather(forecasts, source.read(STATIONS), FORECAST_WEATHER.time_column)
 

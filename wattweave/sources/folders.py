@@ -76,11 +76,14 @@ class Versions:
     def at(self, number: int) -> Folder:
         return self.folder / f"{self.PREFIX}{number}"
 
-    def latest(self) -> Folder:
+    def latest_number(self) -> int:
         numbers = self.numbers()
         if not numbers:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
-        return self.at(numbers[-1])
+        return numbers[-1]
+
+    def latest(self) -> Folder:
+        return self.at(self.latest_number())
 
     @contextmanager
     def publishing(self) -> Iterator[Folder]:

@@ -29,6 +29,8 @@ def schema_of(names: Iterable[str], **own_types: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
+    """A name and the columns that go with it."""
+
     name: str
     schema: T.StructType
 

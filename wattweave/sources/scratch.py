@@ -4,7 +4,9 @@ import atexit
 import tempfile
 import threading
 import uuid
-from contextlib import ExitStack, suppress
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _lock = threading.Lock()
 _own_folders: dict[str, str] = {}
 _cleanup = ExitStack()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,13 +32,30 @@ def _shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """An unused path in the shared folder. What is written there lasts until this process ends."""
+def _own_folder(spark: SparkSession) -> Folder:
+    if scoped := _scope.get():
+        return Folder(spark, scoped)
     with _lock:
         shared = _shared_folder(spark)
         if shared not in _own_folders:
             _own_folders[shared] = _cleanup.enter_context(Folder(spark, shared).temporary_child("wattweave")).path
-    return Folder(spark, f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}")
+    return Folder(spark, _own_folders[shared])
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """An unused path in the shared folder. It lasts until its `scratch_scope`, or else this process, ends."""
+    return _own_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages within the block when it ends, so that a long-lived job piles up nothing."""
+    with _own_folder(spark).temporary_child("scope") as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
