@@ -6,9 +6,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from wattweave.columns import BLOCK
+from wattweave.period import Period
 from wattweave.sources.base import Source
 from wattweave.sources.csv import nan_to_null
-from wattweave.sources.schemas import Table
+from wattweave.sources.schemas import Feed, Table
 
 DEFAULT_CONNECTIONS = 16
 
@@ -44,10 +45,24 @@ class JdbcSource(Source):
         return True
 
     def read(self, table: Table) -> DataFrame:
+        return self._read_in_ranges(table, None)
+
+    def read_period(self, feed: Feed, period: Period | None) -> DataFrame:
+        rows = self._read_in_ranges(feed, period)
+        return rows.where(feed.within(period)) if period else rows
+
+    def _read_in_ranges(self, table: Table, period: Period | None) -> DataFrame:
+        """The database itself finds the blocks of the period. They only spread the work, and filter nothing."""
         split_by = BLOCK if BLOCK in table.schema.names else table.schema.names[0]
-        keys = self._reader(table).load().select(split_by)
-        lowest, highest = keys.selectExpr(f"min({split_by})", f"max({split_by})").first()
-        ranges = {"partitionColumn": split_by, "lowerBound": lowest or 0, "upperBound": (highest or 0) + 1}
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        quoted = {name.lower(): dialect.quoteIdentifier(name) for name in self._reader(table).load().columns}
+        bounds = f"SELECT MIN({quoted[split_by]}) AS lowest, MAX({quoted[split_by]}) AS highest FROM {table.name}"
+        if period:
+            days = (period.start.date(), period.whole_days().end.date())
+            first, last = (f"{{d '{day}'}}" if table.is_daily else f"{{ts '{day} 00:00:00'}}" for day in days)
+            bounds += f" WHERE {quoted[table.time_column]} BETWEEN {first} AND {last}"
+        lowest, highest = self.spark.read.format("jdbc").options(**self.options, query=bounds).load().first()
+        ranges = {"partitionColumn": split_by, "lowerBound": int(lowest or 0), "upperBound": int(highest or 0) + 1}
         rows = self._reader(table).options(**ranges, numPartitions=self.connections).load()
         return nan_to_null(rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in table.schema)))
 
