@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattweave.columns import CONDITIONS
+from wattweave.columns import CONDITIONS, CONSUMPTION
 from wattweave.operators import conditions
 from wattweave.queries import sql
 from wattweave.queries.economics import MARGIN_COST, MARGIN_REVENUE
@@ -14,7 +14,7 @@ _HOURS = f"""
 WITH analysis AS MATERIALIZED ({ANALYSIS_TABLE_SQL}),
 pairs AS (
     SELECT prediction_unit_id, datetime, p.target AS production, p.target <= c.target AS is_deficit,
-           {MARGIN_REVENUE} - {MARGIN_COST} AS gain
+           {sql.denoised(f"{MARGIN_REVENUE} - {MARGIN_COST}")} AS gain
     FROM analysis c JOIN analysis p USING (prediction_unit_id, datetime)
     WHERE c.is_consumption = 1 AND p.is_consumption = 0
 ),
@@ -35,7 +35,7 @@ def profitable_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROFITABLE_HOURS_SQL = f"""{_HOURS}
-SELECT {sql.KEY}, {sql.denoised("gain")} AS margin, {_SHOWN}
+SELECT {sql.KEY}, gain AS margin, {_SHOWN}
 FROM analysis JOIN pairs USING (prediction_unit_id, datetime) WHERE gain > 0
 """
 
@@ -51,9 +51,9 @@ FROM analysis JOIN pairs USING (prediction_unit_id, datetime) WHERE is_deficit A
 """
 
 
-def condition_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_series(spark: SparkSession, data_dir: str, flow: int = CONSUMPTION) -> DataFrame:
     """The conditions of each unit's profitable, outlier and deficit hours in time order, for charts."""
-    return conditions.condition_series(read_analysis(spark, data_dir))
+    return conditions.condition_series(read_analysis(spark, data_dir), flow)
 
 
 CONDITION_SERIES_SQL = f"""{_HOURS}
@@ -64,9 +64,9 @@ FROM analysis JOIN kinds USING (prediction_unit_id, datetime) WHERE is_consumpti
 """
 
 
-def condition_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_means(spark: SparkSession, data_dir: str, flow: int = CONSUMPTION) -> DataFrame:
     """The typical conditions of each unit's profitable, outlier and deficit hours."""
-    return conditions.condition_means(read_analysis(spark, data_dir))
+    return conditions.condition_means(read_analysis(spark, data_dir), flow)
 
 
 CONDITION_MEANS_SQL = f"""{_HOURS}
