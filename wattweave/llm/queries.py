@@ -1,6 +1,10 @@
-"""The corpus operators applied to the tables of a folder, as functions of `(spark, data_dir)`."""
+"""The corpus operators applied to the tables of a folder, as functions of `(spark, data_dir)`.
+
+Where SQL can state a result, or a part of it, a DuckDB statement stands beside the function for the tests.
+"""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,12 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+_DOCUMENT_WORDS = rf"""
+SELECT doc_id, regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+'
+) AS words FROM documents
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -60,11 +70,45 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _is_held_out(10).alias("held_out"), *scores.columns[1:])
 
 
+BASE_SCORES_SQL = f"""
+WITH RECURSIVE checksums AS (
+    SELECT doc_id, 0 AS bit, 4294967295 AS crc FROM documents
+    UNION ALL
+    SELECT doc_id, bit + 1, xor(crc >> 1, (xor(crc, ascii((doc_id::TEXT)[bit // 8 + 1]) >> bit % 8) & 1) * 3988292384)
+    FROM checksums WHERE bit < 8 * len(doc_id::TEXT)
+),
+tokens AS (
+    SELECT doc_id, xor(crc, 4294967295) % 10 = 0 AS held_out, unnest(list_append(words, ' ')) AS token
+    FROM ({_DOCUMENT_WORDS}) JOIN checksums USING (doc_id) WHERE bit = 8 * len(doc_id::TEXT)
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY 1),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1e-1) / (n + 1e-1 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for every page: by the longest of `URL_RULES` that fits, else by what the rules teach."""
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
+URL_RULES_SQL = f"""
+SELECT page_id, host, path, (
+    SELECT arg_max(domain || prefix, len(domain || prefix))
+    FROM (VALUES {", ".join(str(rule[1:]) for rule in URL_RULES)}) rules(domain, prefix)
+    WHERE ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+) AS rule
+FROM (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}')
+               AS host
+    FROM pages
+)
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, with no source used more than twice."""
     docs = read_table(spark, data_dir, "documents")
@@ -83,6 +127,27 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), Resemblance(shingle_words=4))
 
 
+NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(shingle, ' ') AS shingle
+    FROM (
+        SELECT doc_id, unnest([words[n:n + 3] FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+        FROM ({_DOCUMENT_WORDS}) WHERE len(words) > 0
+    )
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(one) AS component_id, doc_id = min(one) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text but for the kind and length of spaces."""
     marked = mark_exact_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -90,6 +155,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+       sha256(collapsed) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS collapsed FROM documents)
+WINDOW copies AS (PARTITION BY collapsed)
+"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it is read back from WARC files, in which a large payload is stored only once."""
     archive = Archive.write(read_table(spark, data_dir, "pages"), scratch_folder(spark, "archive").path)
@@ -98,6 +171,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", *measures, "record_type", "refers_to")
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(payload_bytes >= 1000 AND page_id < largest, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', largest, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS largest FROM pages)
+"""
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five nearest of all others by cosine."""
     vectors = read_table(spark, data_dir, "embeddings")
