@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -47,3 +49,8 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
 
 def values(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(rows, *order)]
+
+
+def rows_on_disk(folder: str) -> int:
+    """All rows that were ever written below a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))

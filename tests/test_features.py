@@ -65,8 +65,9 @@ def test_the_national_mean_is_not_the_mean_of_county_means(spark):
         for n, value in enumerate([0, 2, 10, 99])
     ]
     usable = weather.usable_weather(frame(spark, HIST_WEATHER, observed), frame(spark, STATIONS, listed))
-    assert values(weather.county_means(usable), "temperature_hist_mean_by_county", "county") == [1, 10]
-    assert values(weather.national_means(usable), "temperature_hist_mean") == [4]
+    totals = weather.hourly_totals(usable)
+    assert values(weather.county_means(totals), "temperature_hist_mean_by_county", "county") == [1, 10]
+    assert values(weather.national_means(totals), "temperature_hist_mean") == [4]
 
 
 def test_only_the_first_skewed_column_without_nulls_is_logged(spark):

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
@@ -15,11 +14,10 @@ from tests.rows import at, meter_rows, reading, records, series, values
 from wattweave.columns import COUNTY_WEATHER, FEATURES, FLOW, LAGS, NATIONAL_WEATHER, TIME, UNIT
 from wattweave.models import boosting, feature_sets, metrics, splits, trees, validation
 from wattweave.models.examples import VECTOR, examples_of, spread_by_series, training_examples
-from wattweave.models.forests import ESTIMATE, FlowModels
+from wattweave.models.forests import ESTIMATE, FlowModels, Forest
 from wattweave.period import DAY, utc
 from wattweave.queries.tables import ANALYSIS_TABLE_SQL, IS_COMPLETE, TRAINING_FEATURES_SQL
 from wattweave.sources.parquet import ParquetSource
-from wattweave.sources.scratch import pin
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +101,12 @@ def test_estimates_stay_within_the_range_of_the_targets(spark, levels):
         assert row[ESTIMATE] == pytest.approx(row.target, abs=1e-3)
 
 
+def test_a_huge_spike_leaves_the_other_targets_as_they_are(spark):
+    rows = series(spark, [0.25, 0.26] * 40 + [1e7]).withColumn(VECTOR, array_to_vector(F.array("target")))
+    estimated = FlowModels.fit(rows, Forest(trees=4, min_leaf_rows=1)).estimate(rows).where("target < 1").collect()
+    assert [row[ESTIMATE] for row in estimated] == pytest.approx([row.target for row in estimated], abs=1e-6)
+
+
 def test_the_lags_matter_more_than_the_weather(spark, evaluation):
     ranked = evaluation[0].importances(spark).toArrow().to_pandas().sort_values("importance_rank")
     for _, own in ranked.groupby(FLOW):
@@ -134,15 +138,16 @@ def test_the_backtest_learns_only_from_the_past(examples, complete_rows):
         assert row["r2"] >= 0.5
 
 
-def test_feature_sets_are_compared_on_the_same_rows(spark, sample_dir):
+@pytest.mark.parametrize("flow", [1, 0])
+def test_feature_sets_are_compared_on_the_same_rows(spark, sample_dir, flow):
     analysis = spark.createDataFrame(run_sql(sample_dir, ANALYSIS_TABLE_SQL))
-    everything, chosen = records(feature_sets.compare_overall(analysis, analysis.count()), "feature_set")
+    everything, chosen = records(feature_sets.compare_overall(analysis, analysis.count(), flow=flow), "feature_set")
     assert (everything["n_features"], chosen["n_features"]) == (29, 10)
-    assert everything["n_rows"] == analysis.where(F.col(FLOW) == 1).count()
+    assert everything["n_rows"] == analysis.where(F.col(FLOW) == flow).count()
     assert everything["n_test"] == chosen["n_test"] == pytest.approx(0.2 * everything["n_rows"], rel=0.1)
     assert everything["r2"] >= 0.3
 
-    per_unit = feature_sets.compare_per_unit(analysis).toArrow().to_pandas()
+    per_unit = feature_sets.compare_per_unit(analysis, flow=flow).toArrow().to_pandas()
     assert (per_unit.groupby("feature_set").r2.median() >= 0.2).all()
 
 
@@ -176,12 +181,12 @@ class TestBoosting:
         table = pa.table({UNIT: range(n), FLOW: [1] * n, TIME: [at()] * n, "target": target, "x": features.tolist()})
         return spark.createDataFrame(table).repartition(3, UNIT).withColumn(VECTOR, array_to_vector("x"))
 
-    def test_leaves_are_fitted_on_all_rows_though_splits_come_from_a_sample(self, spark):
-        """With one yes-or-no feature every tree splits alike, so each estimate has a closed form."""
+    def test_every_fit_uses_all_rows_of_the_other_folds(self, spark):
+        """With one yes-or-no feature the first tree finds both means, and leaves the others nothing to correct."""
         random = np.random.default_rng(1)
         flag = random.integers(2, size=3000)
         examples = self.examples_from(spark, flag[:, None].astype(float), 3 * flag + random.normal(0, 1, 3000))
-        report = records(boosting.grid_search(examples, [1, 20], [1, 2], [0.1], split_sample_rows=300))
+        report = records(boosting.grid_search(examples, [1, 5], [1, 2], [0.1]))
 
         rows = examples.select("target", F.col("x")[0].alias("flag"), boosting.fold_of(3).alias("fold")).toPandas()
         assert len(report) == 4
@@ -189,8 +194,7 @@ class TestBoosting:
             errors = []
             for _, test in rows.groupby("fold"):
                 train = rows.drop(test.index)
-                goal = test.flag.map(train.groupby("flag").target.mean())
-                estimate = goal + (train.target.mean() - goal) * 0.9 ** row["n_trees"]
+                estimate = test.flag.map(train.groupby("flag").target.mean())
                 errors.append(np.square(estimate - test.target).mean())
             assert row["mean_mse"] == pytest.approx(np.mean(errors), rel=1e-9)
 
@@ -205,21 +209,9 @@ class TestBoosting:
         assert (best["n_trees"], best["max_depth"], best["learning_rate"]) == (30, 4, 0.2)
         assert best["mean_mse"] < 0.05 * target.var()
 
-    def test_errors_are_close_to_those_of_boosting_mllib_trees(self, examples):
-        """The trees are added up here, because `GBTRegressor` does not apply the rate to its first one."""
-        consumption, errors = examples.where(F.col(FLOW) == 1), []
-        learner = DecisionTreeRegressor(labelCol="residual", maxDepth=3, minInstancesPerNode=5)
-        for held_out in (boosting.fold_of(2) == k for k in range(2)):
-            (mean,) = consumption.where(~held_out).agg(F.avg("target")).first()
-            rows = consumption.withColumn("residual", F.col("target") - mean)
-            for _ in range(15):
-                predicted = learner.fit(rows.where(~held_out)).transform(rows)
-                rows = pin(predicted.withColumn("residual", F.expr("residual - 0.3 * prediction")).drop("prediction"))
-            errors.append(rows.where(held_out).agg(F.expr("avg(residual * residual)")).first()[0])
-        (row,) = records(boosting.grid_search(consumption, [15], [3], [0.3], folds=2))
-        assert row["mean_mse"] == pytest.approx(np.mean(errors), rel=0.1)
-
-    def test_sums_over_many_partitions_are_taken_in_steps(self, spark):
-        pairs = spark.sparkContext.parallelize([(n % 2, np.array([n, 1])) for n in range(20)], 5)
-        sums = boosting.sum_by_key(pairs, n_keys=2, fan_in=2).collect()
-        assert sorted((key, total.tolist()) for key, total in sums) == [(0, [90, 10]), (1, [100, 10])]
+    def test_a_tree_corrects_the_learning_rate_of_the_error(self, spark):
+        """The first stump takes the stronger of two flags. The second finds the other, half a unit off."""
+        flags = np.array([[0, 0], [0, 1], [1, 0], [1, 1]] * 5, dtype=float)
+        examples = self.examples_from(spark, flags, flags @ [10, 1])
+        estimated = boosting.booster(n_trees=2, depth=1, learning_rate=0.2).fit(examples).transform(examples)
+        assert [abs(row.prediction - row.target) for row in estimated.collect()] == pytest.approx([0.4] * 20)

@@ -7,15 +7,26 @@ import pytest
 from tests.rows import at
 from wattweave.operators.joins import join_lookup
 from wattweave.period import Period
+from wattweave.plans import analysis, features
 from wattweave.plans.analysis import analysis_table
 from wattweave.plans.features import serving_features
 from wattweave.queries import distribution, economics, tables
 from wattweave.sources.parquet import ParquetSource
 from wattweave.sources.schemas import METER_READINGS
+from wattweave.sources.scratch import pin
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(capsys, monkeypatch):
+    """The plan of some rows, after those of the parts that were computed ahead for them."""
+
+    def explain_and_pin(rows):
+        rows.explain("formatted")
+        return pin(rows)
+
+    for module in (analysis, features):
+        monkeypatch.setattr(module, "pin", explain_and_pin)
+
     def explain(rows) -> str:
         rows.explain("formatted")
         return capsys.readouterr().out
@@ -43,6 +54,19 @@ def test_nothing_that_grows_with_the_data_is_broadcast_unchecked(plan_of, as_if_
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("build", "table", "n_scans"),
+    [
+        (analysis_table, "hist_weather", 1),
+        (serving_features, "forecast_weather", 1),
+        (analysis.readings_with_known_feeds, "meter_readings", 2),
+    ],
+)
+def test_large_tables_are_not_scanned_again_and_again(plan_of, spark, awkward_dir, build, table, n_scans):
+    scans = nodes(plan_of(build(ParquetSource(spark, awkward_dir))), "Scan parquet")
+    assert sum(table in scan for scan in scans) == n_scans
+
+
 def test_a_hot_key_is_split_although_its_lookup_was_just_aggregated(plan_of, spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

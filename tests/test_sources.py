@@ -1,4 +1,5 @@
 import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.compare import assert_same_rows
-from tests.rows import at, frame, meter_rows, reading, records, values
+from tests.rows import at, frame, meter_rows, reading, records, rows_on_disk, values
 from wattweave.columns import READING_KEY, TIME
 from wattweave.jobs.deliveries import receive_delivery
 from wattweave.period import Period, utc
@@ -16,7 +17,7 @@ from wattweave.sources.base import MissingTablesError
 from wattweave.sources.csv import CsvSource
 from wattweave.sources.jdbc import JdbcSource
 from wattweave.sources.meter_lines import HEADER, judge_lines, read_lines
-from wattweave.sources.schemas import ELECTRICITY, GAS_PRICE, METER_CSV_LINES, METER_READINGS, STATIONS
+from wattweave.sources.schemas import ELECTRICITY, GAS_PRICE, METER_CSV_LINES, METER_READINGS, STATIONS, KeyedTable
 from wattweave.sources.warehouse import CURRENT_READINGS
 
 # All file contents in this module are made up for the tests.
@@ -100,21 +101,41 @@ class TestTables:
         assert values(table.read(), "target", TIME) == [1, 1, 2, 2, 9, 9]
         assert values(table.read(Period.hour(at(1))), "target") == [2, 2]
 
-    def test_replacing_touches_only_its_own_rows_and_removes_no_file(self, spark, warehouse, two_days):
-        table = warehouse.day_table(CURRENT_READINGS)
+    def test_replacing_writes_only_its_own_rows_and_removes_no_file(self, spark, warehouse, two_days):
+        table = warehouse.day_table(KeyedTable("latest", METER_READINGS.schema, TIME, READING_KEY))
         table.replace_days(two_days)
         earlier_reader, earlier_files = table.read(), files_in(warehouse.root.path)
 
         table.replace_period(meter_rows(spark, [reading(3, 1, unit=2)]), Period.hour(at(1)))
         assert values(table.read(), "target", TIME) == [1, 3, 9]
-        assert [Path(path).parts[-2:] for path in table.superseded_paths()] == [("version=1", "stored_day=2022-01-01")]
+        assert rows_on_disk(table.versions.latest().path) == 2 and table.superseded_paths() == []
 
-        table.replace_keys(two_days.limit(0), two_days.select(*READING_KEY), {at(day=1).date()})
+        table.upsert(two_days.limit(0), replacing=two_days.where("target = 9"), batch="last")
         assert values(table.read(), "target", TIME) == [1, 3]
-        assert [Path(path).name for path in table.superseded_paths()] == ["version=1"]
+        table.compact()
+        assert values(table.read(), "target", TIME) == [1, 3] and table.ends_with_batch("last")
+        assert [Path(path).name for path in table.superseded_paths()] == ["version=1", "version=2", "version=3"]
         assert values(earlier_reader, "target", TIME) == [1, 2, 9]
         assert earlier_files <= files_in(warehouse.root.path)
 
+    def test_of_equal_row_ids_the_stored_reading_stays(self, spark, warehouse):
+        table = warehouse.day_table(CURRENT_READINGS)
+        for target, row_id in ((1, 5), (2, 7), (3, 7), (4, 6)):
+            table.upsert(meter_rows(spark, [reading(target, row_id=row_id)]))
+        assert values(table.read(), "target") == [2]
+
+    def test_compacted_loads_can_be_deleted_and_are_not_appended_again(self, warehouse, two_days):
+        table = warehouse.append_table(METER_READINGS)
+        for name in ("first", "second"):
+            table.append(two_days, name)
+            table.compact()
+        while paths := table.superseded_paths():
+            shutil.rmtree(paths[0])
+            assert table.read().count() == 6
+        table.append(two_days, "second")
+        assert len(table.folder.labels("load=")) == 1
+        assert values(table.read(Period.hour(at(1))), "target") == [2, 2]
+
     def test_a_failed_write_leaves_no_trace(self, warehouse, two_days):
         changing, growing = warehouse.day_table(CURRENT_READINGS), warehouse.append_table(METER_READINGS)
         changing.replace_days(two_days)

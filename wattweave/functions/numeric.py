@@ -34,7 +34,7 @@ def varies(name: str) -> Column:
 
 def stable_sum(name: str) -> Column:
     """Aggregate: a sum whose last digits do not depend on the order or partitioning of the rows."""
-    return _stable_quotient(name, "1")
+    return stable_quotient(*stable_parts(name), "1")
 
 
 def stable_mean(name: str) -> Column:
@@ -42,18 +42,22 @@ def stable_mean(name: str) -> Column:
 
     Features need it: a last digit that varied from run to run could fall on either side of a tree's split.
     """
-    return _stable_quotient(name, f"count(`{name}`)")
+    return stable_quotient(*stable_parts(name), f"count(`{name}`)")
 
 
-def _stable_quotient(name: str, divisor: str) -> Column:
-    """Split each value into two whole numbers on binary grids, whose sums are exact in any order.
+def stable_parts(name: str) -> tuple[str, str]:
+    """SQL that splits a value into two whole numbers on binary grids, whose sums are exact in any order.
 
     That holds for totals up to 2**33. Larger ones are still as accurate as a plain sum.
     """
     scaled = f"(`{name}` * {_COARSE_GRID}D)"
-    coarse = f"try_divide(sum(rint({scaled})), {divisor})"
-    fine = f"try_divide(sum(rint(({scaled} - rint({scaled})) * {_FINE_GRID}D)), {divisor})"
-    return F.expr(f"({coarse} + {fine} / {_FINE_GRID}D) / {_COARSE_GRID}D")
+    return f"rint({scaled})", f"rint(({scaled} - rint({scaled})) * {_FINE_GRID}D)"
+
+
+def stable_quotient(coarse: str, fine: str, divisor: str) -> Column:
+    """Aggregate: the total of `stable_parts`, or of partial sums of them, over an aggregate `divisor`."""
+    whole, rest = (f"try_divide(sum({part}), {divisor})" for part in (coarse, fine))
+    return F.expr(f"({whole} + {rest} / {_FINE_GRID}D) / {_COARSE_GRID}D")
 
 
 def uniform_draw(*keys: Column | str) -> Column:

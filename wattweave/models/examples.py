@@ -1,19 +1,23 @@
 """Rows prepared for fitting.
 
 MLlib draws its bootstrap samples by position. Examples are therefore laid out by their keys alone and
-checkpointed, so that the same data gives the same model on any cluster and after the loss of an executor.
+checkpointed, so that the same data gives the same samples on any cluster and after the loss of an executor.
+Only the last digits of MLlib's sums, which can decide between equally good splits, depend on the cluster.
 """
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattweave.columns import FEATURES, READING_KEY, SERIES, TARGET
+from wattweave.columns import FEATURES, READING_KEY, SERIES, TARGET, TIME
 from wattweave.functions.numeric import all_present
-from wattweave.plans.analysis import END_YEAR, analysis_table
+from wattweave.functions.scales import LOG, Scale
+from wattweave.period import Period
+from wattweave.plans.analysis import analysis_table
 from wattweave.plans.features import training_features
 from wattweave.sources.base import Source
 from wattweave.sources.schemas import METER_READINGS
@@ -43,8 +47,14 @@ def examples_of(spread: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     return pin(complete.select(*READING_KEY, TARGET, feature_vector(features)))
 
 
-def training_examples(source: Source, end_year: int | None = END_YEAR) -> DataFrame:
-    """Examples of the 40 features and the logged target, from the raw feeds of the years before `end_year`."""
+def training_examples(
+    source: Source, end_year: int | None = None, scale: Scale = LOG, before: date | None = None
+) -> DataFrame:
+    """Examples of the 40 features and the target on `scale`, from the raw feeds.
+
+    `end_year` leaves that year and later ones out altogether. `before` only keeps later days from being learned.
+    """
     # Spreading first lets the lag window use the same shuffle.
     analysis = spread_by_series(analysis_table(source, end_year), source.read(METER_READINGS).count())
-    return examples_of(training_features(analysis))
+    known = analysis.where(Period.before(before).holds_time(TIME)) if before else analysis
+    return examples_of(training_features(known, scale))

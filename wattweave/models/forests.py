@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, PredictionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweave.columns import FEATURES, FLOW, FLOW_NAMES, PREDICTION, TARGET
+from wattweave.functions.scales import LOG, SCALES, Scale
 from wattweave.models.examples import VECTOR, feature_vector
 from wattweave.session import concurrently, small_table
 from wattweave.sources.folders import Versions
@@ -20,22 +20,7 @@ from wattweave.sources.folders import Versions
 # A model's output, on the scale of the target that it was fitted to.
 ESTIMATE = "estimate"
 
-_TARGET_BITS = 14
-
-
-def _on_binary_grid(examples: DataFrame) -> DataFrame:
-    """Move the targets, within their range, to a grid on which their sums and squares add up exactly.
-
-    MLlib adds them in the order in which executors answer. Without this, last digits would pick among
-    equally good splits, and two fits on the same examples would differ.
-    """
-    lowest, highest = examples.agg(F.min(TARGET), F.max(TARGET)).first()
-    step = 2.0 ** (math.frexp(max(-lowest, highest))[1] - _TARGET_BITS)
-    first, last = math.ceil(lowest / step), math.floor(highest / step)
-    if first >= last:
-        return examples
-    steps = F.least(F.greatest(F.rint(F.col(TARGET) / step), F.lit(first)), F.lit(last))
-    return examples.withColumn(TARGET, steps * step)
+_SCALE_PREFIX = "scale="
 
 
 @dataclass(frozen=True)
@@ -57,7 +42,7 @@ class Forest:
             featureSubsetStrategy=self.features_per_split,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
-        ).fit(_on_binary_grid(examples))
+        ).fit(examples)
 
 
 SMALL_FOREST = Forest(trees=4)
@@ -65,7 +50,7 @@ SMALL_FOREST = Forest(trees=4)
 FULL_FOREST = Forest(trees=100, features_per_split="sqrt")
 
 
-def with_estimates(examples: DataFrame, cases: Iterable[tuple[Column, RandomForestRegressionModel]]) -> DataFrame:
+def with_estimates(examples: DataFrame, cases: Iterable[tuple[Column, PredictionModel]]) -> DataFrame:
     """Add the `estimate` of the first model whose condition a row meets, else null, all in one pass."""
     scored, choices = examples, []
     for number, (condition, model) in enumerate(cases):
@@ -76,26 +61,29 @@ def with_estimates(examples: DataFrame, cases: Iterable[tuple[Column, RandomFore
 
 @dataclass(frozen=True)
 class FlowModels:
-    """A forest from the 40 features to the logged target, for each flow that had rows to learn from."""
+    """A forest from the 40 features to the target on its `scale`, for each flow that had rows to learn from."""
 
     forests: Mapping[int, RandomForestRegressionModel]
+    scale: Scale = LOG
 
     @classmethod
-    def fit(cls, examples: DataFrame, forest: Forest = SMALL_FOREST) -> FlowModels:
+    def fit(cls, examples: DataFrame, forest: Forest = SMALL_FOREST, scale: Scale = LOG) -> FlowModels:
+        """Fit on examples whose target is on `scale` already."""
+
         def fit_flow(flow: int) -> RandomForestRegressionModel:
             return forest.fit(examples.where(F.col(FLOW) == flow))
 
         flows = sorted(flow for (flow,) in examples.select(FLOW).distinct().collect())
-        return cls(concurrently(examples.sparkSession, fit_flow, flows))
+        return cls(concurrently(examples.sparkSession, fit_flow, flows), scale)
 
     def estimate(self, examples: DataFrame) -> DataFrame:
-        """Add each example's `estimate` on the log scale, from the forest of its own flow."""
+        """Add each example's `estimate` on the models' scale, from the forest of its own flow."""
         return with_estimates(examples, ((F.col(FLOW) == flow, model) for flow, model in self.forests.items()))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `target_predicting` in units of energy. It is null for a flow without a model."""
         estimated = self.estimate(features.select("*", feature_vector()))
-        return estimated.select(*features.columns, F.exp(ESTIMATE).alias(PREDICTION))
+        return estimated.select(*features.columns, self.scale.inverse(ESTIMATE).alias(PREDICTION))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the squared error that a flow's splits remove, and its rank."""
@@ -107,14 +95,18 @@ class FlowModels:
         return small_table(spark, rows, f"{FLOW} int, feature string, importance double, importance_rank int")
 
     def publish(self, versions: Versions) -> None:
-        """Save the forests together as the next version, each as a pipeline that names its features."""
+        """Save the forests and their scale as the next version, each as a pipeline that names its features.
+
+        A flow without a forest gets an empty folder, which tells it from one whose forest was lost.
+        """
         with versions.publishing() as draft:
 
             def save(flow: int) -> None:
                 inputs = VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR)
                 PipelineModel([inputs, self.forests[flow]]).save((draft / FLOW_NAMES[flow]).path)
 
-            draft.create()
+            for name in (_SCALE_PREFIX + self.scale.name, *map(FLOW_NAMES.get, FLOW_NAMES.keys() - set(self.forests))):
+                (draft / name).create()
             concurrently(draft.spark, save, self.forests)
 
     @classmethod
@@ -130,5 +122,8 @@ class FlowModels:
                 raise ValueError(f"the models in {version.path} were fitted on other features")
             return forest
 
-        flows = [flow for flow, name in FLOW_NAMES.items() if (version / name).exists()]
-        return cls(concurrently(version.spark, load_flow, flows))
+        if lost := [name for name in FLOW_NAMES.values() if not (version / name).exists()]:
+            raise FileNotFoundError(f"{version.path} lacks the model of {' and '.join(lost)}")
+        flows = [flow for flow, name in FLOW_NAMES.items() if (version / name).labels("")]
+        (scale,) = version.labels(_SCALE_PREFIX) or [LOG.name]
+        return cls(concurrently(version.spark, load_flow, flows), SCALES[scale])

@@ -74,24 +74,24 @@ def with_power_of_hour(readings: DataFrame, power: DataFrame, shift: int = SAME_
     return readings.join(F.broadcast(prices.drop("forecast_date")), [BLOCK, TIME], "left")
 
 
-def with_packed_weather(readings: DataFrame, usable: DataFrame) -> DataFrame:
-    """Add the weather of the latest hour known in a reading's block at the same `hour` of day.
+def with_packed_weather(readings: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add, from `hourly_totals`, the weather of the latest hour known in a reading's block at the same `hour` of day.
 
     Each set of eight means is present or missing as a whole, so it travels as one column until
     `unpack_weather`: the county's as the struct `county_weather`, the nation's as just its `weather_hour`.
     """
-    hours = weather.known_blocks(usable).groupBy(BLOCK, hour_of_day("hour_start").alias("hour"))
+    hours = weather.known_blocks(totals).groupBy(BLOCK, hour_of_day("hour_start").alias("hour"))
     national = hours.agg(F.max("hour_start").alias("weather_hour"))
     latest = F.struct(*(F.expr(f"max_by({name}, hour_start) AS {name}") for name in COUNTY_WEATHER))
-    county_hours = weather.with_blocks(weather.county_means(usable), usable).groupBy("county", BLOCK, "hour")
+    county_hours = weather.with_blocks(weather.county_means(totals), totals).groupBy("county", BLOCK, "hour")
     counties = county_hours.agg(latest.alias("county_weather"))
     with_county = join_lookup(readings, counties, ["county", BLOCK, "hour"])
     return with_county.join(F.broadcast(national), [BLOCK, "hour"], "left")
 
 
-def unpack_weather(packed: DataFrame, usable: DataFrame) -> DataFrame:
+def unpack_weather(packed: DataFrame, totals: DataFrame) -> DataFrame:
     """Replace the two columns of `with_packed_weather` by the sixteen means."""
-    national = weather.national_means(usable).withColumnRenamed("hour_start", "weather_hour")
+    national = weather.national_means(totals).withColumnRenamed("hour_start", "weather_hour")
     joined = packed.join(F.broadcast(national), "weather_hour", "left")
     return joined.select("*", "county_weather.*").drop("weather_hour", "county_weather")
 

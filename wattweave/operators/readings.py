@@ -87,20 +87,6 @@ def newest_lines(good_lines: DataFrame) -> DataFrame:
     return reduced.select(*READING_KEY, "newest.*").select(*READING_COLUMNS)
 
 
-def merged_readings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The current readings after a delivery, from one shuffle. Of equal row_ids the stored row stays."""
-    both = stored.withColumn("stored_id", F.col("row_id")).unionByName(
-        with_target(delivered).select(*stored.columns, F.col("row_id").alias("delivered_id")), allowMissingColumns=True
-    )
-    is_newer = "coalesce(max(delivered_id) > max(stored_id), max(stored_id) IS NULL)"
-    chosen = (
-        F.expr(f"IF({is_newer}, max_by({name}, delivered_id), max_by({name}, stored_id)) AS {name}")
-        for name in stored.columns
-        if name not in READING_KEY
-    )
-    return both.groupBy(*READING_KEY).agg(*chosen).select(*stored.columns)
-
-
 def merge_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The readings of a delivery that change the stored ones, as `merge_action` 'inserted' or 'updated'."""
     known = stored.join(delivery, list(READING_KEY), "left_semi").selectExpr(*READING_KEY, "row_id AS stored_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattweave.columns import BLOCK, COUNTY_WEATHER, NATIONAL_WEATHER, TIME, WEATHER
 from wattweave.functions.clock import calendar_parts, floor_hour, hour_of_day
 from wattweave.functions.energy import grid_key
-from wattweave.functions.numeric import all_present, denoised, stable_mean
+from wattweave.functions.numeric import all_present, denoised, stable_mean, stable_parts, stable_quotient
 from wattweave.operators.joins import join_lookup
 
 GRID_POINT = ("lon_tenths", "lat_tenths")
@@ -32,7 +32,6 @@ def usable_weather(weather: DataFrame, stations: DataFrame, time: str = TIME) ->
     """The complete rows that have a station, with their county, their `time` as datetime, and its hour."""
     timed = weather.withColumns({TIME: F.col(time), "hour_start": floor_hour(time), **_grid_point()})
     kept = [*GRID_POINT, TIME, "hour_start", "hour", BLOCK, *WEATHER]
-    # With every null test stated here, Spark infers no others, and the users of these rows share their scan.
     complete = timed.withColumn("hour", hour_of_day("hour_start")).where(all_present(kept))
     return join_lookup(complete, _station_points(stations), GRID_POINT, "inner").select("county", *kept)
 
@@ -43,33 +42,48 @@ def weather_means(usable: DataFrame, by: Sequence[Column | str], names: Sequence
     return usable.groupBy(*by).agg(F.count("*").alias("n_rows"), *means).withColumns(denoised(*names))
 
 
-def national_means(usable: DataFrame) -> DataFrame:
-    """Hourly means over all stations, in which a county weighs as much as it has rows."""
-    return weather_means(usable, ["hour_start"], NATIONAL_WEATHER).drop("n_rows")
+def hourly_totals(usable: DataFrame) -> DataFrame:
+    """Exact sums per county, hour and block, from which all hourly means and blocks follow without another scan.
+
+    The block is null for rows that are not stamped exactly on their hour.
+    """
+    sums = (F.expr(f"sum({part}) AS {m}_{n}") for m in WEATHER for n, part in enumerate(stable_parts(m)))
+    block = F.when(F.col(TIME) == F.col("hour_start"), F.col(BLOCK)).alias(BLOCK)
+    return usable.groupBy("county", "hour_start", block).agg(F.count("*").alias("n"), *sums)
+
+
+def _pooled_means(totals: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    means = (stable_quotient(f"{m}_0", f"{m}_1", "sum(n)").alias(name) for m, name in zip(WEATHER, names, strict=True))
+    return totals.groupBy(*by).agg(F.sum("n").alias("n_rows"), *means).withColumns(denoised(*names))
+
+
+def national_means(totals: DataFrame) -> DataFrame:
+    """From `hourly_totals`: hourly means over all stations, in which a county weighs as much as it has rows."""
+    return _pooled_means(totals, ["hour_start"], NATIONAL_WEATHER).drop("n_rows")
 
 
-def county_means(usable: DataFrame) -> DataFrame:
-    """Hourly means over each county's stations, with the `n_rows` behind them."""
-    return weather_means(usable, ["county", "hour_start"], COUNTY_WEATHER)
+def county_means(totals: DataFrame) -> DataFrame:
+    """From `hourly_totals`: hourly means over each county's stations, with the `n_rows` behind them."""
+    return _pooled_means(totals, ["county", "hour_start"], COUNTY_WEATHER)
 
 
-def known_blocks(usable: DataFrame) -> DataFrame:
+def known_blocks(totals: DataFrame) -> DataFrame:
     """The blocks in which an hour is known: those with a row, in any county, stamped exactly on it."""
-    return usable.where(F.col(TIME) == F.col("hour_start")).select("hour_start", BLOCK).distinct()
+    return totals.where(F.col(BLOCK).isNotNull()).select("hour_start", BLOCK).distinct()
 
 
-def with_blocks(means: DataFrame, usable: DataFrame) -> DataFrame:
+def with_blocks(means: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat hourly means for each block in which their hour is known, if any, and add the hour of day."""
     # With one row per hour to join, Spark's size estimate stays near that of the means.
-    hours = known_blocks(usable).groupBy("hour_start").agg(F.collect_list(BLOCK).alias("blocks"))
+    hours = known_blocks(totals).groupBy("hour_start").agg(F.collect_list(BLOCK).alias("blocks"))
     listed = means.join(F.broadcast(hours), "hour_start", "left").withColumn("hour", hour_of_day("hour_start"))
     return listed.select(*means.columns, F.explode_outer("blocks").alias(BLOCK), "hour")
 
 
-def pooled_forecasts(usable: DataFrame) -> DataFrame:
+def pooled_forecasts(totals: DataFrame) -> DataFrame:
     """County and national means side by side, over all issues, for each block that forecasts the hour."""
-    both = county_means(usable).join(F.broadcast(national_means(usable)), "hour_start")
-    return with_blocks(both, usable).select(
+    both = county_means(totals).join(F.broadcast(national_means(totals)), "hour_start")
+    return with_blocks(both, totals).select(
         "county",
         F.col("hour_start").alias("forecast_datetime"),
         BLOCK,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EARLIEST = datetime.min.replace(tzinfo=UTC)
+LATEST = datetime.combine(date.max, time.min, UTC)
 
 
 def utc(moment: datetime | date | str) -> datetime:

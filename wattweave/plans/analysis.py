@@ -21,16 +21,16 @@ from wattweave.functions.numeric import all_present
 from wattweave.operators import enrich, ordered
 from wattweave.operators.enrich import SAME_DAY, BlockShifts
 from wattweave.operators.readings import current_readings, with_calendar
-from wattweave.operators.weather import usable_weather
+from wattweave.operators.weather import hourly_totals, usable_weather
 from wattweave.period import Period
 from wattweave.sources.base import Source
 from wattweave.sources.schemas import CLIENT_CAPACITY, ELECTRICITY, GAS_PRICE, HIST_WEATHER, METER_READINGS, STATIONS
+from wattweave.sources.scratch import pin
 
 ANALYSIS_INPUTS = (METER_READINGS, CLIENT_CAPACITY, GAS_PRICE, ELECTRICITY, HIST_WEATHER, STATIONS)
 
-# By default the study ends before this year, and gaps are filled within these groups. The groups span
-# months and units on purpose, so that a county without a station can borrow its weather.
-END_YEAR = 2023
+# By default gaps are filled within these groups. They span months and units on purpose, so that a county
+# without a station can borrow its weather.
 FILL_GROUP = ("year", "day", "hour")
 
 _FILLED = (*CAPACITY, *GAS_PRICES, POWER_PRICE, "weather_hour", "county_weather")
@@ -41,6 +41,11 @@ def observed_weather(source: Source) -> DataFrame:
     return usable_weather(source.read(HIST_WEATHER), source.read(STATIONS))
 
 
+def observed_totals(source: Source) -> DataFrame:
+    """The `hourly_totals` of the observed weather, from its one scan."""
+    return pin(hourly_totals(observed_weather(source)))
+
+
 def _with_packed_feeds(delivered: DataFrame, source: Source, weather: DataFrame, shifts: BlockShifts) -> DataFrame:
     # The joins that may shuffle come first, while the rows are still narrow.
     rows = enrich.with_capacity(current_readings(delivered), source.read(CLIENT_CAPACITY), shifts.capacity)
@@ -51,7 +56,7 @@ def _with_packed_feeds(delivered: DataFrame, source: Source, weather: DataFrame,
 
 def readings_with_feeds(source: Source, shifts: BlockShifts = SAME_DAY) -> DataFrame:
     """Every current reading with the feeds of its block, null where a feed has nothing."""
-    weather = observed_weather(source)
+    weather = observed_totals(source)
     packed = _with_packed_feeds(source.read(METER_READINGS), source, weather, shifts)
     return enrich.unpack_weather(packed, weather).select(*READING_COLUMNS, *FEED_COLUMNS)
 
@@ -64,16 +69,16 @@ def _are_small(groups: Sequence[str], delivered: DataFrame) -> bool:
 
 def analysis_table(
     source: Source,
-    end_year: int | None = END_YEAR,
+    end_year: int | None = None,
     fill_group: Sequence[str] = FILL_GROUP,
     shifts: BlockShifts = SAME_DAY,
 ) -> DataFrame:
-    """The 32 columns of the readings before `end_year`, with gaps filled and without any null.
+    """The 32 columns of all readings, or of those before `end_year`, with gaps filled and without any null.
 
     A gap takes the nearest value of its `fill_group` in order of arrival. Rows that stay incomplete go.
     """
     delivered = source.read_period(METER_READINGS, Period.before(f"{end_year}-01-01") if end_year else None)
-    weather = observed_weather(source)
+    weather = observed_totals(source)
     packed = _with_packed_feeds(delivered, source, weather, shifts)
     fill = ordered.fill_small_groups if _are_small(fill_group, delivered) else ordered.fill_large_groups
     complete = fill(packed, _FILLED, fill_group, "row_id").where(all_present(_FILLED))
@@ -82,14 +87,16 @@ def analysis_table(
 
 def readings_with_known_feeds(source: Source) -> DataFrame:
     """Every current reading with the capacity and prices known at its forecast time, so without look-ahead."""
-    delivered = with_calendar(source.read(METER_READINGS))
+    delivered = source.read(METER_READINGS)
+    segments = pin(delivered.select(*SEGMENT, BLOCK).distinct())
+    hours = segments.select(BLOCK).distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     lookups = [
-        ("client_block", SEGMENT, CAPACITY, enrich.capacity_by_block(source.read(CLIENT_CAPACITY), shift=0)),
-        ("gas_block", (), GAS_PRICES, enrich.gas_by_block(source.read(GAS_PRICE), shift=0)),
-        ("electricity_block", ("hour",), (POWER_PRICE,), enrich.power_by_block(source.read(ELECTRICITY), shift=0)),
+        ("client_block", segments, SEGMENT, CAPACITY, enrich.capacity_by_block(source.read(CLIENT_CAPACITY), 0)),
+        ("gas_block", segments, (), GAS_PRICES, enrich.gas_by_block(source.read(GAS_PRICE), 0)),
+        ("electricity_block", hours, ("hour",), (POWER_PRICE,), enrich.power_by_block(source.read(ELECTRICITY), 0)),
     ]
-    rows, shown = with_calendar(current_readings(source.read(METER_READINGS))), [*READING_KEY, BLOCK, TARGET]
-    for found_block, by, values, feed in lookups:
-        rows = enrich.with_latest_known(rows, delivered, feed.select(*by, BLOCK, *values), by, found_block)
+    rows, shown = with_calendar(current_readings(delivered)), [*READING_KEY, BLOCK, TARGET]
+    for found_block, wanted, by, values, feed in lookups:
+        rows = enrich.with_latest_known(rows, wanted, feed.select(*by, BLOCK, *values), by, found_block)
         shown += [found_block, *values]
     return rows.select(*shown)

@@ -3,12 +3,15 @@
 Training draws on observed weather with gaps filled. Scoring has only forecasts, and fills nothing.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.columns import BLOCK, FEATURES, LAG_DAYS, LAGS, MODEL_COLUMNS, TARGET, TIME, UNIT
 from wattweave.functions.clock import utc_date
-from wattweave.functions.numeric import all_present, safe_log
+from wattweave.functions.numeric import all_present
+from wattweave.functions.scales import LOG, Scale
 from wattweave.operators import enrich, lags, weather
 from wattweave.operators.joins import join_lookup
 from wattweave.operators.readings import current_readings, with_calendar
@@ -22,24 +25,28 @@ from wattweave.sources.schemas import (
     METER_READINGS,
     STATIONS,
 )
+from wattweave.sources.scratch import pin
 
 SERVING_INPUTS = (METER_READINGS, CLIENT_CAPACITY, GAS_PRICE, ELECTRICITY, FORECAST_WEATHER, STATIONS)
 
 
-def _finish(lagged: DataFrame) -> DataFrame:
-    """Derive the remaining features. Only the target is logged; its lags stay on the raw scale."""
-    return lagged.withColumns({**lags.hour_encoding(), TARGET: safe_log(TARGET)}).select(UNIT, TIME, *MODEL_COLUMNS)
+def model_input(lagged: DataFrame, scale: Scale = LOG) -> DataFrame:
+    """Derive the remaining features. Only the target is put on the `scale`; its lags stay raw."""
+    derived = {**lags.hour_encoding(), TARGET: scale.forward(TARGET)}
+    return lagged.withColumns(derived).select(UNIT, TIME, *MODEL_COLUMNS)
 
 
-def training_features(analysis: DataFrame) -> DataFrame:
+def training_features(analysis: DataFrame, scale: Scale = LOG) -> DataFrame:
     """One row of model input for each row of the analysis table. Missing lags stay null."""
-    return _finish(lags.with_lags(analysis))
+    return model_input(lags.with_lags(analysis), scale)
 
 
-def forecast_weather(source: Source, period: Period | None = None) -> DataFrame:
-    """The usable forecasts for the hours of a period, or for all hours, with their county."""
+def forecast_totals(source: Source, period: Period | None = None, issued_by: datetime | None = None) -> DataFrame:
+    """The `hourly_totals` of the forecasts for a period or for all hours, of all issues or of those up to a time."""
     forecasts = source.read_period(FORECAST_WEATHER, period)
-    return weather.usable_weather(forecasts, source.read(STATIONS), FORECAST_WEATHER.time_column)
+    known = forecasts.where(F.col("origin_datetime") <= issued_by) if issued_by else forecasts
+    usable = weather.usable_weather(known, source.read(STATIONS), FORECAST_WEATHER.time_column)
+    return pin(weather.hourly_totals(usable))
 
 
 def serving_features(source: Source, period: Period | None = None, require_target: bool = True) -> DataFrame:
@@ -59,7 +66,7 @@ def features_of(lagged: DataFrame, source: Source, period: Period | None, requir
     A feed's row counts only if it is about the reading's own day or hour and comes in the expected block.
     """
     days = period.whole_days() if period else None
-    forecasts = forecast_weather(source, period)
+    forecasts = forecast_totals(source, period)
     counties = weather.county_means(forecasts).withColumnRenamed("hour_start", TIME)
     nation = weather.with_blocks(weather.national_means(forecasts), forecasts).withColumnRenamed("hour_start", TIME)
 
@@ -69,7 +76,7 @@ def features_of(lagged: DataFrame, source: Source, period: Period | None, requir
     rows = enrich.with_gas(rows, source.read_period(GAS_PRICE, days))
     rows = enrich.with_power_of_hour(rows, source.read_period(ELECTRICITY, period))
     rows = rows.where((F.col("gas_date") == utc_date(TIME)) & (F.col("capacity_date") == utc_date(TIME)))
-    return _finish(with_calendar(rows)).where(all_present(MODEL_COLUMNS if require_target else FEATURES))
+    return model_input(with_calendar(rows)).where(all_present(MODEL_COLUMNS if require_target else FEATURES))
 
 
 def _with_history(source: Source, period: Period) -> DataFrame:

@@ -7,6 +7,9 @@ from wattweave.plans.analysis import analysis_table
 from wattweave.sources.parquet import ParquetSource
 from wattweave.sources.schemas import METER_READINGS
 
+# The ready-made analyses study the years before this one. The jobs and plans have no such limit of their own.
+STUDY_END_YEAR = 2023
+
 
 def read_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter rows as they were delivered, with copies, corrections and null targets."""
@@ -20,4 +23,4 @@ def read_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table as a plan, so that only the columns that a question needs are computed."""
-    return analysis_table(ParquetSource(spark, data_dir))
+    return analysis_table(ParquetSource(spark, data_dir), STUDY_END_YEAR)

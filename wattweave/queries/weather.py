@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattweave.columns import BLOCK, COUNTY_WEATHER, NATIONAL_WEATHER, TIME, WEATHER
 from wattweave.operators import weather
-from wattweave.plans.analysis import observed_weather
-from wattweave.plans.features import forecast_weather
+from wattweave.plans.analysis import observed_totals, observed_weather
+from wattweave.plans.features import forecast_totals
 from wattweave.queries import sql
 from wattweave.sources.parquet import ParquetSource
 from wattweave.sources.schemas import FORECAST_WEATHER, HIST_WEATHER, STATIONS
@@ -35,8 +35,8 @@ MAPPED_WEATHER_SQL = f"SELECT county, datetime, data_block_id, {', '.join(WEATHE
 
 def national_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly observed means over all stations, for each block in which the hour is known."""
-    usable = observed_weather(ParquetSource(spark, data_dir))
-    means = weather.with_blocks(weather.national_means(usable), usable)
+    totals = observed_totals(ParquetSource(spark, data_dir))
+    means = weather.with_blocks(weather.national_means(totals), totals)
     return means.select("hour_start", BLOCK, "hour", *NATIONAL_WEATHER)
 
 
@@ -50,8 +50,8 @@ LEFT JOIN ({_KNOWN_BLOCKS}) USING (hour_start)
 
 def county_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly observed means per county, for each block in which the hour is known."""
-    usable = observed_weather(ParquetSource(spark, data_dir))
-    means = weather.with_blocks(weather.county_means(usable), usable)
+    totals = observed_totals(ParquetSource(spark, data_dir))
+    means = weather.with_blocks(weather.county_means(totals), totals)
     return means.select("county", "hour_start", BLOCK, "hour", *COUNTY_WEATHER)
 
 
@@ -65,7 +65,7 @@ LEFT JOIN ({_KNOWN_BLOCKS}) USING (hour_start)
 
 def forecast_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county and national means over all forecast issues, as scoring uses them."""
-    return weather.pooled_forecasts(forecast_weather(ParquetSource(spark, data_dir)))
+    return weather.pooled_forecasts(forecast_totals(ParquetSource(spark, data_dir)))
 
 
 FORECAST_WEATHER_MEANS_SQL = f"""

@@ -89,8 +89,11 @@ class Versions:
     def latest(self) -> Folder:
         return self.at(self.latest_number())
 
+    def next_number(self) -> int:
+        return max(self.numbers(), default=0) + 1
+
     @contextmanager
     def publishing(self) -> Iterator[Folder]:
         """Yield the path to write the next version to."""
-        with self.folder.publishing(f"{self.PREFIX}{max(self.numbers(), default=0) + 1}") as draft:
+        with self.folder.publishing(f"{self.PREFIX}{self.next_number()}") as draft:
             yield draft

@@ -55,6 +55,14 @@ class TimedTable(Table):
         return period.holds_date(self.time_column) if self.is_daily else period.holds_time(self.time_column)
 
 
+@dataclass(frozen=True)
+class KeyedTable(TimedTable):
+    """A table in which a later write replaces the rows of its `key`; with `rising`, only by a higher such value."""
+
+    key: tuple[str, ...]
+    rising: str | None = None
+
+
 @dataclass(frozen=True)
 class Feed(TimedTable):
     """An input that keeps arriving. Nothing enforces its natural `key`; `measure` is its main value."""

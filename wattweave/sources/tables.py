@@ -1,25 +1,29 @@
 """Parquet tables that jobs write to.
 
 Every write goes to a new folder that is renamed into place when complete. A failed job therefore leaves
-a table as it was, running readers are never disturbed, and no stored file is changed or removed.
+a table as it was, running readers are never disturbed, and no stored file is changed or removed. Compaction
+retires folders: no new reader opens them, and `superseded_paths` names them for whoever looks after retention.
 """
 
 import posixpath
-from collections.abc import Collection, Iterable
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattweave.period import DAY, Period
 from wattweave.sources.folders import Folder, Versions
-from wattweave.sources.schemas import TimedTable
+from wattweave.sources.schemas import KeyedTable, TimedTable
 from wattweave.sources.scratch import stage
 
 DAY_COLUMN = "stored_day"
-_DAY_PREFIX = f"{DAY_COLUMN}="
-_LOAD_PREFIX = "load="
+_LOAD_PREFIX, _REPLACES_PREFIX, _BATCH_PREFIX = "load=", "_replaces=", "_batch="
+_COMPACTED = "compacted"
+_WHOLE, _CHANGES = "stored", "changed"
 # Up to this length, picking a period's folders by name beats letting Spark list the table and prune it.
 _SHORT_PERIOD = 31 * DAY
 
@@ -29,20 +33,20 @@ def days_in(rows: DataFrame, layout: TimedTable) -> set[date]:
     return {day for (day,) in rows.select(layout.day()).distinct().collect()}
 
 
-def _write_by_day(rows: DataFrame, layout: TimedTable, folder: Folder) -> None:
+def _write_by_day(rows: DataFrame, layout: TimedTable, folder: Folder, day_column: str = DAY_COLUMN) -> None:
     # Rebalancing gives few files for a small day, and splits a large day over many tasks.
-    dated = rows.select(*layout.schema.names, layout.day().alias(DAY_COLUMN))
-    dated.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(folder.path)
+    dated = rows.withColumn(day_column, layout.day())
+    dated.hint("rebalance", day_column).write.partitionBy(day_column).parquet(folder.path)
 
 
 def _day_folders(table: Folder, prefix: str, days: Collection[date] | None) -> list[str]:
     """The folders of some days, or of all, in every load or version. Other days' files are never listed."""
     wanted = "*" if days is None else "{" + ",".join(day.isoformat() for day in days) + "}"
-    return table.find(f"{prefix}*/{_DAY_PREFIX}{wanted}") if days is None or days else []
+    return table.find(f"{prefix}*/*_day={wanted}") if days is None or days else []
 
 
-def _read_folders(spark: SparkSession, layout: TimedTable, paths: Iterable[str]) -> DataFrame:
-    return spark.read.schema(layout.schema).option("recursiveFileLookup", "true").parquet(*paths)
+def _read_folders(spark: SparkSession, schema: T.StructType, paths: Iterable[str]) -> DataFrame:
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
 class SnapshotTable:
@@ -78,96 +82,174 @@ class AppendTable:
         self.folder.create()
 
     def loads(self) -> list[str]:
-        return self.folder.labels(_LOAD_PREFIX)
+        """The loads that no compaction has replaced."""
+        return sorted(set(self.folder.labels(_LOAD_PREFIX)) - self._replaced())
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add the rows, unless a load of this name is stored already."""
-        if not (self.folder / f"{_LOAD_PREFIX}{load}").exists():
+    def _replaced(self) -> set[str]:
+        markers = self.folder.find(f"{_LOAD_PREFIX}{_COMPACTED}-*/{_REPLACES_PREFIX}*")
+        return {marker.rpartition(_REPLACES_PREFIX)[2] for marker in markers}
+
+    def _path(self, load: str) -> str:
+        return f"{self.folder.path}/{_LOAD_PREFIX}{load}"
+
+    def superseded_paths(self) -> list[str]:
+        """Replaced loads that can go. One that itself names replaced loads waits until those are gone."""
+        present = self._replaced().intersection(self.folder.labels(_LOAD_PREFIX))
+        folders = (self.folder / f"{_LOAD_PREFIX}{load}" for load in sorted(present))
+        return [folder.path for folder in folders if present.isdisjoint(folder.labels(_REPLACES_PREFIX))]
+
+    def append(self, rows: DataFrame, load: str, replacing: Iterable[str] = ()) -> None:
+        """Add the rows, in place of the loads `replacing`, unless a load of this name was stored before."""
+        if not (self.folder / f"{_LOAD_PREFIX}{load}").exists() and load not in self._replaced():
             with self.folder.publishing(f"{_LOAD_PREFIX}{load}") as draft:
-                _write_by_day(rows, self.layout, draft)
+                _write_by_day(rows.select(*self.layout.schema.names), self.layout, draft)
+                for replaced in replacing:
+                    (draft / f"{_REPLACES_PREFIX}{replaced}").create()
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace all loads by one with their reduced rows. A load that is appended meanwhile stays beside it."""
+        if loads := self.loads():
+            self.append(reduce(self._read(loads, None)), f"{_COMPACTED}-{uuid.uuid4().hex}", loads)
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period, for which only its days' files are opened."""
+        return self._read(self.loads(), period)
+
+    def _read(self, loads: Collection[str], period: Period | None) -> DataFrame:
+        spark, paths = self.folder.spark, set(map(self._path, loads))
         if period and period.end - period.start <= _SHORT_PERIOD:
-            paths = _day_folders(self.folder, _LOAD_PREFIX, period.days())
-            return _read_folders(self.folder.spark, self.layout, paths).where(self.layout.within(period))
+            days = (p for p in _day_folders(self.folder, _LOAD_PREFIX, period.days()) if posixpath.dirname(p) in paths)
+            return _read_folders(spark, self.layout.schema, days).where(self.layout.within(period))
         schema = T.StructType([*self.layout.schema, T.StructField(DAY_COLUMN, T.DateType())])
-        rows = self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*sorted(paths))
         if period:
             rows = rows.where(period.whole_days().holds_date(DAY_COLUMN) & self.layout.within(period))
         return rows.select(*self.layout.schema.names)
 
 
 class DayTable:
-    """A table whose rows can change, laid out as `version=<n>/stored_day=<day>`.
+    """A table whose rows can change.
 
-    A version holds only the days that it changes, and readers take each day from its latest version.
+    A version holds whole days, as `version=<n>/stored_day=<day>`, or just the rows that it changes, as
+    `version=<n>/changed_day=<day>`. Readers take a day's latest whole copy and apply the changes after it, so
+    a write costs what it changes. `compact` folds the changes in, which spares readers that shuffle.
     """
 
-    def __init__(self, folder: Folder, layout: TimedTable) -> None:
+    def __init__(self, folder: Folder, layout: KeyedTable) -> None:
         self.spark = folder.spark
         self.versions = Versions(folder)
         self.layout = layout
 
-    def _day_paths(self, days: Collection[date] | None = None) -> list[tuple[date, str]]:
-        """Every stored copy of some days, or of all, oldest first."""
-        copies = []
-        for path in _day_folders(self.versions.folder, Versions.PREFIX, days):
-            version, day = (name.partition("=")[2] for name in path.split("/")[-2:])
-            copies.append((int(version), date.fromisoformat(day), path))
-        return [(day, path) for _, day, path in sorted(copies)]
+    @staticmethod
+    def _in_use(paths: Iterable[str]) -> dict[str, list[str]]:
+        """For each day, or for the reports: the folders from the latest whole copy on."""
+        parts: dict[str, list[str]] = {}
+        for path in sorted(paths, key=lambda path: int(posixpath.dirname(path).rpartition("=")[2])):
+            kind, _, part = posixpath.basename(path).partition("_")
+            parts[part] = [path] if kind == _WHOLE else [*parts.get(part, ()), path]
+        return parts
+
+    def _day_paths(self, days: Collection[date] | None = None) -> dict[date, list[str]]:
+        parts = self._in_use(_day_folders(self.versions.folder, Versions.PREFIX, days))
+        return {date.fromisoformat(part.partition("=")[2]): paths for part, paths in parts.items()}
+
+    def _report_paths(self) -> list[str]:
+        return self._in_use(self.versions.folder.find(f"{Versions.PREFIX}*/*_reports")).get("reports", [])
 
     def exists(self) -> bool:
         return bool(self.versions.numbers())
 
-    def days(self) -> set[date]:
-        return {day for day, _ in self._day_paths()}
+    def days(self, among: Collection[date] | None = None) -> set[date]:
+        return set(self._day_paths(among))
 
     def superseded_paths(self) -> list[str]:
-        """Folders that no new reader opens, for whoever looks after retention: versions, or days of them."""
-        copies = self._day_paths()
-        current = set(dict(copies).values())
+        """Folders that no new reader opens: versions, or parts of them."""
+        parts = self.versions.folder.find(f"{Versions.PREFIX}*/{{{_WHOLE},{_CHANGES}}}_*")
+        current = set(chain.from_iterable(self._in_use(parts).values()))
         in_use = {posixpath.dirname(path) for path in current}
         earlier_versions = [self.versions.at(number).path for number in self.versions.numbers()[:-1]]
-        stale_days = [path for _, path in copies if path not in current and posixpath.dirname(path) in in_use]
-        return [path for path in earlier_versions if path not in in_use] + stale_days
+        stale_parts = [path for path in parts if path not in current and posixpath.dirname(path) in in_use]
+        return [path for path in earlier_versions if path not in in_use] + stale_parts
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows of some days, or of all. Later writes do not change what is returned."""
-        return _read_folders(self.spark, self.layout, dict(self._day_paths(days)).values())
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = (), batch: str | None = None) -> None:
-        """Make `rows` the whole content of their days, and empty those of `days` that have none.
-
-        A `batch` name is stored together with the rows, for `ends_with_batch`.
+        schema = T.StructType([*self.layout.schema]).add("change", T.LongType()).add("is_removal", T.BooleanType())
+        folders = self._day_paths(days).values()
+        rows = _read_folders(self.spark, schema, (paths[0] for paths in folders if len(paths) == 1))
+        if changed := [path for paths in folders if len(paths) > 1 for path in paths]:
+            rising = self.layout.rising
+            precedence = (F.desc(rising), F.asc("change")) if rising else (F.desc("change"), F.asc("is_removal"))
+            place = F.rank().over(Window.partitionBy(*self.layout.key).orderBy(*precedence))
+            ranked = _read_folders(self.spark, schema, changed).withColumn("place", place)
+            rows = rows.union(ranked.where("place = 1").drop("place"))
+        return rows.where("is_removal IS NULL").select(*self.layout.schema.names)
+
+    def read_period(self, period: Period) -> DataFrame:
+        return self.read(period.days()).where(self.layout.within(period))
+
+    def reports(self, schema: T.StructType) -> DataFrame:
+        """The rows that were given as `report` to any `upsert`."""
+        return _read_folders(self.spark, schema, self._report_paths())
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        replacing: DataFrame | None = None,
+        batch: str | None = None,
+        report: DataFrame | None = None,
+    ) -> None:
+        """Put `rows` in place of the stored rows of their keys, and remove those of other keys in `replacing`.
+
+        Nothing else is written. A `batch` name, for `ends_with_batch`, and a `report` appear with the rows.
         """
+        changes = rows.select(*self.layout.schema.names)
+        if replacing is not None:
+            removals = replacing.select(*self.layout.key, F.lit(True).alias("is_removal"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        changes = changes.withColumn("change", F.lit(self.versions.next_number()).cast("long"))
         with self.versions.publishing() as draft:
-            _write_by_day(rows, self.layout, draft)
-            for emptied in {day.isoformat() for day in days}.difference(draft.labels(_DAY_PREFIX)):
-                (draft / f"{_DAY_PREFIX}{emptied}").create()
+            _write_by_day(changes, self.layout, draft, f"{_CHANGES}_day")
+            if report is not None:
+                report.write.parquet((draft / f"{_CHANGES}_reports").path)
             if batch:
-                (draft / f"_{batch}").create()
+                (draft / f"{_BATCH_PREFIX}{batch}").create()
 
     def ends_with_batch(self, batch: str) -> bool:
-        """Whether the latest write was this batch, the only one that a restarted stream can repeat."""
-        return self.exists() and (self.versions.latest() / f"_{batch}").exists()
+        """Whether the latest change was this batch, the only one that a restarted stream can repeat."""
+        return self.exists() and batch in self.versions.latest().labels(_BATCH_PREFIX)
 
-    def replace_period(self, rows: DataFrame, period: Period) -> None:
-        """Make `rows`, which lie in the period, its whole content. Other hours keep their rows."""
-        days = set(period.days())
-        others = self.read(days).where(~self.layout.within(period))
-        self.replace_days(others.unionByName(rows.select(*others.columns)), days)
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Make `rows` the whole content of their days, and empty those of `days` that have none."""
+        with self.versions.publishing() as draft:
+            self._write_days(rows, days, draft)
+
+    def _write_days(self, rows: DataFrame, days: Iterable[date], draft: Folder) -> None:
+        _write_by_day(rows.select(*self.layout.schema.names), self.layout, draft)
+        for emptied in {day.isoformat() for day in days}.difference(draft.labels(f"{DAY_COLUMN}=")):
+            (draft / f"{DAY_COLUMN}={emptied}").create()
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, days: Collection[date]) -> None:
-        """Put `rows` in place of the stored rows that match a row of `keys`. Both lie within `days`."""
-        others = self.read(days).join(keys, keys.columns, "left_anti")
-        self.replace_days(others.unionByName(rows.select(*others.columns)), days)
+    def replace_period(self, rows: DataFrame, period: Period) -> None:
+        """Make `rows`, which lie in the period, its whole content. No row of another hour is written."""
+        self.upsert(rows, replacing=self.read_period(period) if self.days(period.days()) else None)
 
     def replace_own_times(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the times at which there are any. Other times keep their rows."""
+        """Make `rows`, of many hours, the whole content of the times at which there are any."""
         if not self.exists():
             self.replace_days(rows)
             return
         rows = stage(rows, self.layout.name)
         one_row_an_hour = F.broadcast(rows.select(self.layout.time_column).distinct())
-        self.replace_keys(rows, one_row_an_hour, days_in(rows, self.layout))
+        others = self.read(days_in(rows, self.layout)).join(one_row_an_hour, self.layout.time_column, "left_anti")
+        self.replace_days(others.unionByName(rows.select(*others.columns)))
+
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite as one whole copy each day that is spread over `min_folders` or more. No row changes."""
+        days = {day for day, paths in self._day_paths().items() if len(paths) >= min_folders}
+        if not days:
+            return
+        with self.versions.publishing() as draft:
+            self._write_days(self.read(days), days, draft)
+            if reports := self._report_paths():
+                self.spark.read.parquet(*reports).hint("rebalance").write.parquet((draft / f"{_WHOLE}_reports").path)
+            for batch in self.versions.latest().labels(_BATCH_PREFIX):
+                (draft / f"{_BATCH_PREFIX}{batch}").create()

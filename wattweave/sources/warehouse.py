@@ -1,6 +1,7 @@
 """Everything that the jobs store, under one root folder."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -13,6 +14,7 @@ from wattweave.columns import (
     PREDICTION,
     READING_COLUMNS,
     READING_KEY,
+    SEGMENT,
     TARGET,
     TIME,
     UNIT,
@@ -20,7 +22,7 @@ from wattweave.columns import (
 from wattweave.period import Period
 from wattweave.sources.base import Source
 from wattweave.sources.folders import Folder, Versions
-from wattweave.sources.schemas import FEEDS, STATIONS, Feed, Table, TimedTable, schema_of
+from wattweave.sources.schemas import FEEDS, STATIONS, Feed, KeyedTable, Table, TimedTable, schema_of
 from wattweave.sources.scratch import scratch_folder
 from wattweave.sources.tables import AppendTable, DayTable, SnapshotTable
 
@@ -31,59 +33,71 @@ def _timed(name: str, time_column: str, columns: Iterable[str], **own_types: T.D
     return TimedTable(name, schema_of(columns, **own_types, **{time_column: _TIME}), time_column)
 
 
-def _report(name: str, time_column: str, **types: T.DataType) -> TimedTable:
-    return _timed(name, time_column, [time_column, *types], **types)
+def _keyed(name: str, key: tuple[str, ...], columns: Iterable[str], **own_types: T.DataType) -> KeyedTable:
+    """The key ends with the table's time."""
+    return KeyedTable(name, _timed(name, key[-1], columns, **own_types).schema, key[-1], key)
 
 
-MODELS = "models"
+MODELS, DAY_AHEAD_MODELS = "models", "day_ahead_models"
 ANALYSIS = Table("analysis", schema_of(ANALYSIS_COLUMNS))
 TRAINING = Table("training", schema_of(MODEL_COLUMNS))
 
-CURRENT_READINGS = _timed("current_readings", TIME, READING_COLUMNS)
-LAG_ROWS = _timed("lag_rows", TIME, [*READING_KEY, TARGET, *LAGS])
-# The feature table: the 42 columns of scored model input, plus the unit and time that identify a row.
-SCORED_FEATURES = _timed("scored_features", TIME, [UNIT, TIME, *MODEL_COLUMNS, PREDICTION])
+CURRENT_READINGS = replace(_keyed("current_readings", READING_KEY, READING_COLUMNS), rising="row_id")
+LAG_ROWS = _keyed("lag_rows", READING_KEY, [*READING_KEY, TARGET, *LAGS])
+# The feature table: the 42 columns of scored model input, plus the unit and time that identify a row. Rows
+# seeded from a file have no unit and are known by their segment.
+SCORED_FEATURES = _keyed("scored_features", (*SEGMENT, *READING_KEY), [UNIT, TIME, *MODEL_COLUMNS, PREDICTION])
+DAY_AHEAD_FORECASTS = _keyed(
+    "day_ahead_forecasts", READING_KEY, [*READING_KEY, *SEGMENT, "target_mean", "source", "forecast"], source=_TEXT
+)
 
-HOURLY_MARGINS = _timed(
+HOURLY_MARGINS = _keyed(
     "hourly_margins",
-    TIME,
+    (UNIT, TIME),
     [UNIT, TIME, "consumption", "production", "margin", "is_deficit"],
     is_deficit=T.BooleanType(),
 )
-COUNTY_WEATHER_MEANS = _timed(
-    "county_weather", "hour_start", ["county", "hour_start", "n_rows", *COUNTY_WEATHER], n_rows=_COUNT
+COUNTY_WEATHER_MEANS = _keyed(
+    "county_weather", ("county", "hour_start"), ["county", "hour_start", "n_rows", *COUNTY_WEATHER], n_rows=_COUNT
 )
-HALF_DAY_ALERTS = _timed(
+HALF_DAY_ALERTS = _keyed(
     "half_day_alerts",
-    "half_start",
+    (UNIT, "half_start"),
     [UNIT, "half_start", "n_readings", "consumption", "production", "balance"],
     n_readings=_COUNT,
 )
 CONSUMPTION_LIMITS = Table("consumption_limits", schema_of([UNIT, "mean_target", "std_target", "upper_limit"]))
 CONSUMPTION_ALERTS = _timed("consumption_alerts", TIME, ["row_id", UNIT, TIME, TARGET, "upper_limit", "z_score"])
 
-CYCLE_REPORT = _report(
-    "cycle_report",
+_CYCLE_FIGURES = {
+    "load_status": _TEXT,
+    "feed_rows_loaded": _COUNT,
+    "readings_loaded": _COUNT,
+    "features_status": _TEXT,
+    "scoring_status": _TEXT,
+    "consumption_scored": _COUNT,
+    "production_scored": _COUNT,
+    "write_status": _TEXT,
+    "rows_written": _COUNT,
+}
+CYCLE_REPORT = _keyed("cycle_report", ("working_hour",), ["working_hour", *_CYCLE_FIGURES], **_CYCLE_FIGURES)
+_STAGE_FIGURES = {"run_no": T.IntegerType(), "stage": _TEXT, "status": _TEXT, "n_rows": _COUNT, "stored_rows": _COUNT}
+STAGE_REPORT = _timed(
+    "stage_report",
     "working_hour",
-    load_status=_TEXT,
-    feed_rows_loaded=_COUNT,
-    readings_loaded=_COUNT,
-    features_status=_TEXT,
-    scoring_status=_TEXT,
-    consumption_scored=_COUNT,
-    production_scored=_COUNT,
-    write_status=_TEXT,
-    rows_written=_COUNT,
+    ["run_no", "stage", "working_hour", "status", "n_rows", "stored_rows"],
+    **_STAGE_FIGURES,
 )
-BATCH_REPORT = _report(
-    "batch_report",
-    "finished_at",
-    batch=_TEXT,
-    first_hour=_TIME,
-    last_hour=_TIME,
-    n_hours=_COUNT,
-    status=_TEXT,
-    rows_written=_COUNT,
+
+CHANGING_TABLES = (
+    CURRENT_READINGS,
+    LAG_ROWS,
+    SCORED_FEATURES,
+    DAY_AHEAD_FORECASTS,
+    HOURLY_MARGINS,
+    COUNTY_WEATHER_MEANS,
+    HALF_DAY_ALERTS,
+    CYCLE_REPORT,
 )
 
 
@@ -102,7 +116,7 @@ class Warehouse(Source):
     def append_table(self, table: TimedTable) -> AppendTable:
         return AppendTable(self.root / table.name, table)
 
-    def day_table(self, table: TimedTable) -> DayTable:
+    def day_table(self, table: KeyedTable) -> DayTable:
         return DayTable(self.root / table.name, table)
 
     def snapshot_table(self, table: Table) -> SnapshotTable:

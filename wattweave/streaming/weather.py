@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattweave.columns import COUNTY_WEATHER
 from wattweave.functions.numeric import denoised
-from wattweave.operators.weather import county_means, usable_weather
+from wattweave.operators.weather import county_means, hourly_totals, usable_weather
 from wattweave.sources.base import Source
 from wattweave.sources.schemas import STATIONS
 from wattweave.sources.scratch import pin
@@ -28,16 +28,17 @@ def follow_county_weather(
     def handle(batch: DataFrame, name: str) -> None:
         if table.ends_with_batch(name):
             return
-        fresh = pin(county_means(usable_weather(batch, stations.read(STATIONS))))
+        fresh = pin(county_means(hourly_totals(usable_weather(batch, stations.read(STATIONS)))))
         pooled = (
             table.read(days_in(fresh, COUNTY_WEATHER_MEANS))
+            .join(fresh, list(COUNTY_WEATHER_MEANS.key), "left_semi")
             .unionByName(fresh)
-            .groupBy("county", "hour_start")
+            .groupBy(*COUNTY_WEATHER_MEANS.key)
             .agg(
                 F.sum("n_rows").alias("n_rows"),
                 *(F.expr(f"sum({mean} * n_rows) / sum(n_rows) AS {mean}") for mean in COUNTY_WEATHER),
             )
         )
-        table.replace_days(pooled.withColumns(denoised(*COUNTY_WEATHER)), batch=name)
+        table.upsert(pooled.withColumns(denoised(*COUNTY_WEATHER)), batch=name)
 
     return start_stream(measurements, handle, warehouse.stream_state(COUNTY_WEATHER_MEANS.name), interval)
