@@ -31,6 +31,7 @@ class Forest:
     depth: int = 8
     features_per_split: str = "onethird"
     min_leaf_rows: int = 5
+    bins: int = 32
     seed: int = 42
 
     def fit(self, examples: DataFrame, vector: str = VECTOR) -> RandomForestRegressionModel:
@@ -41,6 +42,7 @@ class Forest:
             maxDepth=self.depth,
             featureSubsetStrategy=self.features_per_split,
             minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.bins,
             seed=self.seed,
         ).fit(examples)
 
@@ -48,6 +50,8 @@ class Forest:
 SMALL_FOREST = Forest(trees=4)
 # Many trees gain more from being unlike each other than from each split weighing many features.
 FULL_FOREST = Forest(trees=100, features_per_split="sqrt")
+# Lags span several orders of magnitude. With few bins, a forecast in units of energy is off by the width of one.
+FINE_FOREST = Forest(trees=8, depth=10, min_leaf_rows=10, bins=256)
 
 
 def with_estimates(examples: DataFrame, cases: Iterable[tuple[Column, PredictionModel]]) -> DataFrame:
