@@ -43,7 +43,7 @@ def test_every_pair_of_a_key_meets_in_exactly_one_small_tile(spark):
 
 def test_the_arrays_of_all_tasks_are_added(spark):
     def count(batches):
-        return sum((np.bincount(batch["id"].to_numpy() % 9000, minlength=20_000) for batch in batches), np.zeros(20_000))
+        return np.bincount(pa.Table.from_batches(batches)["id"].to_numpy() % 9000, minlength=20_000)
 
     total = sum_over_tasks(spark.range(0, 27_000, numPartitions=4), count, (2, 10_000), np.int64)
     assert total.ravel().tolist() == [3] * 9000 + [0] * 11_000

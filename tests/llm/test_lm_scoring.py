@@ -18,7 +18,8 @@ def patterned(chance: random.Random, n_phrases: int) -> str:
 @pytest.fixture(scope="module")
 def training_rows():
     chance = random.Random(0)
-    return [*enumerate([*ODD_TEXTS, "x" * 5000, *(patterned(chance, 40) for _ in range(150))]), (None, "one"), (3, "one")]
+    texts = [*ODD_TEXTS, "x" * 5000, *(patterned(chance, 40) for _ in range(150))]
+    return [*enumerate(texts), (None, "one"), (3, "one")]
 
 
 @pytest.fixture(scope="module")

@@ -26,7 +26,8 @@ def test_the_flight_keeps_both_totals_and_every_inclusion_probability():
 
 
 def test_the_landing_comes_nearest_in_words():
-    assert land(np.array([0.5, 0.5, 1.0, 0.5]), np.array([10.0, 7.0, 99.0, 4.0])).tolist() in ([1, 0, 1, 0], [0, 1, 1, 1])
+    landed = land(np.array([0.5, 0.5, 1.0, 0.5]), np.array([10.0, 7.0, 99.0, 4.0]))
+    assert landed.tolist() in ([1, 0, 1, 0], [0, 1, 1, 1])
 
 
 def test_the_excess_of_a_small_source_is_shared_out_until_none_is_above(spark):

@@ -57,7 +57,8 @@ def test_dropping_keeps_whole_rows(spark):
     docs = with_clashes(stored(spark, [(4, text), (2, f"{text} more", "aa"), (7, None), (None, text)]), "kept")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "lang", "kept") == Counter([(2, "aa", "extra"), (7, None, "extra"), (None, None, "extra")])
+    expected = {(2, "aa", "extra"): 1, (7, None, "extra"): 1, (None, None, "extra"): 1}
+    assert bag(kept, "doc_id", "lang", "kept") == expected
 
 
 def test_no_documents(spark):
@@ -72,11 +73,13 @@ def test_the_registers_of_a_union_are_the_merged_registers():
     assert not empty.any()
 
 
-@pytest.mark.parametrize(("shared", "only_one", "only_other"), [(400, 50, 50), (400, 0, 100), (100, 100, 200), (4, 1, 0)])
+@pytest.mark.parametrize(
+    ("shared", "only_one", "only_other"), [(400, 50, 50), (400, 0, 100), (100, 100, 200), (4, 1, 0)]
+)
 def test_the_joint_estimate_is_centred_and_rules_out_only_unlike_pairs(shared, only_one, only_other):
     sketch, union = SetSketch(), shared + only_one + only_other
     elements = np.random.default_rng(1).integers(2**64, size=(300, union), dtype=np.uint64)
-    one, other = sketch.registers(list(elements[:, : only_one + shared])), sketch.registers(list(elements[:, only_one:]))
+    one, other = (sketch.registers(list(sets)) for sets in (elements[:, : only_one + shared], elements[:, only_one:]))
     likelihood = JointLikelihood(sketch, one, other, np.tile([[shared + only_one], [shared + only_other]], 300))
     similarity = shared / union
     assert likelihood.estimate().mean() == pytest.approx(similarity, abs=0.01)

@@ -59,7 +59,7 @@ def test_candidates_are_located_in_whole_texts(spark):
 def test_a_scan_reports_secrets_and_leaves_other_documents_alone(spark, model):
     key, path = made_up_key(random.Random(4)), "app/settings.py"
     leak = f'checksum = "{key}"\npassword = "xxxxxxxxxxxxxxxxxxxxxxxxxxx"\ntoken = "{key}"'
-    rows = [(1, leak, None, path), (1, leak, None, path), (None, leak, None, path), (2, leak, None, "tests/fixtures.py")]
+    rows = [*((doc_id, leak, None, path) for doc_id in (1, 1, None)), (2, leak, None, "tests/fixtures.py")]
     docs = with_clashes(stored(spark, [*rows, (3, None), (4, "plain words")]), "value", "path", "probability")
     start = leak.rindex(key)
     assert bag(scan_secrets(docs, model), "doc_id", "start", "value") == {(1, start, key): 2, (None, start, key): 1}

@@ -57,8 +57,8 @@ def test_recall_against_brute_force_with_a_third_of_the_rows_alike(spark, monkey
 
 def test_odd_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    rows = [(0, [1, 0]), (1, [-3e38, 0]), (2, [0, 1e-40]), (3, [2]), (3, [2]), (4, [0, -1]), (4, [5, 0]), (None, [1, 0])]
-    vectors = stored(spark, [*rows, *enumerate(unusable, start=10)], VECTORS)
+    rows = [(0, [1, 0]), (1, [-3e38, 0]), (2, [0, 1e-40]), (3, [2]), (3, [2]), (4, [0, -1]), (4, [5, 0])]
+    vectors = stored(spark, [*rows, (None, [1, 0]), *enumerate(unusable, start=10)], VECTORS)
     # With a recall this low, only the widening of the search can fill the lists.
     found = lists_of(nearest_neighbours(vectors, vectors, 9, Search(n_tables=1, bucket_rows=1, recall=0.01)))
     assert {query: len(rows) for query, rows in found.items()} == dict.fromkeys(range(5), 4)

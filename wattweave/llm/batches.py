@@ -37,6 +37,18 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
 
 
+def tables_of(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
+    """Gather batches until they have so many rows, whatever Spark's own batch size is. No table is empty."""
+    gathered, count = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        if (count := count + len(batch)) >= n_rows:
+            yield pa.Table.from_batches(gathered)
+            gathered, count = [], 0
+    if count:
+        yield pa.Table.from_batches(gathered)
+
+
 def text_blocks(batches: Batches, block_bytes: int = 1 << 20) -> Batches:
     """Cut batches between rows into blocks with about so many bytes of `text`. No block is empty."""
     for batch in batches:

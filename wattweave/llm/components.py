@@ -1,17 +1,15 @@
 """Connected components of a graph that is given as a table of links."""
 
-from itertools import batched
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattweave.llm.batches import Batches
+from wattweave.llm.batches import Batches, tables_of
 from wattweave.operators.joins import join_lookup
 from wattweave.sources.scratch import stage
 
-_BATCHES_AT_ONCE = 100
+_EDGES_AT_ONCE = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,8 +34,7 @@ def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
 
 def _contract(batches: Batches) -> Batches:
     """Replace a bounded run of edges by stars that connect the same nodes, as a combiner before the shuffle."""
-    for run in batched(batches, _BATCHES_AT_ONCE):
-        edges = pa.Table.from_batches(run)
+    for edges in tables_of(batches, _EDGES_AT_ONCE):
         nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
         root = np.arange(len(nodes))
         while (ends[0] != ends[1]).any():

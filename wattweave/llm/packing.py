@@ -8,7 +8,6 @@ mix of lengths whatever its sources and order, and each shard is packed from its
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattweave.llm.batches import tables_of
 from wattweave.llm.frames import unpack_row, whole_row
 from wattweave.sources.scratch import stage
 
@@ -24,7 +24,6 @@ from wattweave.sources.scratch import stage
 FitRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 _SEQUENCES_PER_SHARD = 1 << 36
-_BATCHES_AT_ONCE = 4
 
 
 def residual_norm(weights: np.ndarray, demand: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -94,8 +93,8 @@ def pack(pieces: DataFrame, fit: VectorBestFit = VectorBestFit(), shard_pieces:
     def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = key[0].as_py() * _SEQUENCES_PER_SHARD
         # Only identical rows can make a shard longer than one run.
-        for run in batched(batches, _BATCHES_AT_ONCE):
-            shard = pa.Table.from_batches(run).sort_by([("length", "descending"), ("lot", "ascending")])
+        for run in tables_of(batches, 4 * shard_pieces):
+            shard = run.sort_by([("length", "descending"), ("lot", "ascending")])
             sequences, offsets = fit.place(shard["length"].to_numpy())
             yield from pa.table({"row": shard["row"], "sequence_id": first + sequences, "offset": offsets}).to_batches()
             first += sequences.max() + 1

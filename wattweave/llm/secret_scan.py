@@ -92,8 +92,8 @@ def fit_secret_model(
     every candidate for a secret.
     """
     texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("value", *_PLACES))
-    labelled = findings.select(*texts, F.col("is_secret").cast("boolean")).where("value != '' AND is_secret IS NOT NULL")
-    labelled = stage(labelled.distinct(), "findings")
+    labelled = findings.select(*texts, F.col("is_secret").cast("boolean"))
+    labelled = stage(labelled.where("value != '' AND is_secret IS NOT NULL").distinct(), "findings")
     (secret_share,) = labelled.agg(F.avg(F.col("is_secret").cast("double"))).first()
     if secret_share in (None, 0, 1):
         return SecretModel(dictionary, {}, ["0D" if secret_share == 0 else "1D"])

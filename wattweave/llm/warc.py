@@ -89,7 +89,8 @@ class Archive:
         folder = Folder(spark, path)
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder.path)
         names = files.select(F.substring_index("path", "/", -1).alias("file"))
-        return cls._publish(folder, names.mapInArrow(partial(_scan_files, folder=folder.uri()), from_arrow_schema(INDEX)))
+        scan_files = partial(_scan_files, folder=folder.uri())
+        return cls._publish(folder, names.mapInArrow(scan_files, from_arrow_schema(INDEX)))
 
     @classmethod
     def _publish(cls, folder: Folder, index: DataFrame) -> "Archive":
