@@ -35,10 +35,10 @@ def test_a_hot_group_gets_its_values_in_many_tasks(spark):
 
 def test_every_pair_of_a_key_meets_in_exactly_one_small_tile(spark):
     left, right = (spark.range(n).selectExpr("id", "IF(id < 2, 1, 0) AS key") for n in (42, 62))
-    left, right = in_tiles(left, right, "key", spread_by="id", tile_rows=10)
+    left, right = in_tiles(left, right, "key", spread_by="id", share=F.lit(1 / 8))
     pairs = left.join(right.withColumnRenamed("id", "other"), ["key", *TILE]).collect()
     assert len(pairs) == len({(pair.id, pair.other) for pair in pairs}) == 40 * 60 + 2 * 2
-    assert len({pair[:3] for pair in pairs}) == 4 * 6 + 1
+    assert len({pair[:3] for pair in pairs}) == 5 * 8 + 1
 
 
 def test_the_arrays_of_all_tasks_are_added(spark):

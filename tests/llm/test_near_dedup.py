@@ -52,6 +52,15 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, rule):
     assert bag(classes) == by_brute_force(rows, rule.shingle_words)
 
 
+def test_a_crowd_that_is_unlike_its_leader_is_still_linked(spark):
+    """The document with the fewest rare shingles has all of the crowd's, and a yet more frequent passage besides."""
+    chance = random.Random(2)
+    template, passage = prose(chance, 100), prose(chance, 60, "cc")
+    texts = [f"{template} {passage}", *(f"{template} own{n}" for n in range(150))]
+    rows = list(enumerate(texts + [f"other{n} {passage}" for n in range(200)]))
+    assert bag(near_duplicate_classes(stored(spark, rows), Resemblance(tile_rows=60))) == by_brute_force(rows, 5)
+
+
 def test_dropping_keeps_whole_rows(spark):
     text = prose(random.Random(0), 200)
     docs = with_clashes(stored(spark, [(4, text), (2, f"{text} more", "aa"), (7, None), (None, text)]), "kept")

@@ -32,18 +32,23 @@ def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     return rows.where(one != other).select(*ends).distinct()
 
 
+def stars(one: np.ndarray, other: np.ndarray) -> pa.Table:
+    """For edges that are in memory, edges `high` to `low` from each node to the smallest that it reaches."""
+    nodes, ends = np.unique([one, other], return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    is_leaf = nodes != nodes[root]
+    return pa.table({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
+
+
 def _contract(batches: Batches) -> Batches:
-    """Replace a bounded run of edges by stars that connect the same nodes, as a combiner before the shuffle."""
+    """A combiner before the shuffle."""
     for edges in tables_of(batches, _EDGES_AT_ONCE):
-        nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
-        root = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        is_leaf = nodes != nodes[root]
-        yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
+        yield from stars(edges["high"].to_numpy(), edges["low"].to_numpy()).to_batches()
 
 
 def _are_stars(edges: DataFrame) -> bool:

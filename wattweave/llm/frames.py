@@ -54,14 +54,14 @@ def with_group_values(
 
 
 def in_tiles(
-    left: DataFrame, right: DataFrame, key: str, *, spread_by: str, tile_rows: int
+    left: DataFrame, right: DataFrame, key: str, *, spread_by: str, share: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Add the `TILE` columns, so that every left row meets every right row of its key in exactly one tile.
 
-    A side of a key is cut into slices of about `tile_rows`, and repeated for each slice of the other side.
+    A side of a key is cut into slices, of which a row takes this `share`, and repeated for each slice of the other.
     """
-    sides = left.select(key, F.lit(TILE[0]).alias("side")).union(right.select(key, F.lit(TILE[1])))
-    counts = (F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"{side}s") for side in TILE)
+    sides = left.select(key, share.alias(TILE[0])).unionByName(right.select(key, share.alias(TILE[1])), True)
+    counts = (F.ceil(F.sum(side)).alias(f"{side}s") for side in TILE)
     large = stage(sides.groupBy(key).agg(*counts).where("greatest(left_slices, right_slices) > 1"), "large-keys")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -71,6 +71,8 @@ def in_tiles(
             .withColumn(own, F.pmod(F.xxhash64(spread_by), n_own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
             .select(*rows.columns, *TILE)
+            # Fresh column identities keep Spark from confusing two sides that come from one table.
+            .toDF(*rows.columns, *TILE)
         )
 
     return tiled(left, *TILE), tiled(right, *reversed(TILE))

@@ -7,10 +7,14 @@ corpus where buckets are huge, and none of them loses a link:
 - Members of a crowded bucket are sorted anew by their rarest shingles (prefix filtering, Xiao et al. 2008).
   That parts documents which have nothing in common but a frequent passage.
 - Members are first compared with their bucket's leader only. Just those that are then still outside the
-  leader's class meet the other members, tile by tile.
+  leader's class meet the other members. In a large bucket they do so in tiles, which list no pairs but only
+  enough links to connect their classes.
+
+A shingle is held as a 64-bit hash throughout.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.llm.batches import Batches, binaries, flat_bytes, text_blocks
-from wattweave.llm.components import connected_components
+from wattweave.llm.components import connected_components, stars
 from wattweave.llm.frames import TILE, id_and_text, in_tiles, sum_over_tasks, whole_row, with_group_values
 from wattweave.llm.setsketch import REGISTER_TYPE, JointLikelihood, SetSketch, shingle_sets
 from wattweave.operators.joins import join_lookup
@@ -31,6 +35,9 @@ from wattweave.sources.scratch import stage
 _SKETCH_SCHEMA = "doc_id long, size long, digest binary, registers binary"
 _MEMBER_SCHEMA = "bucket long, doc_id long, size long, reach long"
 _FREQUENCY_CELLS = 1 << 22
+# A set of this size counts as one more row of a tile.
+_TILE_ROW_SHINGLES = 1000
+_MATRIX_COLUMNS = 4096
 
 
 @dataclass(frozen=True)
@@ -85,7 +92,7 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
 
     links = twins.select("doc_id", "first").union(_confirmed(_leader_pairs(members, rule), sets, rule))
     classes = connected_components(links)
-    more_links = stage(_confirmed(_open_pairs(members, classes, rule), sets, rule), "links")
+    more_links = stage(_links_of_followers(_followers(members, classes), sets, rule), "links")
     if not more_links.isEmpty():
         classes = connected_components(classes.union(more_links))
 
@@ -220,20 +227,54 @@ def _leader_pairs(members: DataFrame, rule: Resemblance) -> DataFrame:
     return _pairs_within_reach(members.where("doc_id != leader.doc_id"), "leader", rule)
 
 
-def _open_pairs(members: DataFrame, classes: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs of a bucket's followers that are in different classes so far, and so could still join two."""
+def _followers(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members other than leaders, with the `root` of their class so far and whether that is their leader's."""
     followers = members.where("members > 2 AND doc_id != leader.doc_id").withColumn("leader", F.col("leader.doc_id"))
     for node, root in (("doc_id", "root"), ("leader", "leader_root")):
         followers = join_lookup(followers, classes.toDF(node, root), [node]).withColumn(root, F.coalesce(root, node))
     is_inside = (F.col("root") == F.col("leader_root")).alias("inside")
-    followers = stage(followers.select("bucket", "doc_id", "size", "reach", "root", is_inside), "followers")
+    return stage(followers.select("bucket", "members", "doc_id", "size", "reach", "root", is_inside), "followers")
 
-    outsiders, others = in_tiles(
-        followers.where("NOT inside"), followers, "bucket", spread_by="doc_id", tile_rows=rule.tile_rows
-    )
-    others = others.select("bucket", *TILE, F.struct("doc_id", "size", "reach", "root", "inside").alias("other"))
-    pairs = outsiders.join(others, ["bucket", *TILE]).where("other.inside OR other.root < root")
-    return _pairs_within_reach(pairs, "other", rule)
+
+def _links_of_followers(followers: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """The links that join two classes of a bucket. One end of each is outside the leader's class."""
+    is_large = F.col("members") > rule.crowd
+    small, large = followers.where(~is_large), followers.where(is_large)
+    others = small.select("bucket", F.struct("doc_id", "size", "reach", "root", "inside").alias("other"))
+    pairs = small.where("NOT inside").join(others, "bucket").where("other.inside OR other.root < root")
+    links = _confirmed(_pairs_within_reach(pairs, "other", rule), sets, rule)
+
+    unsettled = large.where("NOT inside").select("bucket")
+    if unsettled.isEmpty():
+        return links
+    large = join_lookup(large, unsettled.distinct(), ["bucket"], "left_semi")
+    large = large.select("bucket", "doc_id", "root", "inside").join(sets.select("doc_id", "size", "shingles"), "doc_id")
+    share = (1 + F.col("size") / _TILE_ROW_SHINGLES) / rule.tile_rows
+    sides = in_tiles(large.where("NOT inside"), large, "bucket", spread_by="doc_id", share=share)
+    outsiders, everyone = (side.groupBy("bucket", *TILE) for side in sides)
+
+    def link_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        shared = _shared_counts(*(_sets_in(side["shingles"].combine_chunks()) for side in (left, right)))
+        one, other = np.nonzero(rule.is_enough(shared, left["size"].to_numpy()[:, None], right["size"].to_numpy()))
+        return stars(left["root"].to_numpy()[one], right["root"].to_numpy()[other])
+
+    return links.union(outsiders.cogroup(everyone).applyInArrow(link_tile, "high long, low long"))
+
+
+def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of each left with each right set, as a product of incidence matrices."""
+    shared = np.zeros((len(left), len(right)), np.int64)
+    if not shared.size:
+        return shared
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def incidence(sets: list[np.ndarray], columns: np.ndarray) -> np.ndarray:
+        return np.array([own.take(own.searchsorted(columns), mode="clip") == columns for own in sets], np.float32)
+
+    for start in range(0, len(common), _MATRIX_COLUMNS):
+        some = common[start : start + _MATRIX_COLUMNS]
+        shared += (incidence(left, some) @ incidence(right, some).T).astype(np.int64)
+    return shared
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
@@ -256,7 +297,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFram
     return pairs
 
 
-def _passing(batches: Batches, test) -> Batches:
+def _passing(batches: Batches, test: Callable[[pa.Array, pa.Array, np.ndarray], np.ndarray]) -> Batches:
     for batch in batches:
         sizes = np.stack([batch["size"].to_numpy(), batch["other_size"].to_numpy()])
         yield batch.select(["doc_id", "other_id"]).filter(test(batch["one"], batch["other"], sizes))

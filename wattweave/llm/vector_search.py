@@ -186,9 +186,8 @@ def _probe(index: DataFrame, searches: DataFrame, hashing: CrossPolytope, n_prob
     entries = entries.withColumn("cell", F.expr(f"bucket DIV {_CELL_BUCKETS}"))
     visit_schema = searches.withColumns({"cell": F.lit(0).cast("long"), "buckets": F.lit([0]).cast("array<long>")})
     visits = searches.mapInArrow(partial(_visits, hashing=hashing, n_probes=n_probes), visit_schema.schema)
-    visits, entries = in_tiles(
-        visits, entries, "cell", spread_by="embedding", tile_rows=max(1, _TILE_VALUES // hashing.width)
-    )
+    share = F.lit(hashing.width / _TILE_VALUES)
+    visits, entries = in_tiles(visits, entries, "cell", spread_by="embedding", share=share)
 
     def rerank(asking: pa.Table, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("bucket")
@@ -199,9 +198,7 @@ def _probe(index: DataFrame, searches: DataFrame, hashing: CrossPolytope, n_prob
             ranking.compare(probers[probed == home], np.arange(*homes.searchsorted([home, home + 1])))
         return ranking.hits()[0]
 
-    # Fresh column identities keep Spark from confusing the two sides, which share the table of large cells.
-    visits, entries = (side.toDF(*side.columns).groupBy("cell", *TILE) for side in (visits, entries))
-    return visits.cogroup(entries).applyInArrow(rerank, _HIT_SCHEMA)
+    return visits.groupBy("cell", *TILE).cogroup(entries.groupBy("cell", *TILE)).applyInArrow(rerank, _HIT_SCHEMA)
 
 
 def _visits(batches: Batches, hashing: CrossPolytope, n_probes: int) -> Batches:
