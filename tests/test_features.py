@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, frame, meter_rows, reading, records, values
 from wattweave.columns import LAG_DAYS, READING_KEY, TIME, UNIT, WEATHER
+from wattweave.jobs.deliveries import upsert_readings
 from wattweave.operators import enrich, lags, readings, skew, weather
 from wattweave.period import Period
 from wattweave.plans.features import serving_features
 from wattweave.queries.tables import SERVING_FEATURES_SQL
 from wattweave.sources.schemas import GAS_PRICE, HIST_WEATHER, STATIONS
+from wattweave.sources.warehouse import CURRENT_READINGS
 
 
 def test_a_later_row_without_a_target_erases_nothing(spark):
@@ -20,10 +22,12 @@ def test_a_later_row_without_a_target_erases_nothing(spark):
     assert values(readings.current_readings(rows, keep_pending=True), "target", TIME) == [2.0, None]
 
 
-def test_only_a_strictly_higher_row_id_replaces_a_stored_reading(spark):
+def test_only_a_strictly_higher_row_id_replaces_a_stored_reading(spark, warehouse):
     stored = meter_rows(spark, [reading(1.0, hour, row_id=10) for hour in range(3)])
     delivered = meter_rows(spark, [reading(2.0, hour, row_id=9 + hour) for hour in range(4)])
-    assert values(readings.merged_readings(stored, delivered), "target", TIME) == [1, 1, 2, 2]
+    for rows in (stored, delivered):
+        upsert_readings(rows, warehouse)
+    assert values(warehouse.day_table(CURRENT_READINGS).read(), "target", TIME) == [1, 1, 2, 2]
 
 
 def test_a_gap_never_shifts_a_lag(spark):

@@ -118,12 +118,6 @@ class TestTables:
         assert values(earlier_reader, "target", TIME) == [1, 2, 9]
         assert earlier_files <= files_in(warehouse.root.path)
 
-    def test_of_equal_row_ids_the_stored_reading_stays(self, spark, warehouse):
-        table = warehouse.day_table(CURRENT_READINGS)
-        for target, row_id in ((1, 5), (2, 7), (3, 7), (4, 6)):
-            table.upsert(meter_rows(spark, [reading(target, row_id=row_id)]))
-        assert values(table.read(), "target") == [2]
-
     def test_compacted_loads_can_be_deleted_and_are_not_appended_again(self, warehouse, two_days):
         table = warehouse.append_table(METER_READINGS)
         for name in ("first", "second"):
