@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, stored, with_clashes, words
-from wattweave.llm.mixing import LANDING_DOCS, apply_mix, fly, land, plan_mix
+from wattweave.llm.mixing import LANDING_DOCS, apply_mix, fly, land, offset_outsized, plan_mix
 from wattweave.llm.queries import cyclic_weights
 from wattweave.session import small_table
 
@@ -25,6 +25,15 @@ def test_the_flight_keeps_both_totals_and_every_inclusion_probability():
     np.testing.assert_allclose(flights.mean(axis=0), chances, atol=4 * 0.5 / math.sqrt(600))
 
 
+def test_the_other_documents_make_up_for_an_outsized_one():
+    generator = np.random.default_rng(0)
+    chances, sizes = np.full(51, 0.4), np.append(5000.0, np.linspace(400, 10, 50))
+    offsets = [offset_outsized(chances, sizes, sizes.sum(), generator) for _ in range(400)]
+    samples = np.array([land(fly(offset, sizes, generator), sizes) for offset in offsets])
+    assert np.abs(samples @ sizes - chances @ sizes).max() <= 200
+    assert samples[:, 0].mean() == pytest.approx(0.4, abs=0.1)
+
+
 def test_the_landing_comes_nearest_in_words():
     landed = land(np.array([0.5, 0.5, 1.0, 0.5]), np.array([10.0, 7.0, 99.0, 4.0]))
     assert landed.tolist() in ([1, 0, 1, 0], [0, 1, 1, 1])

@@ -19,6 +19,8 @@ from wattweave.operators.joins import join_lookup, union_all
 from wattweave.sources.scratch import stage
 
 LANDING_DOCS = 8
+# No few others can make up for a document with more than this share of its source's words.
+OUTSIZED_SHARE = 0.05
 
 _ROUNDING = 1e-9
 
@@ -133,32 +135,49 @@ def _sample_block(block: pa.Table) -> pa.Table:
     block = block.sort_by([("size", "descending"), ("lot", "ascending"), ("chance", "ascending")])
     sizes, n_blocks = block["size"].to_numpy().astype(float), block["n_blocks"][0].as_py()
     random = np.random.default_rng([n_blocks, block["lot"].to_numpy().view(np.uint64).sum()])
-    chances = fly(block["chance"].to_numpy(), sizes, random)
+    chances = offset_outsized(block["chance"].to_numpy(), sizes, block["source_size"][0].as_py(), random)
+    chances = fly(chances, sizes, random)
     if n_blocks == 1:
         chances = land(chances, sizes)
     position = block.schema.get_field_index("chance")
     return block.set_column(position, block.schema.field(position), pa.array(chances))
 
 
+def offset_outsized(chances: np.ndarray, sizes: np.ndarray, total: int, random: np.random.Generator) -> np.ndarray:
+    """Step each outsized document against all undecided others. That keeps words and expectations, not the count."""
+    chances = chances.copy()
+    for outsized in np.flatnonzero(sizes > OUTSIZED_SHARE * total):
+        undecided = np.flatnonzero(chances % 1)
+        others = sizes[undecided].sum() - sizes[outsized]
+        if len(undecided) > LANDING_DOCS and outsized in undecided and others:
+            direction = np.where(undecided == outsized, others, -sizes[outsized])
+            chances[undecided] = _step(chances[None, undecided], direction[None], random)
+    return chances
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Make all chances but `LANDING_DOCS` 0 or 1, keeping their sum, their sum by size and their expectations.
 
-    Three documents leave one direction free of both constraints. Disjoint triples all step along theirs at once,
-    forward or back, as far as the cube allows.
+    Three documents leave one direction free of both constraints. Disjoint triples all step along theirs at once.
     """
     chances = chances.copy()
     while len(undecided := np.flatnonzero(chances % 1)) > LANDING_DOCS:
         triples = undecided[: 3 * min(len(undecided) // 3, len(undecided) - LANDING_DOCS)].reshape(-1, 3)
         direction = np.cross(np.ones(3), sizes[triples])
         direction[~direction.any(axis=1)] = (1, -1, 0)
-        ahead = np.where(direction > 0, 1 - chances[triples], chances[triples])
-        forward, back = (1 / (np.abs(direction) / room).max(axis=1) for room in (ahead, 1 - ahead))
-        step = np.where(random.random(len(triples)) * (forward + back) < back, forward, -back)
-        moved = chances[triples] + step[:, None] * direction
-        chances[triples] = np.where(np.abs(moved - np.rint(moved)) < _ROUNDING, np.abs(np.rint(moved)), moved)
+        chances[triples] = _step(chances[triples], direction, random)
     return chances
 
 
+def _step(chances: np.ndarray, direction: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move each row forward or back along its direction to a face of the cube, by odds that keep its expectation."""
+    ahead = np.where(direction > 0, 1 - chances, chances)
+    forward, back = (1 / (np.abs(direction) / room).max(axis=1) for room in (ahead, 1 - ahead))
+    length = np.where(random.random(len(chances)) * (forward + back) < back, forward, -back)
+    moved = chances + length[:, None] * direction
+    return np.where(np.abs(moved - np.rint(moved)) < _ROUNDING, np.abs(np.rint(moved)), moved)
+
+
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Settle the last documents in the way that comes nearest in words. Their number counts for a hundredth."""
     chances, undecided = chances.copy(), np.flatnonzero(chances % 1)
