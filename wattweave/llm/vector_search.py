@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattweave.functions.numeric import uniform_draw
 from wattweave.llm.batches import Batches, ranges
 from wattweave.llm.cross_polytope import CrossPolytope
 from wattweave.llm.frames import TILE, in_tiles
@@ -151,7 +152,8 @@ def _with_buckets(batches: Batches, hashing: CrossPolytope) -> Batches:
 
 def _tuned_probes(index: DataFrame, searches: DataFrame, hashing: CrossPolytope, count: int, search: Search) -> int:
     """The fewest probes per table with which the sampled queries find the wanted share of their true neighbours."""
-    sample = searches.orderBy("digest").limit(search.tuning_queries).toArrow()
+    drawn = searches.where(uniform_draw("digest") * searches.count() < 2 * search.tuning_queries)
+    sample = drawn.orderBy("digest").limit(search.tuning_queries).toArrow()
 
     def brute_force(batches: Batches) -> Batches:
         for batch in batches:
