@@ -42,6 +42,14 @@ def test_the_fit_is_sparse_and_independent_of_the_partitions(training_docs, mode
     assert again.temperature == model.temperature != 1
 
 
+def test_wrong_labels_do_not_tilt_the_model_towards_the_rarest_language(spark):
+    chance = random.Random(3)
+    labels = chance.choices(list(SYLLABLES), (20, 4, 1), k=4000)
+    texts = (prose(chance, 12, "aa" if chance.random() < 0.15 else label) for label in labels)
+    model = fit_languages(stored(spark, zip(range(4000), texts, labels, strict=True)), TRAINING)
+    assert np.mean([model.predict(prose(chance, 12))[0] == "aa" for _ in range(300)]) >= 0.99
+
+
 def test_the_end_of_a_long_text_counts(model):
     chance = random.Random(2)
     assert model.predict("12 " * 200_000 + prose(chance, 300, "cc"))[0] == "cc"

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattweave.functions.numeric import uniform_draw
 from wattweave.llm.batches import Batches, text_blocks
 from wattweave.llm.frames import broadcast_model, sum_over_tasks, unpack_row, whole_row
 from wattweave.operators.joins import join_lookup
@@ -40,10 +41,10 @@ class Training:
     bits: int = 18
     max_examples: int = 4000
     epochs: int = 2
-    learning_rate: float = 2.0
+    learning_rate: float = 0.3
     smoothing: float = 0.1
-    l1: float = 0.1
-    l2: float = 0.01
+    l1: float = 0.25
+    l2: float = 1.0
 
 
 class Example(NamedTuple):
@@ -167,8 +168,9 @@ def _document_frequencies(batches: Batches, training: Training) -> np.ndarray:
 def _sample(labelled: DataFrame, n_languages: int, training: Training) -> pa.Table:
     """The n-gram counts of at most `max_examples` distinct texts, and of a few words from each, by `lot`."""
     rate = training.max_examples / n_languages / F.col("count")
-    drawn = labelled.withColumn("lot", F.pmod(F.xxhash64("text", "lang"), F.lit(_LOTS)))
-    drawn = drawn.where(F.col("lot") < rate * _LOTS).select("lot", "lang", "text").distinct()
+    drawn = labelled.where(uniform_draw("text") < rate).select("lang", "text").distinct()
+    # The order of the examples must not follow the draw, or the fit would end on the rarest language alone.
+    drawn = drawn.withColumn("lot", F.pmod(F.xxhash64("lang", "text"), F.lit(_LOTS)))
     schema = "lot long, lang string, views array<struct<features: array<int>, counts: array<int>>>"
     counted = stage(drawn.mapInArrow(partial(_count_views, training=training), schema), "examples")
     (last,) = counted.select("lot").orderBy("lot").limit(training.max_examples).agg(F.max("lot")).first()
