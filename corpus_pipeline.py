@@ -13,13 +13,16 @@ from wattweave.llm.near_dedup import drop_near_duplicates
 from wattweave.llm.queries import cyclic_weights, packing_manifest, read_table
 from wattweave.sources.scratch import stage
 
+# Below one half, so that a text which quotes a second known language at length stays.
+MIN_LANGUAGE_SCORE = 0.4
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts that are more likely than not in one of the languages that `lang` names anywhere in `docs`.
+    """Keep texts that are likely to be in one of the languages that `lang` names anywhere in `docs`.
 
     A row needs no label of its own to stay. Null texts and texts without a letter go.
     """
-    return keep_identified(docs, fit_languages(docs))
+    return keep_identified(docs, fit_languages(docs), MIN_LANGUAGE_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
