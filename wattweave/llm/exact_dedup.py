@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.llm.batches import Batches
-from wattweave.llm.frames import unpack_row, whole_row, with_group_values
+from wattweave.llm.frames import unpack_row, use_small_batches, whole_row, with_group_values
 from wattweave.llm.golomb import decode, encode
 from wattweave.sources.scratch import scratch_folder, stage
 
@@ -111,6 +111,7 @@ def split_suspects(docs: DataFrame, spare_bits: int = 10, owner_rows: int = 4_00
     Other input gives the same result, but slowly if its rows change partitions from one pass to the next.
     """
     spark, n_rows = docs.sparkSession, docs.count()
+    use_small_batches(spark)
     owners = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / owner_rows))
     folder = scratch_folder(spark, "answers")
     exchange = FingerprintExchange(owners, (n_rows << spare_bits) // owners + 1, folder.uri())

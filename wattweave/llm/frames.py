@@ -16,10 +16,20 @@ from wattweave.sources.scratch import stage
 
 TILE = ("left_slice", "right_slice")
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 _SALTS_PER_PARTITION = 4
 _SLICE_VALUES = 4096
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's default of 64 MB suits narrow rows. Texts fill it, and both the JVM and Python hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     """`doc_id` as a long and `text` as valid UTF-8, empty where it is null."""
     text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))

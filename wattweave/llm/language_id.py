@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from wattweave.functions.numeric import uniform_draw
 from wattweave.llm.batches import Batches, text_blocks
-from wattweave.llm.frames import broadcast_model, sum_over_tasks, unpack_row, whole_row
+from wattweave.llm.frames import broadcast_model, sum_over_tasks, unpack_row, use_small_batches, whole_row
 from wattweave.operators.joins import join_lookup
 from wattweave.sources.scratch import stage
 
 UNDETERMINED = "und"
 
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
+_FIT_SCHEMA = "languages array<string>, used binary, weights binary, temperature double"
 _LOTS = 1 << 40
 _EXCERPT_WORDS = 8
 _CALIBRATION_FOLDS = 5
@@ -102,6 +103,7 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
     Repeated rows all count in the document frequencies, and once in the sample. The same rows give the same
     model under any partitioning. Without any usable row, the model knows no language.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(_valid_text().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = stage(labelled.groupBy("lang").count(), "languages")
@@ -111,15 +113,20 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
     frequencies = sum_over_tasks(labelled.select("text"), counter, (1 << training.bits,), np.int64)
     idf = (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
 
+    def fit(examples: pa.Table) -> pa.Table:
+        languages = sorted(examples["lang"].unique().to_pylist())
+        fitting, held_back = _split_examples(examples.sort_by("lot"), languages, idf)
+        weights = _follow_the_leader(fitting, len(languages), training)
+        used = weights.any(axis=1)
+        sparse = {"used": [used.tobytes()], "weights": [weights[used].tobytes()]}
+        return pa.table({"languages": [languages], **sparse, "temperature": [_temperature(held_back, weights)]})
+
     sample = _sample(join_lookup(labelled, sizes, ["lang"]), max(1, n_languages), training)
-    languages = sorted(sample["lang"].unique().to_pylist())
-    fitting, held_back = _split_examples(sample, languages, idf)
-    weights = _follow_the_leader(fitting, len(languages), training)
-    used = np.flatnonzero(weights.any(axis=1))
-    rows = np.zeros(len(idf), np.int32)
-    rows[used] = np.arange(1, len(used) + 1)
-    sparse = np.vstack([np.zeros((1, len(languages)), np.float32), weights[used]])
-    return LanguageModel(languages, idf, rows, sparse, _temperature(held_back, weights), training)
+    for languages, used, weights, temperature in sample.groupBy().applyInArrow(fit, _FIT_SCHEMA).collect():
+        used, weights = np.frombuffer(used, bool), np.frombuffer(weights, np.float32).reshape(-1, len(languages))
+        rows = np.cumsum(used, dtype=np.int32) * used
+        return LanguageModel(languages, idf, rows, np.pad(weights, ((1, 0), (0, 0))), temperature, training)
+    return LanguageModel([], idf, np.zeros(len(idf), np.int32), np.zeros((1, 0), np.float32), 1.0, training)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -165,8 +172,8 @@ def _document_frequencies(batches: Batches, training: Training) -> np.ndarray:
     return frequencies
 
 
-def _sample(labelled: DataFrame, n_languages: int, training: Training) -> pa.Table:
-    """The n-gram counts of at most `max_examples` distinct texts, and of a few words from each, by `lot`."""
+def _sample(labelled: DataFrame, n_languages: int, training: Training) -> DataFrame:
+    """The n-gram counts of at most `max_examples` distinct texts, and of a few words from each."""
     rate = training.max_examples / n_languages / F.col("count")
     drawn = labelled.where(uniform_draw("text") < rate).select("lang", "text").distinct()
     # The order of the examples must not follow the draw, or the fit would end on the rarest language alone.
@@ -174,7 +181,7 @@ def _sample(labelled: DataFrame, n_languages: int, training: Training) -> pa.Tab
     schema = "lot long, lang string, views array<struct<features: array<int>, counts: array<int>>>"
     counted = stage(drawn.mapInArrow(partial(_count_views, training=training), schema), "examples")
     (last,) = counted.select("lot").orderBy("lot").limit(training.max_examples).agg(F.max("lot")).first()
-    return counted.where(F.col("lot") <= F.lit(last)).toArrow().sort_by("lot")
+    return counted.where(F.col("lot") <= F.lit(last))
 
 
 def _count_views(batches: Batches, training: Training) -> Batches:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattweave.llm.batches import split_words, text_blocks
-from wattweave.llm.frames import whole_row
+from wattweave.llm.frames import use_small_batches, whole_row
 from wattweave.operators.joins import join_lookup, union_all
 from wattweave.sources.scratch import stage
 
@@ -59,6 +59,7 @@ def plan_mix(
     """
     if block_docs < 2 * LANDING_DOCS:
         raise ValueError(f"block_docs must be at least {2 * LANDING_DOCS}")
+    use_small_batches(docs.sparkSession)
     sized = stage(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     sources = _with_targets(sized, weights, total_share, max_epochs)
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_epochs)))

@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 
 from wattweave.llm.batches import Batches, binaries, flat_bytes, text_blocks
 from wattweave.llm.components import connected_components, stars
-from wattweave.llm.frames import TILE, id_and_text, in_tiles, sum_over_tasks, whole_row, with_group_values
+from wattweave.llm.frames import (
+    TILE,
+    id_and_text,
+    in_tiles,
+    sum_over_tasks,
+    use_small_batches,
+    whole_row,
+    with_group_values,
+)
 from wattweave.llm.setsketch import REGISTER_TYPE, JointLikelihood, SetSketch, shingle_sets
 from wattweave.operators.joins import join_lookup
 from wattweave.sources.scratch import stage
@@ -79,6 +87,7 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
     linked through any of their texts. A row without an id is kept and has no component. Other columns are
     ignored, and an empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     texts = id_and_text(docs)
     sketches = stage(texts.mapInArrow(partial(_sketch, rule=rule), _SKETCH_SCHEMA), "sketches")
     linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")

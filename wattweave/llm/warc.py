@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattweave.llm.batches import Batches
-from wattweave.llm.frames import with_group_values
+from wattweave.llm.frames import use_small_batches, with_group_values
 from wattweave.llm.warc_format import (
     PAGE_ID_FIELD,
     RESPONSE,
@@ -69,6 +69,7 @@ class Archive:
         Every attempt of a task writes files of its own, and only those that the index names count. The index
         appears at once when all is written, so a lost executor or a failed run damages nothing.
         """
+        use_small_batches(pages.sparkSession)
         folder = Folder(pages.sparkSession, path)
         payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
         url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
