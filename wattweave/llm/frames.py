@@ -31,8 +31,8 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """`doc_id` as a long and `text` as valid UTF-8, empty where it is null."""
-    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+    """`doc_id` as a long and `text` as a string, empty where it is null."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 

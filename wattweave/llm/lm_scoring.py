@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.llm.batches import Batches, bounds_of, split_words, text_blocks
-from wattweave.llm.frames import broadcast_model, id_and_text, sum_over_tasks
-from wattweave.llm.maxent import FAN_OUT, Features, MaxEnt
+from wattweave.llm.frames import broadcast_model, id_and_text, sum_over_tasks, use_small_batches
+from wattweave.llm.maxent import END, FAN_OUT, Features, MaxEnt
 from wattweave.operators.joins import join_lookup
 from wattweave.sources.scratch import stage
 
 SMOOTHING = 0.1
-END, RARE, _FIRST_WORD = 0, 1, 2
+RARE, _FIRST_WORD = END + 1, END + 2
 
 _BLOCK_BYTES = 4 << 20
-_PARTIAL_COUNT_BYTES = 24 << 20
+_PARTIAL_COUNT_BYTES = 12 << 20
 _FREQUENT_WORD_BYTES = 64
 
 
@@ -62,6 +62,7 @@ def fit_word_model(
     dealt into `steps` parts. For each part, all tasks descend from the same weights, and their changes are merged.
     The weights therefore depend a little on the partitioning; the counts do not.
     """
+    use_small_batches(docs.sparkSession)
     texts = id_and_text(docs)
     counted = texts.select("text").mapInArrow(_count_words, "word string, n long")
     counts = stage(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
@@ -103,7 +104,7 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
                     "doc_id": block["doc_id"],
                     "n_tokens": counts,
                     "base": np.add.reduceat(lexicon.log10_unigram[tokens], bounds[:-1]),
-                    "gain": np.add.reduceat(maxent.log10_gains(tokens, counts), bounds[:-1]),
+                    "gain": np.add.reduceat(maxent.log10_gains(tokens), bounds[:-1]),
                     "rare": pa.ListArray.from_arrays(bounds_of(tokens == RARE)[bounds].astype(np.int32), rare),
                 }
             )
@@ -158,8 +159,8 @@ def _merged_update(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt) -> np.nda
 
     def descend(batches: Batches) -> np.ndarray:
         own_lexicon, own_maxent = shared.value
-        return own_maxent.learn(own_lexicon.encode(b["text"])[:2] for b in text_blocks(batches, _BLOCK_BYTES))
+        return own_maxent.learn(own_lexicon.encode(b["text"])[0] for b in text_blocks(batches, _BLOCK_BYTES))
 
-    update = sum_over_tasks(texts, descend, (maxent.features.n_rows, FAN_OUT + 1), np.float32)
+    update = sum_over_tasks(texts, descend, (*maxent.features.shape, FAN_OUT + 1), np.float32)
     shared.destroy()
     return update

@@ -7,17 +7,20 @@ of the context. So the model with all weights 0 is the unigram model, and featur
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count, repeat
 from typing import NamedTuple
 
 import numpy as np
 
-from wattweave.llm.batches import GOLDEN, mix, ranges
+from wattweave.llm.batches import GOLDEN
 
 FAN_OUT = 8
+# The token that closes every text. It also stands for all that lies before a text.
+END = 0
 
-_STEP_TOKENS = 2048
+_SMALL_BATCH, _LARGE_BATCH = 2048, 32_768
 _LOGIT_LIMIT = 30
 
 
@@ -35,8 +38,8 @@ class Features:
     curvature: float = 0.5
 
     @property
-    def n_rows(self) -> int:
-        return len(self.templates) << self.bits
+    def shape(self) -> tuple[int, int]:
+        return len(self.templates), 1 << self.bits
 
 
 class ClassTree:
@@ -69,17 +72,20 @@ class ClassTree:
 
 
 class Choices(NamedTuple):
-    """A sparse batch with an entry per choice: its token, class, option taken, and a weight row per template."""
+    """A sparse batch with an entry per choice: its token, its class, and a weight row per template.
+
+    `taken` is the place of each option taken among the options of all entries.
+    """
 
     tokens: np.ndarray
     classes: np.ndarray
+    rows: list[np.ndarray]
     taken: np.ndarray
-    rows: np.ndarray
 
 
 @dataclass
 class MaxEnt:
-    """`uses` counts how often each row of `weights` has been trained."""
+    """`weights` are by template, row and option. `uses` counts how often each row has been trained."""
 
     tree: ClassTree
     features: Features
@@ -88,64 +94,74 @@ class MaxEnt:
 
     @classmethod
     def unigram(cls, masses: np.ndarray, features: Features) -> "MaxEnt":
-        weights = np.zeros((features.n_rows, FAN_OUT), np.float32)
-        return cls(ClassTree(masses), features, weights, np.zeros(features.n_rows))
+        weights = np.zeros((*features.shape, FAN_OUT), np.float32)
+        return cls(ClassTree(masses), features, weights, np.zeros(features.shape))
 
-    def log10_gains(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Per token of texts of these lengths: log10 of its probability in context over its unigram probability."""
+    def log10_gains(self, tokens: np.ndarray) -> np.ndarray:
+        """For each token of whole texts: log10 of its probability in context over its unigram probability."""
         gains = [np.empty(0)]
-        for batch in self._batches(tokens, counts):
-            ratios = self._probabilities(self.weights, batch).take(batch.taken)
-            ratios /= self.tree.shares.take(batch.classes * FAN_OUT + batch.taken % FAN_OUT)
-            gains.append(np.bincount(batch.tokens, np.log10(ratios)))
-        return np.concatenate(gains)
+        for batch in self._batches(tokens, repeat(_SMALL_BATCH)):
+            factors = _factors(self.weights, batch)
+            totals = factors * self.tree.shares.take(batch.classes, axis=0) @ np.ones(FAN_OUT, np.float32)
+            gains.append(np.bincount(batch.tokens, np.log(factors.take(batch.taken) / totals)))
+        return np.concatenate(gains) / math.log(10)
 
-    def learn(self, texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def learn(self, texts: Iterable[np.ndarray]) -> np.ndarray:
         """Take gradient steps on a copy of the weights, and return what `absorb` needs, summable over tasks.
 
-        Per row, that is its change times the precision that it has reached, followed by its new uses.
+        Per row, that is its change times the precision that it has reached, followed by its new uses. Batches
+        start small, while the weights still move fast, and then grow.
         """
         weights, uses = self.weights.copy(), self.uses.copy()
-        # Adding two weights at a time, as one complex number, halves the cost of the scattered updates.
-        pairs = weights.view(np.complex64).T
-        for tokens, counts in texts:
-            for batch in self._batches(tokens, counts):
-                gradient = -self._probabilities(weights, batch)
-                gradient.ravel()[batch.taken] += 1
-                np.add.at(uses, batch.rows.ravel(), 1.0)
-                for rows in batch.rows:
-                    steps = gradient / self._precision(uses[rows]).astype(np.float32)
-                    for pair, step in zip(pairs, steps.view(np.complex64).T, strict=True):
-                        np.add.at(pair, rows, step)
-        return np.column_stack([(weights - self.weights) * self._precision(uses), uses - self.uses])
+        sizes = (min(size, _LARGE_BATCH) for size in count(_SMALL_BATCH, _SMALL_BATCH // 4))
+        for batch in (batch for tokens in texts for batch in self._batches(tokens, sizes)):
+            odds = _factors(weights, batch)
+            odds *= self.tree.shares.take(batch.classes, axis=0)
+            # The product with a constant matrix puts each row's sum into all its columns.
+            odds /= odds @ np.full((FAN_OUT, FAN_OUT), -1, np.float32)
+            odds.ravel()[batch.taken] += 1
+            # Summed two options at a time, as complex numbers, the gradients of a table fit the processor's cache.
+            gradients = np.ascontiguousarray(odds.view(np.complex64).T)
+            for table, used, rows in zip(weights.view(np.complex64), uses, batch.rows, strict=True):
+                np.add.at(used, rows, 1.0)
+                rates = (1 / self._precision(used)).astype(np.complex64)
+                for options, gradient in zip(table.T, gradients, strict=True):
+                    sums = np.zeros(len(used), np.complex64)
+                    np.add.at(sums, rows, gradient)
+                    options += sums * rates
+        return np.dstack([(weights - self.weights) * self._precision(uses)[..., None], uses - self.uses])
 
     def absorb(self, update: np.ndarray) -> None:
         """Weighting by precision adds up the tasks' changes to a rare row, and averages those to a frequent one."""
-        self.uses += update[:, -1]
-        self.weights += update[:, :-1] / self._precision(self.uses)
+        self.uses += update[..., -1]
+        self.weights += update[..., :-1] / self._precision(self.uses)[..., None]
 
     def _precision(self, uses: np.ndarray) -> np.ndarray:
-        return (self.features.prior + self.features.curvature * uses)[:, None]
+        return (self.features.prior + self.features.curvature * uses).astype(np.float32)
 
-    def _batches(self, tokens: np.ndarray, counts: np.ndarray) -> Iterator[Choices]:
+    def _batches(self, tokens: np.ndarray, sizes: Iterator[int]) -> Iterator[Choices]:
         bits, templates = self.features.bits, self.features.templates
-        positions, contexts = ranges(0, counts), np.zeros((len(templates), len(tokens)), np.uint64)
-        for context, distances in zip(contexts, templates, strict=True):
-            for distance in distances:
-                earlier = np.where(positions >= distance, np.roll(tokens, distance) + 1, 0)
-                context[:] = mix(context + earlier.astype(np.uint64) + GOLDEN)
-        contexts = (contexts >> (64 - bits)).view(np.int64)
-        first_rows = np.arange(len(templates))[:, None] << bits
-        for start in range(0, len(tokens), _STEP_TOKENS):
-            paths = self.tree.paths.take(tokens[start : start + _STEP_TOKENS], axis=0)
+        earlier = {1: np.roll(tokens, 1).astype(np.uint32)}
+        for distance in range(1, max(map(max, templates))):
+            earlier[distance + 1] = np.where(earlier[1] == END, END, np.roll(earlier[distance], 1))
+        part = slice(0, 0)
+        while part.stop < len(tokens):
+            part = slice(part.stop, part.stop + next(sizes))
+            paths = self.tree.paths.take(tokens[part], axis=0)
             entries = np.flatnonzero(paths >= 0)
             owners, choices = entries // paths.shape[1], paths.take(entries).astype(np.int64)
-            classes = choices // FAN_OUT
-            rows = (contexts.take(start + owners, axis=1) + classes & (1 << bits) - 1) + first_rows
-            yield Choices(owners, classes, choices + (np.arange(len(choices)) - classes) * FAN_OUT, rows)
-
-    def _probabilities(self, weights: np.ndarray, batch: Choices) -> np.ndarray:
-        odds = np.exp(weights.take(batch.rows, axis=0).sum(axis=0).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT))
-        odds *= self.tree.shares.take(batch.classes, axis=0)
-        # The product with a matrix of ones puts each row's sum into all its columns.
-        return odds / (odds @ np.ones((FAN_OUT, FAN_OUT), np.float32))
+            classes, rows = choices // FAN_OUT, []
+            for distances in templates:
+                context = np.uint64(1)
+                for distance in distances:
+                    context = (context + earlier[distance][part]) * GOLDEN
+                rows.append(((context >> (64 - bits)).view(np.int64).take(owners) + classes) & ((1 << bits) - 1))
+            yield Choices(owners, classes, rows, choices + (np.arange(len(choices)) - classes) * FAN_OUT)
+
+
+def _factors(weights: np.ndarray, batch: Choices) -> np.ndarray:
+    """By how much the context multiplies the share of each option of each choice."""
+    logits = weights[0].take(batch.rows[0], axis=0)
+    for table, rows in zip(weights[1:], batch.rows[1:], strict=True):
+        logits += table.take(rows, axis=0)
+    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
