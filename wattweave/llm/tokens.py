@@ -8,16 +8,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattweave.llm.batches import Batches, binaries, bounds_of, flat_bytes, ranges, text_blocks
-from wattweave.llm.frames import id_and_text
+from wattweave.llm.frames import broadcast_model, id_and_text, use_small_batches
 
 ID_TYPE = np.dtype("<u4")
 
 _BLOCK_BYTES = 4 << 20
-_CACHE_BYTES = 16 << 20
+_CACHE_BYTES = 12 << 20
 _WORDS_PER_CALL = 256
+_BLANKS, _MARKS = " \n", ",."
+_IS_BLANK, _IS_MARK = (np.isin(np.arange(256), list(signs.encode())) for signs in (_BLANKS, _MARKS))
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
@@ -34,15 +37,15 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, max_tokens: int
     more than `max_tokens` is cut; its first piece takes what is left over. A null or empty text is the end id
     alone. Every row is a document, whether its id is null or repeats. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
     encoder_type = WordEncoder if WordEncoder.suits(json.loads(definition)) else Encoder
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A Python worker keeps a broadcast from task to task, and with it the words that the encoder has met.
+    encoder = broadcast_model(docs.sparkSession, encoder_type(definition))
 
     def cut(batches: Batches) -> Batches:
-        encoder = None
         for block in text_blocks(batches, _BLOCK_BYTES):
-            encoder = encoder or encoder_type(shared.value)
-            ids, counts = encoder.encode(block["text"])
+            ids, counts = encoder.value.encode(block["text"])
             n_pieces = counts // max_tokens + 1
             rows, piece = np.repeat(np.arange(len(block)), n_pieces), ranges(0, n_pieces)
             ends = counts[rows] % max_tokens + 1 + piece * max_tokens
@@ -57,21 +60,22 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, max_tokens: int
                 }
             )
 
-    return id_and_text(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class Encoder:
     """Any tokenizer, applied to whole texts."""
 
     def __init__(self, definition: str) -> None:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = (self.tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False) for text in texts)
         ids = [np.array(encoding.ids, ID_TYPE) for encoding in chain.from_iterable(encodings)]
         return np.concatenate(ids), np.array([len(own) for own in ids])
@@ -80,22 +84,22 @@ class Encoder:
 class WordEncoder(Encoder):
     """The same ids as `Encoder`, faster: only words that it has not met yet go through the tokenizer.
 
-    A byte-level tokenizer always starts a new token at a space that follows anything but white space, and looks
-    no further back. The stretches between such places, here called words, can therefore be encoded one by one.
+    A byte-level tokenizer always starts a new token at a blank that follows anything but white space, and at a
+    punctuation mark that follows a letter, and looks no further back. The stretches between such places, here
+    called words, can therefore be encoded one by one.
     """
 
     @staticmethod
     def suits(definition: dict) -> bool:
         splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+        added = definition["added_tokens"]
         return (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not (splitter["add_prefix_space"] or definition.get("normalizer"))
             and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
-            and not any(
-                token["lstrip"] or token["rstrip"] or " " in token["content"] or not token["content"].isascii()
-                for token in definition["added_tokens"]
-            )
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and all(sign.isascii() and sign not in _BLANKS + _MARKS for token in added for sign in token["content"])
         )
 
     def __init__(self, definition: str) -> None:
@@ -140,9 +144,11 @@ class WordEncoder(Encoder):
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 bytes, the end included: is it a space that certainly follows no white space?"""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, last_but_one = data[spaces - 1], data[spaces - 2]
+    """For each place in UTF-8 bytes, the end included: does a word certainly begin there?"""
+    places = np.flatnonzero(data[2:] <= ord(".")) + 2
+    first, last, last_but_one = data[places], data[places - 1], data[places - 2]
+    follows_no_space = (last > 0x20) & ((last < 0x80) | ~_IN_WIDE_SPACE[last_but_one])
+    follows_letter = (last | 0x20) - ord("a") < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (last > 0x20) & ((last < 0x80) | ~_IN_WIDE_SPACE[last_but_one])
+    is_cut[places] = _IS_BLANK[first] & follows_no_space | _IS_MARK[first] & follows_letter
     return is_cut
