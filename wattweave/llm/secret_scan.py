@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattweave.functions.numeric import uniform_draw
 from wattweave.llm.frames import id_and_text
 from wattweave.sources.scratch import stage
 
@@ -94,12 +95,14 @@ def fit_secret_model(
     texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("value", *_PLACES))
     labelled = findings.select(*texts, F.col("is_secret").cast("boolean"))
     labelled = stage(labelled.where("value != '' AND is_secret IS NOT NULL").distinct(), "findings")
-    (secret_share,) = labelled.agg(F.avg(F.col("is_secret").cast("double"))).first()
+    n_findings, secret_share = labelled.agg(F.count("*"), F.avg(F.col("is_secret").cast("double"))).first()
     if secret_share in (None, 0, 1):
         return SecretModel(dictionary, {}, ["0D" if secret_share == 0 else "1D"])
 
     cues = _cues(labelled, secret_share, n_cues)
-    sample = labelled.withColumn("lot", F.xxhash64(*labelled.columns)).orderBy("lot").limit(max_examples)
+    # Drawn before the limit, which would otherwise bring its number of rows from every partition into one task.
+    drawn = labelled.withColumn("lot", uniform_draw(*labelled.columns)).where(F.col("lot") < max_examples / n_findings)
+    sample = drawn.orderBy("lot").limit(max_examples)
     examples = sample.select(_features(dictionary, cues).alias("f"), F.col("is_secret").cast("double").alias("label"))
     examples = stage(examples, "examples").withColumn("features", array_to_vector(F.col("f")))
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=seed).fit(examples)
