@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import bag, words
 from wattweave.llm import components
 from wattweave.llm.batches import split_words, text_blocks
-from wattweave.llm.frames import TILE, in_tiles, sum_over_tasks, with_group_values
+from wattweave.llm.frames import TILE, in_tiles, most_frequent, sum_over_tasks, with_group_values
 
 
 @settings(deadline=None)
@@ -33,6 +33,12 @@ def test_a_hot_group_gets_its_values_in_many_tasks(spark):
     assert {n for n, _ in by_task} == {1000} and by_task.total() == 1000 and max(by_task.values()) < 400
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(1, {}), (2, {9: 2}), (4, {9: 2}), (5, {9: 2, 4: 3})])
+def test_the_most_frequent_stay_within_the_limit_and_part_no_tie(spark, limit, expected):
+    counts = spark.range(1).select(F.explode(F.lit([4, 9, 1, 4, 9, 4])).alias("count"))
+    assert bag(most_frequent(counts, "count", limit)) == {(count,): n for count, n in expected.items()}
+
+
 def test_every_pair_of_a_key_meets_in_exactly_one_small_tile(spark):
     left, right = (spark.range(n).selectExpr("id", "IF(id < 2, 1, 0) AS key") for n in (42, 62))
     left, right = in_tiles(left, right, "key", spread_by="id", share=F.lit(1 / 8))

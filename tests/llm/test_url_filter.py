@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import bag, prose, stored, with_clashes
+from wattweave.llm import url_filter
 from wattweave.llm.queries import URL_RULES
 from wattweave.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, platt_scaling, score_urls
 
@@ -54,7 +55,9 @@ def test_rules_decide_where_they_fit_and_teach_the_rest(spark):
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", judged._jdf.queryExecution().executedPlan().toString())
 
 
-def test_scores_equal_those_of_plain_witten_bell_models(spark):
+@pytest.mark.parametrize("broadcast_grams", [100_000, 8])
+def test_scores_equal_those_of_plain_witten_bell_models(spark, monkeypatch, broadcast_grams):
+    monkeypatch.setattr(url_filter, "_BROADCAST_GRAMS", broadcast_grams)
     labelled = stored(spark, sites(2, 60, {ALLOW: "good.org", BLOCK: "bad.com"}), PAGES)
     followers = defaultdict(Counter)
 

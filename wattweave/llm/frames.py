@@ -3,6 +3,7 @@
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,17 @@ def with_group_values(
     return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
+def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
+    """At most `limit` rows: all whose count in `column` reaches some bar. Rows that tie stay or go together.
+
+    Sorting and cutting would bring `limit` rows of every partition into one task. The bar is found among the
+    distinct counts instead, and counts that add up to N have fewer than sqrt(2 * N) of those.
+    """
+    levels = counts.groupBy(F.col(column).alias("level")).count().orderBy(F.desc("level")).limit(limit).collect()
+    n_fitting = sum(n_rows <= limit for n_rows in accumulate(size for _, size in levels))
+    return counts.where(F.col(column) >= levels[n_fitting - 1].level if n_fitting else F.lit(False))
+
+
 def in_tiles(
     left: DataFrame, right: DataFrame, key: str, *, spread_by: str, share: Column
 ) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattweave.llm.batches import Batches, bounds_of, split_words, text_blocks
-from wattweave.llm.frames import broadcast_model, id_and_text, sum_over_tasks, use_small_batches
+from wattweave.llm.frames import broadcast_model, id_and_text, most_frequent, sum_over_tasks, use_small_batches
 from wattweave.llm.maxent import END, FAN_OUT, Features, MaxEnt
 from wattweave.operators.joins import join_lookup
 from wattweave.sources.scratch import stage
@@ -68,7 +68,8 @@ def fit_word_model(
     counts = stage(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_texts = docs.count()
     n_distinct, n_words = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = _most_frequent(counts, frequent_words)
+    short = counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+    frequent = most_frequent(short, "n", frequent_words).toArrow().sort_by("word")
 
     own_counts = frequent["n"].to_numpy()
     # The rare class also holds one unseen word. The end is a seen token only if there was a text.
@@ -146,14 +147,6 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": known, "n": counts})
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` short words in order: all that reach some count. Fewer than sqrt(2 * tokens) counts differ."""
-    short = counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-    levels = short.groupBy("n").count().orderBy(F.desc("n")).limit(limit).toArrow()
-    fitting = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= limit]
-    return short.where(F.col("n") >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow().sort_by("word")
-
-
 def _merged_update(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt) -> np.ndarray:
     shared = broadcast_model(texts.sparkSession, (lexicon, maxent))
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattweave.llm.frames import unpack_row, whole_row
+from wattweave.llm.frames import most_frequent, unpack_row, whole_row
 from wattweave.operators.joins import join_lookup
 from wattweave.sources.scratch import stage
 
@@ -172,12 +172,12 @@ def _log_ratios(grams: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
 def _scores(urls: DataFrame, contexts: DataFrame, order: int, *carried: str) -> DataFrame:
     """The `key` and `score` of distinct URLs.
 
-    A fixed number of the most frequent grams is broadcast, so the characters that nearly all URLs share are
-    summed where they are. Only the others are shuffled, and none of those is frequent.
+    The most frequent grams, up to a fixed number, are broadcast, so the characters that nearly all URLs share
+    are summed where they are. Only the others are shuffled, and none of those is frequent.
     """
     positions = urls.withColumn("key", _key()).select("key", *carried, _grams(order).alias("gram"))
     ratios = stage(_log_ratios(positions.groupBy("gram").count(), contexts, order), "ratios")
-    frequent = ratios.orderBy(F.desc("count"), "gram").limit(_BROADCAST_GRAMS).drop("count")
+    frequent = most_frequent(ratios, "count", _BROADCAST_GRAMS).drop("count")
     looked_up = positions.join(F.broadcast(frequent), "gram", "left")
     others = looked_up.where("ratio IS NULL").drop("ratio").join(ratios.drop("count"), "gram")
     rated = looked_up.where("ratio IS NOT NULL").unionByName(others)
