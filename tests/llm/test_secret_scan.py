@@ -46,6 +46,18 @@ def test_the_forest_tells_held_out_secrets_from_every_harmless_kind(spark, model
     assert outcomes[True, False] + outcomes[False, True] <= 0.02 * outcomes.total()
 
 
+def test_keys_that_differ_from_harmless_codes_only_by_their_mark_are_found(spark):
+    chance = random.Random(5)
+
+    def codes(count: int):
+        marks = ("QZKY", "") * count
+        values = (mark + "".join(chance.choices(string.ascii_uppercase, k=20 - len(mark))) for mark in marks)
+        return small_table(spark, [(value, "", "", "", value.startswith("QZKY")) for value in values], FINDINGS)
+
+    rated = rate_candidates(codes(100), fit_secret_model(codes(200)))
+    assert bag(rated.selectExpr("is_secret", "probability >= 0.5")) == {(True, True): 100, (False, False): 100}
+
+
 def test_candidates_are_located_in_whole_texts(spark):
     key, chance = made_up_key(random.Random(2)), random.Random(3)
     texts = [*ODD_TEXTS, key, f'😀 é pass: "hunter2!!"\n{key} {key}==', f"{prose(chance, 50_000)} {key}", "A1" * 40_000]

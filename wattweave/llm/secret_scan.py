@@ -39,6 +39,9 @@ DICTIONARY = tuple(
 _CONTEXT_CHARACTERS = 48
 _NEIGHBOURS = 3
 _PLACES = ("before", "after", "path")
+# Issuers mark their keys with a few fixed characters, so the start of a value counts as a word of its own.
+_CUE_PLACES = (*_PLACES, "value")
+_MARK_LENGTHS = (4, 3)
 _CHARACTER_CLASSES = ("[0-9]", "[a-z]", "[A-Z]", "[0-9a-fA-F]")
 _CUE_Z_SCORE = 2.0
 
@@ -87,10 +90,10 @@ def fit_secret_model(
 ) -> SecretModel:
     """Learn from rows with `value`, `before`, `after`, `path` and the label `is_secret`.
 
-    The `n_cues` most telling neighbouring and path words come from all findings. The forest sees at most
-    `max_examples` distinct ones, chosen by hash, so the model does not depend on the partitioning. Rows without
-    a label or a value teach nothing, and other nulls are empty. With nothing to learn from, the model takes
-    every candidate for a secret.
+    The `n_cues` most telling neighbouring words, path words and starts of values come from all findings. The
+    forest sees at most `max_examples` distinct ones, chosen by hash, so the model does not depend on the
+    partitioning. Rows without a label or a value teach nothing, and other nulls are empty. With nothing to learn
+    from, the model takes every candidate for a secret.
     """
     texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("value", *_PLACES))
     labelled = findings.select(*texts, F.col("is_secret").cast("boolean"))
@@ -123,7 +126,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", thre
 
 
 def _words(place: str) -> Column:
-    """The lower-case words of the path, or those nearest to the candidate on its line, nearest first."""
+    """The starts of the value, or in lower case the words of the path or of the candidate's line, nearest first."""
+    if place == "value":
+        return F.array(*(F.left(place, F.lit(length)) for length in _MARK_LENGTHS))
     line = {"before": F.substring_index(place, "\n", -1), "after": F.substring_index(place, "\n", 1)}.get(place, place)
     parted = F.lower(F.regexp_replace(line, "(?<=[a-z])(?=[A-Z])", " "))
     words = F.regexp_extract_all(parted, F.lit(r"\p{L}+"), 0)
@@ -132,7 +137,7 @@ def _words(place: str) -> Column:
 
 def _cues(labelled: DataFrame, secret_share: float, limit: int) -> dict[tuple[str, bool], list[str]]:
     """The words beside which the share of secrets lies the most standard errors from the overall one."""
-    places = F.create_map(*(part for place in _PLACES for part in (F.lit(place), F.array_distinct(_words(place)))))
+    places = F.map_from_arrays(F.lit(list(_CUE_PLACES)), F.array(*map(F.array_distinct, map(_words, _CUE_PLACES))))
     words = labelled.select("is_secret", F.explode(places).alias("place", "word")).withColumn("word", F.explode("word"))
     n = F.count("*")
     z = (F.count_if("is_secret") - n * secret_share) / F.sqrt(n * secret_share * (1 - secret_share))
@@ -162,7 +167,7 @@ def _features(dictionary: Sequence[str], cues: Mapping[tuple[str, bool], Sequenc
         *map(per_character, ("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+", "[a-zA-Z][0-9]", "[a-z][A-Z]", r"(.)(?=\1)")),
         1 - F.length(F.regexp_replace(value, f"(?i){longest_first}", "")) / length,
         F.col("before").rlike(r"""[=:] ?["']?\z"""),
-        *(nearness(place, speaks_for) for place in _PLACES for speaks_for in (True, False)),
+        *(nearness(place, speaks_for) for place in _CUE_PLACES for speaks_for in (True, False)),
     ]
     return F.array(*(feature.cast("double") for feature in features))
 
