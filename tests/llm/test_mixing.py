@@ -72,6 +72,15 @@ def test_sources_meet_their_targets_in_words_and_documents(spark, block_docs):
     assert bag(mixed, "doc_id") == Counter((row.doc_id,) for row in plan.collect() for _ in range(row.copies))
 
 
+def test_many_rows_that_are_alike_share_their_copies_under_any_partitioning(spark):
+    docs = stored(spark, [*[(7, "the same", None, "a")] * 200, *((None, f"text {n}", None, None) for n in range(400))])
+    copies = [*((7, "a", 2, 1 + n % 2) for n in range(200)), *((None, None, 2, int(n < 30)) for n in range(400))]
+    plan = small_table(spark, copies, "doc_id long, source string, size long, copies long")
+    mixed = bag(apply_mix(docs, plan), "text")
+    assert mixed == bag(apply_mix(docs.repartition(5), plan), "text")
+    assert mixed.pop(("the same",)) == 300 and list(mixed.values()) == [1] * 30
+
+
 def test_weights_repeat_over_sources_by_code_point_with_null_last(spark):
     docs = stored(spark, [(0, "", None, source) for source in ("é", None, "a10", "Z", "a2", "a2", "")])
     assert dict(bag(cyclic_weights(docs)).keys()) == {"": 5, "Z": 2, "a10": 1, "a2": 5, "é": 2, None: 1}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wattweave.llm.batches import split_words, text_blocks
 from wattweave.llm.frames import use_small_batches, whole_row
 from wattweave.operators.joins import join_lookup, union_all
+from wattweave.operators.ordered import rank_large_groups
 from wattweave.sources.scratch import stage
 
 LANDING_DOCS = 8
@@ -84,16 +85,27 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of `docs` as often as its `plan_mix` takes it, with all its columns as they were.
 
-    Rows that agree in id, source and size are alike to the plan, and share their copies evenly.
+    Rows that agree in id, source and size are alike to the plan, and share their copies evenly. However many
+    they are, they never meet in one task. `docs` is read a second time only if such a share has a remainder.
     """
     shares = plan.groupBy(F.struct("doc_id", "source", "size").alias("unit")).agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("n_rows")
+        F.expr("INT(sum(copies) DIV count(*))").alias("copies"), (F.sum("copies") % F.count("*")).alias("spare")
     )
+    shares = stage(shares, "shares")
     rows = docs.select(F.struct("doc_id", "source", word_count("text").alias("size")).alias("unit"), whole_row())
-    turn = F.row_number().over(Window.partitionBy("unit").orderBy("row.text"))
-    own_copies = F.floor((F.col("copies") + F.col("n_rows") - turn) / F.col("n_rows")).cast("int")
-    counted = rows.join(shares, "unit").select("row", own_copies.alias("copies"))
-    return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    counted = join_lookup(rows, shares.where("copies > 0"), ["unit"], "inner")
+    taken = counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row")
+    if not (uneven := shares.where("spare > 0")).isEmpty():
+        taken = taken.union(_spare_copies(join_lookup(rows, uneven, ["unit"], "inner")))
+    return taken.select("row.*")
+
+
+def _spare_copies(rows: DataFrame) -> DataFrame:
+    """The first `spare` rows of each `unit` by a hash of their text. Places spread equal texts over tasks."""
+    placed = stage(rows.withColumn("place", F.monotonically_increasing_id()), "alike")
+    in_order = placed.orderBy(F.xxhash64("row.text"), "place")
+    ranked = rank_large_groups(in_order, ["unit"], F.monotonically_increasing_id(), "turn")
+    return ranked.where("turn <= spare").select("row")
 
 
 def _join_by_source(rows: DataFrame, lookup: DataFrame) -> DataFrame:
