@@ -13,20 +13,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattweave.columns import FEATURES, READING_KEY, SERIES, TARGET, TIME
+from wattweave.columns import CALENDAR, FEATURES, READING_KEY, SERIES, TARGET, TIME, UNIT
 from wattweave.functions.numeric import all_present
 from wattweave.functions.scales import LOG, Scale
+from wattweave.operators.enrich import unpack_weather
+from wattweave.operators.lags import with_lags
+from wattweave.operators.readings import with_calendar
 from wattweave.period import Period
-from wattweave.plans.analysis import analysis_table
-from wattweave.plans.features import training_features
+from wattweave.plans.analysis import packed_analysis
+from wattweave.plans.features import model_input
 from wattweave.sources.base import Source
 from wattweave.sources.schemas import METER_READINGS
-from wattweave.sources.scratch import pin
+from wattweave.sources.scratch import pin, scratch_scope, stage
 
 VECTOR = "features"
 
 _SMALL_PARTITION_ROWS = 20_000
 _LARGE_PARTITION_ROWS = 2_000_000
+_TASKS_PER_CORE = 4
 
 
 def feature_vector(features: Sequence[str] = FEATURES) -> Column:
@@ -47,6 +51,12 @@ def examples_of(spread: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     return pin(complete.select(*READING_KEY, TARGET, feature_vector(features)))
 
 
+def fits_at_once(examples: DataFrame) -> int:
+    """How many fits keep the cores busy. Each caches its own copy of its rows, so more would only fill the disk."""
+    tasks = _TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(tasks / max(1, examples.rdd.getNumPartitions()))
+
+
 def training_examples(
     source: Source, end_year: int | None = None, scale: Scale = LOG, before: date | None = None
 ) -> DataFrame:
@@ -54,7 +64,14 @@ def training_examples(
 
     `end_year` leaves that year and later ones out altogether. `before` only keeps later days from being learned.
     """
-    # Spreading first lets the lag window use the same shuffle.
-    analysis = spread_by_series(analysis_table(source, end_year), source.read(METER_READINGS).count())
-    known = analysis.where(Period.before(before).holds_time(TIME)) if before else analysis
-    return examples_of(training_features(known, scale))
+    with scratch_scope(source.spark):
+        packed, national = packed_analysis(source, end_year)
+        known = packed.where(Period.before(before).holds_time(TIME)) if before else packed
+        # Once the rows are staged, the shuffles behind them can go. The lag window shares the one that spreads them.
+        spread = spread_by_series(stage(known.drop(*CALENDAR), "analysis"), source.read(METER_READINGS).count())
+        lagged = with_lags(spread)
+        is_complete = all_present(name for name in lagged.columns if name != UNIT) & scale.forward(TARGET).isNotNull()
+        # What follows from a row's hour would double the checkpoint, and is cheap to add on each pass.
+        kept = pin(lagged.where(is_complete).sortWithinPartitions(*READING_KEY))
+    features = model_input(with_calendar(unpack_weather(kept, pin(national))), scale)
+    return features.select(*READING_KEY, TARGET, feature_vector())

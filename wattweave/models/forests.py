@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattweave.columns import FEATURES, FLOW, FLOW_NAMES, PREDICTION, TARGET
 from wattweave.functions.scales import LOG, SCALES, Scale
-from wattweave.models.examples import VECTOR, feature_vector
+from wattweave.models.examples import VECTOR, feature_vector, fits_at_once
 from wattweave.session import concurrently, small_table
 from wattweave.sources.folders import Versions
 
@@ -78,7 +78,7 @@ class FlowModels:
             return forest.fit(examples.where(F.col(FLOW) == flow))
 
         flows = sorted(flow for (flow,) in examples.select(FLOW).distinct().collect())
-        return cls(concurrently(examples.sparkSession, fit_flow, flows), scale)
+        return cls(concurrently(examples.sparkSession, fit_flow, flows, fits_at_once(examples)), scale)
 
     def estimate(self, examples: DataFrame) -> DataFrame:
         """Add each example's `estimate` on the models' scale, from the forest of its own flow."""

@@ -2,7 +2,7 @@
 
 Every feed is reduced to one row per join key first. Prices and national weather then have at most 24 rows
 per block and are broadcast. Capacity and county weather grow with the data, and one county can hold a large
-share of it, so they go through `join_lookup`.
+share of it, so they go through `join_lookup`, or through a `join` that shares the next step's shuffle.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattweave.columns import BLOCK, CAPACITY, COUNTY_WEATHER, GAS_PRICES, POWER_PRICE, SEGMENT, SERIES, TIME
 from wattweave.functions.clock import hour_of_day
 from wattweave.operators import weather
-from wattweave.operators.joins import join_lookup
+from wattweave.operators.joins import LookupJoin, join_lookup
 from wattweave.operators.ordered import fill_small_groups
 
 
@@ -52,9 +52,11 @@ def power_by_block(electricity: DataFrame, shift: int = SAME_DAY.power) -> DataF
     return _by_block(hours, shift, ["hour"], "power_time", [POWER_PRICE])
 
 
-def with_capacity(readings: DataFrame, capacity: DataFrame, shift: int = SAME_DAY.capacity) -> DataFrame:
+def with_capacity(
+    readings: DataFrame, capacity: DataFrame, shift: int = SAME_DAY.capacity, join: LookupJoin = join_lookup
+) -> DataFrame:
     """Add the consumption points and installed kilowatts of each reading's segment and block."""
-    return join_lookup(readings, capacity_by_block(capacity, shift), [*SEGMENT, BLOCK])
+    return join(readings, capacity_by_block(capacity, shift), [*SEGMENT, BLOCK])
 
 
 def with_gas(readings: DataFrame, gas: DataFrame, shift: int = SAME_DAY.gas, block: str = BLOCK) -> DataFrame:
@@ -74,7 +76,7 @@ def with_power_of_hour(readings: DataFrame, power: DataFrame, shift: int = SAME_
     return readings.join(F.broadcast(prices.drop("forecast_date")), [BLOCK, TIME], "left")
 
 
-def with_packed_weather(readings: DataFrame, totals: DataFrame) -> DataFrame:
+def with_packed_weather(readings: DataFrame, totals: DataFrame, join: LookupJoin = join_lookup) -> DataFrame:
     """Add, from `hourly_totals`, the weather of the latest hour known in a reading's block at the same `hour` of day.
 
     Each set of eight means is present or missing as a whole, so it travels as one column until
@@ -85,14 +87,13 @@ def with_packed_weather(readings: DataFrame, totals: DataFrame) -> DataFrame:
     latest = F.struct(*(F.expr(f"max_by({name}, hour_start) AS {name}") for name in COUNTY_WEATHER))
     county_hours = weather.with_blocks(weather.county_means(totals), totals).groupBy("county", BLOCK, "hour")
     counties = county_hours.agg(latest.alias("county_weather"))
-    with_county = join_lookup(readings, counties, ["county", BLOCK, "hour"])
+    with_county = join(readings, counties, ["county", BLOCK, "hour"])
     return with_county.join(F.broadcast(national), [BLOCK, "hour"], "left")
 
 
-def unpack_weather(packed: DataFrame, totals: DataFrame) -> DataFrame:
-    """Replace the two columns of `with_packed_weather` by the sixteen means."""
-    national = weather.national_means(totals).withColumnRenamed("hour_start", "weather_hour")
-    joined = packed.join(F.broadcast(national), "weather_hour", "left")
+def unpack_weather(packed: DataFrame, national: DataFrame) -> DataFrame:
+    """Replace the two columns of `with_packed_weather` by the sixteen means, given the `national_means`."""
+    joined = packed.join(F.broadcast(national.withColumnRenamed("hour_start", "weather_hour")), "weather_hour", "left")
     return joined.select("*", "county_weather.*").drop("weather_hour", "county_weather")
 
 
