@@ -2,6 +2,8 @@
 
 import re
 import time
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.rows import meter_rows, reading, values
 from wattweave.columns import FEATURES, NATIONAL_WEATHER, TIME
+from wattweave.jobs import training
 from wattweave.models import examples
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
@@ -102,3 +105,22 @@ def test_a_long_step_gives_back_its_shuffle_files(monkeypatch, spark, keep):
         time.sleep(0.1)
     assert not shuffle_files() - earlier
     assert kept.count() == 100
+
+
+def test_the_examples_of_the_first_models_are_gone_before_scoring_begins(monkeypatch, spark, source, warehouse):
+    def checkpoints() -> set[Path]:
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+    def fit_for_long(rows, forest, scale):
+        monkeypatch.setattr(scratch, "_LONG_STEP_SECONDS", 0)
+        assert checkpoints() - earlier
+        return training.FlowModels({})
+
+    scratch.pin(spark.range(1))
+    earlier = checkpoints()
+    monkeypatch.setattr(training.FlowModels, "fit", fit_for_long)
+    training.fit_first_models(source, warehouse)
+    deadline = time.monotonic() + 10
+    while checkpoints() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not checkpoints() - earlier
