@@ -16,6 +16,7 @@ from wattweave.jobs import training
 from wattweave.models import examples
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
+from wattweave.queries import tables
 from wattweave.sources import scratch
 
 
@@ -124,3 +125,9 @@ def test_the_examples_of_the_first_models_are_gone_before_scoring_begins(monkeyp
     while checkpoints() - earlier and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not checkpoints() - earlier
+
+
+def test_training_features_are_kept_as_compact_parquet(spark, awkward_dir, writes):
+    files = tables.training_features(spark, awkward_dir).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
+    assert sum(shuffles_of("is_consumption", plan) for plan in writes.values()) == 3
