@@ -10,10 +10,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import meter_rows, reading, values
+from tests.rows import at, meter_rows, reading, values
 from wattweave.columns import FEATURES, NATIONAL_WEATHER, TIME
 from wattweave.jobs import training
-from wattweave.models import examples, metrics
+from wattweave.models import examples, metrics, validation
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
 from wattweave.queries import tables
@@ -138,3 +138,25 @@ def test_drift_sums_up_each_table_ahead_of_the_comparison(plan_of, spark):
     drift = metrics.feature_drift(rows, rows)
     assert "posexplode" not in plan_of(drift)
     assert values(drift, "shift") == [0] * len(FEATURES)
+
+
+@pytest.fixture
+def fits_side_by_side(monkeypatch, spark):
+    """How many fits a module would start together on examples that fill the cluster. None is run."""
+
+    def count(module, judge) -> int:
+        def stop(spark, action, items, at_once=8):
+            raise InterruptedError(at_once)
+
+        monkeypatch.setattr(module, "concurrently", stop)
+        rows = meter_rows(spark, [reading(day, day=day) for day in range(40)])
+        spread = rows.repartition(4 * spark.sparkContext.defaultParallelism)
+        with pytest.raises(InterruptedError) as stopped:
+            judge(spread.select("*", examples.feature_vector(["target"])))
+        return stopped.value.args[0]
+
+    return count
+
+
+def test_a_large_backtest_caches_the_rows_of_one_fit_at_a_time(fits_side_by_side):
+    assert fits_side_by_side(validation, lambda rows: validation.backtest(rows, at(day=5).date())) == 1
