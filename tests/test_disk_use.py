@@ -160,3 +160,9 @@ def fits_side_by_side(monkeypatch, spark):
 
 def test_a_large_backtest_caches_the_rows_of_one_fit_at_a_time(fits_side_by_side):
     assert fits_side_by_side(validation, lambda rows: validation.backtest(rows, at(day=5).date())) == 1
+
+
+@pytest.mark.parametrize("require_target", [True, False])
+def test_serving_shuffles_its_readings_twice_and_their_lags_once(plan_of, source, require_target):
+    plan = plan_of(features.serving_features(source, require_target=require_target))
+    assert (shuffles_of("is_consumption", plan), shuffles_of("target_2_days_ago", plan)) == (2, 1)
