@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.rows import at, meter_rows, reading, values
 from wattweave.columns import FEATURES, NATIONAL_WEATHER, TIME
-from wattweave.jobs import training
+from wattweave.jobs import scoring, training
 from wattweave.models import examples, metrics, validation
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
 from wattweave.queries import tables
 from wattweave.sources import scratch
+from wattweave.sources.warehouse import SCORED_FEATURES
 
 
 def shuffles_of(column: str, plan: str) -> int:
@@ -166,3 +167,10 @@ def test_a_large_backtest_caches_the_rows_of_one_fit_at_a_time(fits_side_by_side
 def test_serving_shuffles_its_readings_twice_and_their_lags_once(plan_of, source, require_target):
     plan = plan_of(features.serving_features(source, require_target=require_target))
     assert (shuffles_of("is_consumption", plan), shuffles_of("target_2_days_ago", plan)) == (2, 1)
+
+
+def test_batch_scores_reach_one_file_a_day_without_being_shuffled(source, with_models, writes):
+    scoring.score_all(source, with_models)
+    table = with_models.day_table(SCORED_FEATURES)
+    assert [shuffles_of("target_predicting", plan) for plan in writes.values()] == [0]
+    assert len(table.read().inputFiles()) == len(table.days()) > 0
