@@ -2,6 +2,7 @@
 
 import re
 import time
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.rows import at, meter_rows, reading, values
 from wattweave.columns import FEATURES, NATIONAL_WEATHER, TIME
-from wattweave.jobs import scoring, training
+from wattweave.jobs import day_ahead, scoring, training
 from wattweave.models import examples, metrics, validation
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
@@ -109,7 +110,8 @@ def test_a_long_step_gives_back_its_shuffle_files(monkeypatch, spark, keep):
     assert kept.count() == 100
 
 
-def test_the_examples_of_the_first_models_are_gone_before_scoring_begins(monkeypatch, spark, source, warehouse):
+@pytest.mark.parametrize("fit", [training.fit_first_models, partial(day_ahead.fit_day_ahead_models, day="2022-01-03")])
+def test_the_examples_of_the_first_models_are_gone_before_scoring_begins(monkeypatch, spark, source, warehouse, fit):
     def checkpoints() -> set[Path]:
         return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
 
@@ -121,7 +123,7 @@ def test_the_examples_of_the_first_models_are_gone_before_scoring_begins(monkeyp
     scratch.pin(spark.range(1))
     earlier = checkpoints()
     monkeypatch.setattr(training.FlowModels, "fit", fit_for_long)
-    training.fit_first_models(source, warehouse)
+    fit(source, warehouse)
     deadline = time.monotonic() + 10
     while checkpoints() - earlier and time.monotonic() < deadline:
         time.sleep(0.1)
