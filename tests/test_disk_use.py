@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import at, meter_rows, reading, values
-from wattweave.columns import FEATURES, NATIONAL_WEATHER, TIME
+from wattweave.columns import FEATURES, MODEL_COLUMNS, NATIONAL_WEATHER, TIME
 from wattweave.jobs import day_ahead, scoring, training
 from wattweave.models import examples, metrics, validation
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
 from wattweave.queries import tables
 from wattweave.sources import scratch
+from wattweave.sources.csv import write_csv
 from wattweave.sources.warehouse import SCORED_FEATURES
 
 
@@ -176,3 +177,12 @@ def test_batch_scores_reach_one_file_a_day_without_being_shuffled(source, with_m
     table = with_models.day_table(SCORED_FEATURES)
     assert [shuffles_of("target_predicting", plan) for plan in writes.values()] == [0]
     assert len(table.read().inputFiles()) == len(table.days()) > 0
+
+
+def test_the_feature_table_is_seeded_from_compressed_files_without_a_shuffle(spark, tmp_path, warehouse, writes):
+    rows = spark.range(1, 4).select(*(F.col("id").alias(name) for name in MODEL_COLUMNS))
+    write_csv(rows.withColumn("year", F.lit(2022)), str(tmp_path / "seed"), "gzip")
+    training.seed_feature_table(str(tmp_path / "seed"), warehouse)
+    assert list((tmp_path / "seed").glob("*.csv.gz"))
+    assert [shuffles_of("target", plan) for plan in writes.values()] == [0]
+    assert values(warehouse.day_table(SCORED_FEATURES).read(), "target", TIME) == [1, 2, 3]
