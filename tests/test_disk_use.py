@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows
 from tests.rows import at, meter_rows, reading, values
 from wattweave.columns import FEATURES, MODEL_COLUMNS, NATIONAL_WEATHER, TIME
 from wattweave.jobs import day_ahead, scoring, training
-from wattweave.models import examples, metrics, validation
+from wattweave.models import examples, families, metrics, validation
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
 from wattweave.queries import tables
@@ -186,3 +186,7 @@ def test_the_feature_table_is_seeded_from_compressed_files_without_a_shuffle(spa
     assert list((tmp_path / "seed").glob("*.csv.gz"))
     assert [shuffles_of("target", plan) for plan in writes.values()] == [0]
     assert values(warehouse.day_table(SCORED_FEATURES).read(), "target", TIME) == [1, 2, 3]
+
+
+def test_large_model_families_cache_the_rows_of_one_fit_at_a_time(fits_side_by_side):
+    assert fits_side_by_side(families, families.compare_families) == 1
