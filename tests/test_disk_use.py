@@ -18,6 +18,7 @@ from wattweave.models import examples, families, metrics, validation
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
 from wattweave.queries import tables
+from wattweave.queries.scoring import pending_reading_forecasts
 from wattweave.sources import scratch
 from wattweave.sources.csv import write_csv
 from wattweave.sources.warehouse import SCORED_FEATURES
@@ -190,3 +191,8 @@ def test_the_feature_table_is_seeded_from_compressed_files_without_a_shuffle(spa
 
 def test_large_model_families_cache_the_rows_of_one_fit_at_a_time(fits_side_by_side):
     assert fits_side_by_side(families, families.compare_families) == 1
+
+
+def test_forecasting_pending_readings_adds_one_join_to_serving(monkeypatch, plan_of, spark, awkward_dir):
+    monkeypatch.setattr(training, "fit_from_feeds", lambda *_: training.FlowModels({}))
+    assert shuffles_of("is_consumption", plan_of(pending_reading_forecasts(spark, awkward_dir))) == 4
