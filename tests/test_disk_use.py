@@ -1,6 +1,7 @@
 """What keeps large jobs within their disk: few shuffles of the readings, compact copies, and none kept too long."""
 
 import re
+import threading
 import time
 from functools import partial
 from pathlib import Path
@@ -14,6 +15,7 @@ from tests.compare import assert_same_rows
 from tests.rows import at, meter_rows, reading, values
 from wattweave.columns import FEATURES, MODEL_COLUMNS, NATIONAL_WEATHER, TIME
 from wattweave.jobs import day_ahead, scoring, training
+from wattweave.jobs.analysis import store_flow_report
 from wattweave.models import examples, families, metrics, validation
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
@@ -196,3 +198,16 @@ def test_large_model_families_cache_the_rows_of_one_fit_at_a_time(fits_side_by_s
 def test_forecasting_pending_readings_adds_one_join_to_serving(monkeypatch, plan_of, spark, awkward_dir):
     monkeypatch.setattr(training, "fit_from_feeds", lambda *_: training.FlowModels({}))
     assert shuffles_of("is_consumption", plan_of(pending_reading_forecasts(spark, awkward_dir))) == 4
+
+
+def test_the_tables_of_a_flow_report_are_built_in_turn(monkeypatch, spark, warehouse):
+    rows, threads = spark.range(1).withColumn("kind", F.lit("outlier")), []
+
+    def build(*arguments, **options):
+        threads.append(threading.current_thread())
+        return rows
+
+    for name in ("flow_report", "factors.factor_series", "conditions.condition_series", "compare_overall"):
+        monkeypatch.setattr(f"wattweave.jobs.analysis.{name}", build)
+    assert_same_rows(store_flow_report(rows, warehouse, 0), rows)
+    assert threads == [threading.current_thread()] * 4
