@@ -1,6 +1,7 @@
 """What keeps large jobs within their disk: few shuffles of the readings, compact copies, and none kept too long."""
 
 import re
+import shutil
 import threading
 import time
 from functools import partial
@@ -23,7 +24,10 @@ from wattweave.queries import tables
 from wattweave.queries.scoring import pending_reading_forecasts
 from wattweave.sources import scratch
 from wattweave.sources.csv import write_csv
+from wattweave.sources.schemas import METER_READINGS
 from wattweave.sources.warehouse import SCORED_FEATURES
+from wattweave.streaming.runner import landing_stream
+from wattweave.streaming.scoring import follow_scores
 
 
 def shuffles_of(column: str, plan: str) -> int:
@@ -211,3 +215,12 @@ def test_the_tables_of_a_flow_report_are_built_in_turn(monkeypatch, spark, wareh
         monkeypatch.setattr(f"wattweave.jobs.analysis.{name}", build)
     assert_same_rows(store_flow_report(rows, warehouse, 0), rows)
     assert threads == [threading.current_thread()] * 4
+
+
+def test_streamed_scores_are_stored_without_being_shuffled(spark, source, tmp_path, with_models, writes):
+    (tmp_path / "landing").mkdir()
+    shutil.copy(source.path(METER_READINGS), tmp_path / "landing")
+    stream = landing_stream(spark, str(tmp_path / "landing"), METER_READINGS, "parquet")
+    follow_scores(stream, source, with_models).awaitTermination()
+    assert with_models.day_table(SCORED_FEATURES).days()
+    assert not any(shuffles_of("target_predicting", plan) for plan in writes.values())
