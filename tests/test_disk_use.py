@@ -18,6 +18,7 @@ from wattweave.columns import FEATURES, MODEL_COLUMNS, NATIONAL_WEATHER, TIME
 from wattweave.jobs import day_ahead, scoring, training
 from wattweave.jobs.analysis import store_flow_report
 from wattweave.models import examples, families, metrics, validation
+from wattweave.models.forests import Forest
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
 from wattweave.queries import tables
@@ -224,3 +225,16 @@ def test_streamed_scores_are_stored_without_being_shuffled(spark, source, tmp_pa
     follow_scores(stream, source, with_models).awaitTermination()
     assert with_models.day_table(SCORED_FEATURES).days()
     assert not any(shuffles_of("target_predicting", plan) for plan in writes.values())
+
+
+def test_retraining_keeps_the_examples_of_one_flow_at_a_time(monkeypatch, spark, warehouse, all_scores):
+    flows = []
+
+    def examples_of(rows):
+        flows.append(set(values(rows, "is_consumption")))
+        return examples.examples_of(rows)
+
+    monkeypatch.setattr(training, "examples_of", examples_of)
+    training.store_unscored(spark.createDataFrame(all_scores), warehouse)
+    assert sum(values(training.retrain(warehouse, Forest(trees=1, depth=1)), "n_rows")) == all_scores.num_rows
+    assert flows == [{0}, {1}]
