@@ -17,7 +17,7 @@ from tests.rows import at, meter_rows, reading, values
 from wattweave.columns import FEATURES, MODEL_COLUMNS, NATIONAL_WEATHER, TIME
 from wattweave.jobs import day_ahead, scoring, training
 from wattweave.jobs.analysis import store_flow_report
-from wattweave.models import examples, families, metrics, validation
+from wattweave.models import examples, families, feature_sets, metrics, validation
 from wattweave.models.forests import Forest
 from wattweave.operators import joins, readings
 from wattweave.plans import analysis, features
@@ -238,3 +238,9 @@ def test_retraining_keeps_the_examples_of_one_flow_at_a_time(monkeypatch, spark,
     training.store_unscored(spark.createDataFrame(all_scores), warehouse)
     assert sum(values(training.retrain(warehouse, Forest(trees=1, depth=1)), "n_rows")) == all_scores.num_rows
     assert flows == [{0}, {1}]
+
+
+def test_large_feature_sets_cache_the_rows_of_one_fit_at_a_time(monkeypatch, fits_side_by_side):
+    monkeypatch.setattr(feature_sets, "spread_by_series", lambda rows, _: rows)
+    monkeypatch.setitem(feature_sets.FEATURE_SETS, "all", ("county",))
+    assert fits_side_by_side(feature_sets, lambda rows: feature_sets.compare_overall(rows, 40)) == 1
