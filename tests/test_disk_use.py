@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.rows import at, meter_rows, reading, values
 from wattweave.columns import FEATURES, MODEL_COLUMNS, NATIONAL_WEATHER, TIME
-from wattweave.jobs import day_ahead, scoring, training
+from wattweave.jobs import day_ahead, deliveries, scoring, training
 from wattweave.jobs.analysis import store_flow_report
 from wattweave.models import examples, families, feature_sets, metrics, validation
 from wattweave.models.forests import Forest
@@ -26,7 +26,7 @@ from wattweave.queries.scoring import pending_reading_forecasts
 from wattweave.sources import scratch
 from wattweave.sources.csv import write_csv
 from wattweave.sources.schemas import METER_READINGS
-from wattweave.sources.warehouse import SCORED_FEATURES
+from wattweave.sources.warehouse import CURRENT_READINGS, SCORED_FEATURES
 from wattweave.streaming.runner import landing_stream
 from wattweave.streaming.scoring import follow_scores
 
@@ -244,3 +244,10 @@ def test_large_feature_sets_cache_the_rows_of_one_fit_at_a_time(monkeypatch, fit
     monkeypatch.setattr(feature_sets, "spread_by_series", lambda rows, _: rows)
     monkeypatch.setitem(feature_sets.FEATURE_SETS, "all", ("county",))
     assert fits_side_by_side(feature_sets, lambda rows: feature_sets.compare_overall(rows, 40)) == 1
+
+
+def test_one_shuffle_chooses_versions_and_lays_them_out_by_day(source, warehouse, writes):
+    deliveries.upsert_readings(source.read(METER_READINGS), warehouse)
+    table = warehouse.day_table(CURRENT_READINGS)
+    assert [shuffles_of("is_consumption", plan) for plan in writes.values()] == [1]
+    assert len(table.read().inputFiles()) == len(table.days()) > 0
