@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import at, meter_rows, reading, values
-from wattweave.columns import FEATURES, MODEL_COLUMNS, NATIONAL_WEATHER, TIME
+from wattweave.columns import FEATURES, MODEL_COLUMNS, NATIONAL_WEATHER, TIME, UNIT
 from wattweave.jobs import day_ahead, deliveries, scoring, training
 from wattweave.jobs.analysis import store_flow_report
 from wattweave.models import examples, families, feature_sets, metrics, validation
@@ -251,3 +251,13 @@ def test_one_shuffle_chooses_versions_and_lays_them_out_by_day(source, warehouse
     table = warehouse.day_table(CURRENT_READINGS)
     assert [shuffles_of("is_consumption", plan) for plan in writes.values()] == [1]
     assert len(table.read().inputFiles()) == len(table.days()) > 0
+
+
+def test_matching_stored_rows_and_applying_their_changes_share_one_shuffle(plan_of, spark, warehouse):
+    table = warehouse.day_table(CURRENT_READINGS)
+    table.upsert(meter_rows(spark, [reading(1, hour, row_id=10) for hour in range(4)]))
+    table.upsert(meter_rows(spark, [reading(2, hour, row_id=9 + hour) for hour in range(4)]))
+    wanted = meter_rows(spark, [reading(0, hour) for hour in range(3)]).select(UNIT, TIME)
+    matching = table.read_matching(table.days(), wanted, {TIME: F.col(TIME)})
+    assert shuffles_of("target", plan_of(matching)) == 1
+    assert values(matching, "target", TIME) == [1, 1, 2]
