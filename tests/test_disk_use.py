@@ -19,7 +19,7 @@ from wattweave.jobs import day_ahead, deliveries, scoring, training
 from wattweave.jobs.analysis import store_flow_report
 from wattweave.models import examples, families, feature_sets, metrics, validation
 from wattweave.models.forests import Forest
-from wattweave.operators import joins, outliers, readings
+from wattweave.operators import factors, joins, outliers, readings
 from wattweave.plans import analysis, features
 from wattweave.queries import tables
 from wattweave.queries.scoring import pending_reading_forecasts
@@ -266,3 +266,8 @@ def test_matching_stored_rows_and_applying_their_changes_share_one_shuffle(plan_
 def test_both_flows_of_a_unit_travel_together_to_their_outlier_factors(plan_of, spark):
     plan = plan_of(outliers.with_outlier_factors(meter_rows(spark, [reading(1)]), ["target"]))
     assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == [UNIT] and shuffles_of("target", plan) == 1
+
+
+def test_both_flows_of_a_unit_travel_together_to_their_moments(plan_of, spark):
+    tested = factors.mean_tests(meter_rows(spark, [reading(1)]), ["county"])
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan_of(tested)) == [UNIT]
