@@ -27,6 +27,7 @@ from wattweave.sources import scratch
 from wattweave.sources.csv import write_csv
 from wattweave.sources.schemas import METER_READINGS
 from wattweave.sources.warehouse import CURRENT_READINGS, SCORED_FEATURES
+from wattweave.streaming.readings import follow_half_day_alerts
 from wattweave.streaming.runner import landing_stream
 from wattweave.streaming.scoring import follow_scores
 
@@ -271,3 +272,10 @@ def test_both_flows_of_a_unit_travel_together_to_their_outlier_factors(plan_of,
 def test_both_flows_of_a_unit_travel_together_to_their_moments(plan_of, spark):
     tested = factors.mean_tests(meter_rows(spark, [reading(1)]), ["county"])
     assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan_of(tested)) == [UNIT]
+
+
+def test_half_day_alerts_shuffle_the_known_hours_once(spark, tmp_path, warehouse, writes):
+    meter_rows(spark, [reading(1)]).write.parquet(str(tmp_path / "landing"))
+    stream = landing_stream(spark, str(tmp_path / "landing"), METER_READINGS, "parquet")
+    follow_half_day_alerts(stream, warehouse).awaitTermination()
+    assert shuffles_of(TIME, list(writes.values())[-1]) == 1
