@@ -279,3 +279,12 @@ def test_half_day_alerts_shuffle_the_known_hours_once(spark, tmp_path, warehouse
     stream = landing_stream(spark, str(tmp_path / "landing"), METER_READINGS, "parquet")
     follow_half_day_alerts(stream, warehouse).awaitTermination()
     assert shuffles_of(TIME, list(writes.values())[-1]) == 1
+
+
+def test_a_merge_joins_only_the_days_that_it_changed(plan_of, spark, warehouse):
+    deliveries.upsert_readings(meter_rows(spark, [reading(1, day=day) for day in range(2)]), warehouse)
+    lines = meter_rows(spark, [reading(2, day=2)]).withColumns({"file_name": F.lit("a.csv"), "line_no": F.lit(2)})
+    merged = deliveries.merge_delivery(lines, warehouse)
+    plan = plan_of(merged)
+    assert plan.index("Union") < plan.index("Join")
+    assert values(merged, "merge_action", TIME) == ["kept", "kept", "inserted"]
