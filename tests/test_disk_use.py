@@ -288,3 +288,15 @@ def test_a_merge_joins_only_the_days_that_it_changed(plan_of, spark, warehouse):
     plan = plan_of(merged)
     assert plan.index("Union") < plan.index("Join")
     assert values(merged, "merge_action", TIME) == ["kept", "kept", "inserted"]
+
+
+def test_many_examples_are_written_as_parquet_in_waves_and_read_back_in_place(monkeypatch, spark, source):
+    def laid_out(rows):
+        return rows.select(F.spark_partition_id(), "*").collect()
+
+    monkeypatch.setattr(examples, "_partitions", lambda _: 2 * spark.sparkContext.defaultParallelism)
+    expected = laid_out(examples.training_examples(source))
+    monkeypatch.setattr(examples, "max_group_rows", lambda _: 0)
+    many = examples.training_examples(source)
+    assert laid_out(many) == expected
+    assert len({re.search(r"part-\d+-(.*)\.zstd\.parquet", file)[1] for file in many.inputFiles()}) == 2
