@@ -21,7 +21,7 @@ from wattweave.models import examples, families, feature_sets, metrics, validati
 from wattweave.models.forests import Forest
 from wattweave.operators import factors, joins, outliers, readings
 from wattweave.plans import analysis, features
-from wattweave.queries import tables
+from wattweave.queries import models, tables
 from wattweave.queries.scoring import pending_reading_forecasts
 from wattweave.sources import scratch
 from wattweave.sources.csv import write_csv
@@ -300,3 +300,23 @@ def test_many_examples_are_written_as_parquet_in_waves_and_read_back_in_place(mo
     many = examples.training_examples(source)
     assert laid_out(many) == expected
     assert len({re.search(r"part-\d+-(.*)\.zstd\.parquet", file)[1] for file in many.inputFiles()}) == 2
+
+
+@pytest.fixture
+def example_files(monkeypatch, spark) -> list[Path]:
+    """The files of the examples that the model queries get, which are few but stored as if they were many."""
+    files = []
+
+    def stage_examples(*_):
+        staged = scratch.stage(meter_rows(spark, [reading(day % 2, day=day) for day in range(40)]).coalesce(1), "few")
+        files.extend(Path(urlparse(file).path) for file in staged.inputFiles())
+        return staged.select("*", examples.feature_vector(["target"]))
+
+    monkeypatch.setattr(models, "training_examples", stage_examples)
+    return files
+
+
+def test_residuals_outlast_the_files_of_their_examples(spark, awkward_dir, example_files):
+    residuals = models.prediction_residuals(spark, awkward_dir)
+    assert example_files and not any(map(Path.exists, example_files))
+    assert set(values(residuals, "diff")) == {0}
