@@ -320,3 +320,11 @@ def test_residuals_outlast_the_files_of_their_examples(spark, awkward_dir, examp
     residuals = models.prediction_residuals(spark, awkward_dir)
     assert example_files and not any(map(Path.exists, example_files))
     assert set(values(residuals, "diff")) == {0}
+
+
+def test_cross_validation_gives_back_the_disk_of_each_fit_and_the_examples(monkeypatch, spark, tmp_path, example_files):
+    released = []
+    monkeypatch.setattr(validation, "releasing", lambda session: released.append(1) or scratch.releasing(session))
+    folds = models.flow_model_cross_validation(spark, str(tmp_path))
+    assert example_files and not any(map(Path.exists, example_files))
+    assert (values(folds, "n_test"), len(released)) == ([8] * 5, 5)
