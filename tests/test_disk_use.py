@@ -337,3 +337,19 @@ def test_a_scoring_run_keeps_its_stages_as_parquet_and_never_shuffles_its_scores
     assert [shuffles_of("target_predicting", plan) for plan in writes.values()] == [0, 0, 0]
     assert not any(Path(urlparse(path).path).exists() for path in writes)
     assert sum(values(run.by_hour(), "rows_written")) == with_models.day_table(SCORED_FEATURES).read().count() > 0
+
+
+def test_a_long_history_is_scored_in_stretches_and_published_at_once(monkeypatch, source, with_models, all_scores):
+    stretches, table = [], with_models.day_table(SCORED_FEATURES)
+    monkeypatch.setattr(scoring, "_STRETCH_ROWS", source.read(METER_READINGS).count() // 3 + 1)
+    monkeypatch.setattr(scoring, "serving_stretch", lambda *a: stretches.append(a) or features.serving_stretch(*a))
+    scoring.score_all(source, with_models)
+    assert (len(stretches), table.versions.numbers()) == (3, [1])
+    assert_same_rows(table.read(), source.spark.createDataFrame(all_scores))
+
+
+def test_pieces_replace_their_own_times_in_one_version(spark, warehouse):
+    table = warehouse.day_table(CURRENT_READINGS)
+    table.replace_own_times(meter_rows(spark, [reading(1, hour)]) for hour in range(3))
+    table.replace_own_times(meter_rows(spark, [reading(2, hour)]) for hour in (0, 2))
+    assert (values(table.read(), "target", TIME), table.versions.numbers()) == ([2, 1, 2], [1, 2])
