@@ -19,7 +19,7 @@ from wattweave.jobs import day_ahead, deliveries, scoring, training
 from wattweave.jobs.analysis import store_flow_report
 from wattweave.models import examples, families, feature_sets, metrics, validation
 from wattweave.models.forests import Forest
-from wattweave.operators import factors, joins, outliers, readings
+from wattweave.operators import factors, joins, layout, outliers, readings
 from wattweave.period import Period
 from wattweave.plans import analysis, features
 from wattweave.queries import models, tables
@@ -353,3 +353,16 @@ def test_pieces_replace_their_own_times_in_one_version(spark, warehouse):
     table.replace_own_times(meter_rows(spark, [reading(1, hour)]) for hour in range(3))
     table.replace_own_times(meter_rows(spark, [reading(2, hour)]) for hour in (0, 2))
     assert (values(table.read(), "target", TIME), table.versions.numbers()) == ([2, 1, 2], [1, 2])
+
+
+def test_whole_groups_fill_the_partitions_evenly_and_in_runs(spark):
+    rows = spark.range(240).selectExpr("id AS row_id", "int(id / 10) AS hour")
+    placed = layout.fill_places(rows, ["hour"], "row_id", 4, in_chunks=False)(rows)
+    assert values(placed, layout.PLACE, "row_id") == [row_id // 60 for row_id in range(240)]
+
+
+def test_large_groups_are_split_so_that_successive_hours_of_a_unit_stay_together(spark, tiny_tasks):
+    rows = spark.range(6 * 80).selectExpr("id AS row_id", "int(id / 80) AS hour", "id % 80 AS unit")
+    placed = layout.fill_places(rows, ["hour"], "row_id", 4, in_chunks=True)(rows)
+    places = values(placed.select("unit", layout.PLACE).distinct(), layout.PLACE)
+    assert len(places) == 80 and len(set(places)) > 2
