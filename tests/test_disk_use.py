@@ -19,7 +19,7 @@ from wattweave.jobs import day_ahead, deliveries, scoring, training
 from wattweave.jobs.analysis import store_flow_report
 from wattweave.models import examples, families, feature_sets, metrics, validation
 from wattweave.models.forests import Forest
-from wattweave.operators import factors, joins, layout, outliers, readings
+from wattweave.operators import enrich, factors, joins, layout, outliers, readings
 from wattweave.period import Period
 from wattweave.plans import analysis, features
 from wattweave.queries import models, tables
@@ -366,3 +366,8 @@ def test_large_groups_are_split_so_that_successive_hours_of_a_unit_stay_together
     placed = layout.fill_places(rows, ["hour"], "row_id", 4, in_chunks=True)(rows)
     places = values(placed.select("unit", layout.PLACE).distinct(), layout.PLACE)
     assert len(places) == 80 and len(set(places)) > 2
+
+
+def test_county_weather_reaches_its_blocks_in_one_shuffle(plan_of, source):
+    lookup = enrich.with_packed_weather(None, analysis.observed_totals(source), lambda _, counties, on: counties)
+    assert shuffles_of("county", plan_of(lookup)) == 1

@@ -85,9 +85,11 @@ def with_packed_weather(readings: DataFrame, totals: DataFrame, join: LookupJoin
     hours = weather.known_blocks(totals).groupBy(BLOCK, hour_of_day("hour_start").alias("hour"))
     national = hours.agg(F.max("hour_start").alias("weather_hour"))
     latest = F.struct(*(F.expr(f"max_by({name}, hour_start) AS {name}") for name in COUNTY_WEATHER))
-    county_hours = weather.with_blocks(weather.county_means(totals), totals).groupBy("county", BLOCK, "hour")
-    counties = county_hours.agg(latest.alias("county_weather"))
-    with_county = join(readings, counties, ["county", BLOCK, "hour"])
+    # Going by the key of the join, one shuffle serves the means, the choice of the latest hour and the join itself.
+    key = ["county", BLOCK, "hour"]
+    in_blocks = weather.with_blocks(totals.drop(BLOCK), totals).repartition(*key)
+    counties = weather.county_means(in_blocks, [BLOCK, "hour"]).groupBy(*key).agg(latest.alias("county_weather"))
+    with_county = join(readings, counties, key)
     return with_county.join(F.broadcast(national), [BLOCK, "hour"], "left")
 
 
