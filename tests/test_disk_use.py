@@ -5,6 +5,7 @@ import shutil
 import threading
 import time
 from functools import partial
+from itertools import groupby
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -371,3 +372,9 @@ def test_large_groups_are_split_so_that_successive_hours_of_a_unit_stay_together
 def test_county_weather_reaches_its_blocks_in_one_shuffle(plan_of, source):
     lookup = enrich.with_packed_weather(None, analysis.observed_totals(source), lambda _, counties, on: counties)
     assert shuffles_of("county", plan_of(lookup)) == 1
+
+
+def test_the_files_behind_a_unit_history_each_hold_a_run_of_its_hours(spark, awkward_dir):
+    rows = tables.unit_history_extract(spark, awkward_dir).withColumn("file", F.input_file_name())
+    files = values(rows, "file", *analysis.FILL_GROUP)
+    assert len(list(groupby(files))) == len(set(files)) > 1
