@@ -409,3 +409,7 @@ def test_a_unit_that_moves_between_counties_stays_in_one_area(monkeypatch, sourc
     monkeypatch.setattr(source, "read_period", lambda *_: moving)
     units = values(analysis.analysis_by_area(source).select(UNIT, layout.AREA).distinct(), UNIT)
     assert len(units) == len(set(units)) > 1
+
+
+def test_condition_series_are_paired_and_numbered_by_area(assert_by_area):
+    assert_by_area("condition_series")

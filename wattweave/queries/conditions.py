@@ -6,7 +6,7 @@ from wattweave.columns import CONDITIONS, CONSUMPTION
 from wattweave.operators import conditions
 from wattweave.queries import sql
 from wattweave.queries.economics import MARGIN_COST, MARGIN_REVENUE
-from wattweave.queries.inputs import read_analysis
+from wattweave.queries.inputs import read_analysis, read_analysis_by_area
 from wattweave.queries.tables import ANALYSIS_TABLE_SQL
 
 _SHOWN = ", ".join(CONDITIONS)
@@ -53,7 +53,7 @@ FROM analysis JOIN pairs USING (prediction_unit_id, datetime) WHERE is_deficit A
 
 def condition_series(spark: SparkSession, data_dir: str, flow: int = CONSUMPTION) -> DataFrame:
     """The conditions of each unit's profitable, outlier and deficit hours in time order, for charts."""
-    return conditions.condition_series(read_analysis(spark, data_dir), flow)
+    return conditions.condition_series(read_analysis_by_area(spark, data_dir), flow)
 
 
 CONDITION_SERIES_SQL = f"""{_HOURS}
