@@ -413,3 +413,7 @@ def test_a_unit_that_moves_between_counties_stays_in_one_area(monkeypatch, sourc
 
 def test_condition_series_are_paired_and_numbered_by_area(assert_by_area):
     assert_by_area("condition_series")
+
+
+def test_factor_series_are_numbered_by_area(assert_by_area):
+    assert_by_area("factor_series")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattweave.columns import CONSUMPTION, FACTORS
 from wattweave.operators import factors
 from wattweave.queries import sql
-from wattweave.queries.inputs import read_analysis
+from wattweave.queries.inputs import read_analysis, read_analysis_by_area
 from wattweave.queries.tables import ANALYSIS_TABLE_SQL
 
 FACTOR_VALUES = f"""
@@ -49,7 +49,7 @@ FROM ({FACTOR_CORRELATION_SQL}) WHERE correlation IS NOT NULL QUALIFY factor_ran
 
 def factor_series(spark: SparkSession, data_dir: str, flow: int = CONSUMPTION) -> DataFrame:
     """Each unit's consumption, or another flow, beside every factor over time, year by year, for charts."""
-    return factors.factor_series(read_analysis(spark, data_dir), flow)
+    return factors.factor_series(read_analysis_by_area(spark, data_dir), flow)
 
 
 FACTOR_SERIES_SQL = f"""
