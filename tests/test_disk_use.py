@@ -422,3 +422,7 @@ def test_factor_series_are_numbered_by_area(assert_by_area):
 def test_a_series_travels_in_one_piece_to_its_weather_where_nothing_is_filled(source):
     rows = analysis.readings_with_feeds(source).withColumn("task", F.spark_partition_id()).drop(TIME).collect()
     assert len({(row[UNIT], row.county, row.task) for row in rows}) == len({(row[UNIT], row.county) for row in rows})
+
+
+def test_important_factors_are_found_by_area(assert_by_area):
+    assert_by_area("important_factors")

@@ -17,7 +17,7 @@ FROM ({ANALYSIS_TABLE_SQL})
 
 def factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each series with its capacity and weather factors."""
-    return factors.correlations(read_analysis(spark, data_dir))
+    return factors.correlations(read_analysis_by_area(spark, data_dir))
 
 
 FACTOR_CORRELATION_SQL = f"""
