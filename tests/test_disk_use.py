@@ -426,3 +426,8 @@ def test_a_series_travels_in_one_piece_to_its_weather_where_nothing_is_filled(so
 
 def test_important_factors_are_found_by_area(assert_by_area):
     assert_by_area("important_factors")
+
+
+@pytest.mark.parametrize("name", ["factor_correlation", "factor_ttest"])
+def test_factor_moments_are_summed_by_area(assert_by_area, name):
+    assert_by_area(name)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattweave.columns import CONSUMPTION, FACTORS
 from wattweave.operators import factors
 from wattweave.queries import sql
-from wattweave.queries.inputs import read_analysis, read_analysis_by_area
+from wattweave.queries.inputs import read_analysis_by_area
 from wattweave.queries.tables import ANALYSIS_TABLE_SQL
 
 FACTOR_VALUES = f"""
@@ -30,7 +30,7 @@ FROM ({FACTOR_VALUES}) GROUP BY 1, 2, 3
 
 def factor_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the mean of each series differs from the mean of each factor."""
-    return factors.mean_tests(read_analysis(spark, data_dir))
+    return factors.mean_tests(read_analysis_by_area(spark, data_dir))
 
 
 def important_factors(spark: SparkSession, data_dir: str) -> DataFrame:
