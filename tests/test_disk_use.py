@@ -431,3 +431,7 @@ def test_important_factors_are_found_by_area(assert_by_area):
 @pytest.mark.parametrize("name", ["factor_correlation", "factor_ttest"])
 def test_factor_moments_are_summed_by_area(assert_by_area, name):
     assert_by_area(name)
+
+
+def test_outlier_factors_are_computed_by_area(assert_by_area):
+    assert_by_area("lof_outliers")

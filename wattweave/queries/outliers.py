@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattweave.columns import CONDITIONS
 from wattweave.operators import outliers
 from wattweave.queries import sql
-from wattweave.queries.inputs import read_analysis, read_current
+from wattweave.queries.inputs import read_analysis_by_area, read_current
 from wattweave.queries.tables import ANALYSIS_TABLE_SQL
 
 
@@ -23,7 +23,7 @@ QUALIFY min(target) OVER series < max(target) OVER series AND abs(z_score) > 2.5
 
 def lof_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour scored for how unexpected it is given its conditions."""
-    return outliers.with_outlier_factors(read_analysis(spark, data_dir))
+    return outliers.with_outlier_factors(read_analysis_by_area(spark, data_dir))
 
 
 LOF_OUTLIERS_SQL = f"""
