@@ -435,3 +435,7 @@ def test_factor_moments_are_summed_by_area(assert_by_area, name):
 
 def test_outlier_factors_are_computed_by_area(assert_by_area):
     assert_by_area("lof_outliers")
+
+
+def test_condition_means_are_paired_and_averaged_by_area(assert_by_area):
+    assert_by_area("condition_means")

@@ -66,7 +66,7 @@ FROM analysis JOIN kinds USING (prediction_unit_id, datetime) WHERE is_consumpti
 
 def condition_means(spark: SparkSession, data_dir: str, flow: int = CONSUMPTION) -> DataFrame:
     """The typical conditions of each unit's profitable, outlier and deficit hours."""
-    return conditions.condition_means(read_analysis(spark, data_dir), flow)
+    return conditions.condition_means(read_analysis_by_area(spark, data_dir), flow)
 
 
 CONDITION_MEANS_SQL = f"""{_HOURS}
