@@ -439,3 +439,8 @@ def test_outlier_factors_are_computed_by_area(assert_by_area):
 
 def test_condition_means_are_paired_and_averaged_by_area(assert_by_area):
     assert_by_area("condition_means")
+
+
+def test_profitable_hours_pair_their_flows_in_the_runs_of_the_gap_fill(plan_of, spark, awkward_dir):
+    plan = plan_of(all_queries()["profitable_hours"](spark, awkward_dir))
+    assert layout.PLACE in plan and shuffles_of("installed_capacity", plan) == shuffles_of(TIME, plan) == 2

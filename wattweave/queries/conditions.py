@@ -6,7 +6,7 @@ from wattweave.columns import CONDITIONS, CONSUMPTION
 from wattweave.operators import conditions
 from wattweave.queries import sql
 from wattweave.queries.economics import MARGIN_COST, MARGIN_REVENUE
-from wattweave.queries.inputs import read_analysis, read_analysis_by_area
+from wattweave.queries.inputs import read_analysis_by_area, read_analysis_by_hour
 from wattweave.queries.tables import ANALYSIS_TABLE_SQL
 
 _SHOWN = ", ".join(CONDITIONS)
@@ -31,7 +31,7 @@ kinds AS (
 
 def profitable_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a unit earns more than it pays, with their conditions."""
-    return conditions.profitable_hours(read_analysis(spark, data_dir))
+    return conditions.profitable_hours(read_analysis_by_hour(spark, data_dir))
 
 
 PROFITABLE_HOURS_SQL = f"""{_HOURS}
@@ -42,7 +42,7 @@ FROM analysis JOIN pairs USING (prediction_unit_id, datetime) WHERE gain > 0
 
 def deficit_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a unit produces no more than it uses, with their conditions."""
-    return conditions.deficit_hours(read_analysis(spark, data_dir))
+    return conditions.deficit_hours(read_analysis_by_hour(spark, data_dir))
 
 
 DEFICIT_HOURS_SQL = f"""{_HOURS}
