@@ -444,3 +444,11 @@ def test_condition_means_are_paired_and_averaged_by_area(assert_by_area):
 def test_profitable_hours_pair_their_flows_in_the_runs_of_the_gap_fill(plan_of, spark, awkward_dir):
     plan = plan_of(all_queries()["profitable_hours"](spark, awkward_dir))
     assert layout.PLACE in plan and shuffles_of("installed_capacity", plan) == shuffles_of(TIME, plan) == 2
+
+
+def test_the_unit_report_works_on_whole_units_in_partitions_that_follow_the_rows(spark, awkward_dir, writes):
+    all_queries()["unit_report"](spark, awkward_dir)
+    _, staged_readings, report = writes.values()
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, (\d+)\)", staged_readings) == [(UNIT, "2")]
+    assert re.findall(rf"hashpartitioning\({layout.AREA}#\w+, (\d+)\)", report) == ["2"] * 3
+    assert shuffles_of("installed_capacity", report) == 3
