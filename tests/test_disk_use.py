@@ -452,3 +452,17 @@ def test_the_unit_report_works_on_whole_units_in_partitions_that_follow_the_rows
     assert re.findall(r"hashpartitioning\((\w+)#\w+, (\d+)\)", staged_readings) == [(UNIT, "2")]
     assert re.findall(rf"hashpartitioning\({layout.AREA}#\w+, (\d+)\)", report) == ["2"] * 3
     assert shuffles_of("installed_capacity", report) == 3
+
+
+@pytest.mark.parametrize("query", [tables.unit_history_extract, tables.analysis_table])
+def test_the_stored_analysis_table_shuffles_its_readings_once(spark, awkward_dir, writes, query):
+    query(spark, awkward_dir)
+    assert sum(shuffles_of("is_consumption", plan) for plan in writes.values()) == 1
+
+
+def test_going_straight_to_the_hours_changes_no_row_where_versions_differ_in_county(monkeypatch, source):
+    delivered = source.read(METER_READINGS)
+    moved = {"row_id": F.col("row_id") + 10**12, "county": F.col("row_id") % 3, "target": F.col("target") + 1}
+    corrections = delivered.where("row_id % 5 = 0").withColumns(moved)
+    monkeypatch.setattr(source, "read_period", lambda *_: delivered.union(corrections))
+    assert_same_rows(analysis.analysis_table(source, direct=True), analysis.analysis_table(source))
