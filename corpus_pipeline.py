@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is the last source. A document that is taken twice comes as two equal rows.
     """
-    return apply_mix(docs, plan_mix(docs, cyclic_weights(docs)))
+    return apply_mix(docs, plan_mix(docs, cyclic_weights(docs)), whole_plan=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, words
-from wattweave.llm import components
+from wattweave.llm import components, frames
 from wattweave.llm.batches import split_words, text_blocks
 from wattweave.llm.frames import TILE, in_tiles, most_frequent, sum_over_tasks, with_group_values
 
@@ -64,3 +64,14 @@ def test_chains_and_stars_become_components(spark, monkeypatch, with_combiner):
     table = spark.createDataFrame(pa.table(list(map(list, zip(*links, strict=True))), ["a", "b"]))
     expected = dict.fromkeys(range(11, 34), 10) | dict.fromkeys([*range(101, 150), 200], 100) | {5: -1}
     assert sorted(bag(components.connected_components(table)).elements()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 18])
+def test_listed_rows_are_found_exactly_however_full_the_bitmap_is(monkeypatch, spark, n_words):
+    monkeypatch.setattr(frames, "_BITMAP_WORDS", n_words)
+    rows = spark.range(600).selectExpr("id % 7 AS kind", "int(nullif(id % 300 - 100, 0)) AS doc_id")
+    listed = spark.range(-50, 400, 5).selectExpr("nullif(id % 200, 5) AS doc_id", "id % 3 AS kind")
+    for some in (listed, listed.select("doc_id"), listed.limit(0)):
+        assert bag(frames.only_listed(rows, some)) == bag(rows.join(some, "doc_id", "left_semi"))
+        expected = rows.join(some, some.columns, "left_anti").select(*rows.columns)
+        assert bag(frames.without_listed(rows, some)) == bag(expected)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattweave.llm.batches import split_words, text_blocks
-from wattweave.llm.frames import use_small_batches, whole_row
+from wattweave.llm.frames import use_small_batches, whole_row, with_sure_value
 from wattweave.operators.joins import join_lookup, union_all
 from wattweave.operators.ordered import rank_large_groups
 from wattweave.sources.scratch import stage
@@ -82,22 +82,37 @@ def plan_mix(
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def apply_mix(docs: DataFrame, plan: DataFrame, whole_plan: bool = False) -> DataFrame:
     """Every row of `docs` as often as its `plan_mix` takes it, with all its columns as they were.
 
     Rows that agree in id, source and size are alike to the plan, and share their copies evenly. However many
     they are, they never meet in one task. `docs` is read a second time only if such a share has a remainder.
+
+    `whole_plan` promises that the plan has a row for every row of `docs`. At the cost of one more read, most rows
+    then learn their copies from their id alone, and only the others are shuffled.
     """
     shares = plan.groupBy(F.struct("doc_id", "source", "size").alias("unit")).agg(
         F.expr("INT(sum(copies) DIV count(*))").alias("copies"), (F.sum("copies") % F.count("*")).alias("spare")
     )
     shares = stage(shares, "shares")
+    if not whole_plan:
+        return _shared_out(docs, shares).select("row.*")
+    even = shares.select("unit.doc_id", F.when(F.col("spare") == 0, F.col("copies")).alias("copies"))
+    rows = with_sure_value(docs.select("doc_id", whole_row()), even, "copies")
+    return _repeated(rows).union(_shared_out(rows.where("copies IS NULL").select("row.*"), shares)).select("row.*")
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each `row` as often as its `copies` say, and not at all if they are null."""
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row")
+
+
+def _shared_out(docs: DataFrame, shares: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("doc_id", "source", word_count("text").alias("size")).alias("unit"), whole_row())
-    counted = join_lookup(rows, shares.where("copies > 0"), ["unit"], "inner")
-    taken = counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row")
+    taken = _repeated(join_lookup(rows, shares.where("copies > 0"), ["unit"], "inner"))
     if not (uneven := shares.where("spare > 0")).isEmpty():
         taken = taken.union(_spare_copies(join_lookup(rows, uneven, ["unit"], "inner")))
-    return taken.select("row.*")
+    return taken
 
 
 def _spare_copies(rows: DataFrame) -> DataFrame:

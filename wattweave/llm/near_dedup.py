@@ -31,10 +31,12 @@ from wattweave.llm.frames import (
     TILE,
     id_and_text,
     in_tiles,
+    only_listed,
     sum_over_tasks,
     use_small_batches,
     whole_row,
     with_group_values,
+    without_listed,
 )
 from wattweave.llm.setsketch import REGISTER_TYPE, JointLikelihood, SetSketch, shingle_sets
 from wattweave.operators.joins import join_lookup
@@ -92,9 +94,9 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
     sketches = stage(texts.mapInArrow(partial(_sketch, rule=rule), _SKETCH_SCHEMA), "sketches")
     linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
     twins = _twins(linkable)
-    banded = _shared_bands(linkable.join(twins, ["doc_id", "digest"], "left_anti"), rule)
+    banded = _shared_bands(without_listed(linkable, twins.select("doc_id", "digest")), rule)
 
-    wanted = texts.join(banded.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    wanted = only_listed(texts, banded).distinct()
     sets = wanted.mapInArrow(partial(_sketch, rule=rule, with_sets=True), f"{_SKETCH_SCHEMA}, shingles binary")
     sets = stage(sets, "sets")
     members = _with_leaders(_bucket_members(banded, sets, rule), rule)
@@ -116,7 +118,7 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, with all their columns as they were."""
     dropped = stage(near_duplicate_classes(docs, rule).where("NOT kept").select("doc_id"), "dropped")
-    return docs.select("doc_id", whole_row()).join(dropped, "doc_id", "left_anti").select("row.*")
+    return without_listed(docs.select("doc_id", whole_row()), dropped).select("row.*")
 
 
 def _sketch(batches: Batches, rule: Resemblance, with_sets: bool = False) -> Batches:
@@ -166,8 +168,7 @@ def _bucket_members(banded: DataFrame, sets: DataFrame, rule: Resemblance) -> Da
     members = banded.where(~is_crowded).select("bucket", "doc_id", "size", F.col("size").alias("reach"))
     if banded.where(is_crowded).isEmpty():
         return members
-    crowd = sets.select("doc_id", "shingles").join(banded.where(is_crowded), "doc_id", "left_semi")
-    crowd = stage(crowd, "crowd")
+    crowd = stage(only_listed(sets.select("doc_id", "shingles"), banded.where(is_crowded)), "crowd")
     counts = sum_over_tasks(crowd, _count_shingles, (_FREQUENCY_CELLS,), np.float32)
     frequencies = crowd.sparkSession.sparkContext.broadcast(counts)
     return members.union(crowd.mapInArrow(partial(_prefixes, frequencies=frequencies, rule=rule), _MEMBER_SCHEMA))
@@ -257,7 +258,8 @@ def _links_of_followers(followers: DataFrame, sets: DataFrame, rule: Resemblance
     if unsettled.isEmpty():
         return links
     large = join_lookup(large, unsettled.distinct(), ["bucket"], "left_semi")
-    large = large.select("bucket", "doc_id", "root", "inside").join(sets.select("doc_id", "size", "shingles"), "doc_id")
+    their_sets = only_listed(sets.select("doc_id", "size", "shingles"), large)
+    large = large.select("bucket", "doc_id", "root", "inside").join(their_sets, "doc_id")
     share = (1 + F.col("size") / _TILE_ROW_SHINGLES) / rule.tile_rows
     sides = in_tiles(large.where("NOT inside"), large, "bucket", spread_by="doc_id", share=share)
     outsiders, everyone = (side.groupBy("bucket", *TILE) for side in sides)
@@ -298,10 +300,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFram
         return rule.is_enough(np.fromiter(map(len, shared), np.int64), *sizes)
 
     for column, test in (("registers", plausible), ("shingles", linked)):
-        lookup = sets.select("doc_id", "size", F.col(column).alias("one"))
+        pairs, lookup = stage(pairs, "pairs"), sets.select("doc_id", "size", F.col(column).alias("one"))
+        ones, others = (only_listed(lookup, pairs.select(F.col(end).alias("doc_id"))) for end in ("doc_id", "other_id"))
         # The leaders, which can be hot, come last: by then the bytes of a partition show Spark its real weight.
-        pairs = join_lookup(pairs, lookup, ["doc_id"], "inner")
-        pairs = join_lookup(pairs, lookup.toDF("other_id", "other_size", "other"), ["other_id"], "inner")
+        pairs = join_lookup(pairs, ones, ["doc_id"], "inner")
+        pairs = join_lookup(pairs, others.toDF("other_id", "other_size", "other"), ["other_id"], "inner")
         pairs = pairs.mapInArrow(partial(_passing, test=test), "doc_id long, other_id long")
     return pairs
 
