@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
@@ -215,3 +216,21 @@ class TestBoosting:
         examples = self.examples_from(spark, flags, flags @ [10, 1])
         estimated = boosting.booster(n_trees=2, depth=1, learning_rate=0.2).fit(examples).transform(examples)
         assert [abs(row.prediction - row.target) for row in estimated.collect()] == pytest.approx([0.4] * 20)
+
+    def test_a_search_over_rows_that_fill_the_cluster_caches_them_for_one_fit_at_a_time(self, monkeypatch, spark):
+        partitions = 4 * spark.sparkContext.defaultParallelism
+        features = np.random.default_rng(3).uniform(size=(10 * partitions, 2))
+        examples = self.examples_from(spark, features, features.sum(axis=1)).repartition(partitions, UNIT)
+        fit, running, at_once = GBTRegressor.fit, set(), []
+
+        def counted_fit(booster, rows):
+            running.add(booster.uid)
+            at_once.append(len(running))
+            model = fit(booster, rows)
+            running.remove(booster.uid)
+            return model
+
+        monkeypatch.setattr(GBTRegressor, "fit", counted_fit)
+        monkeypatch.setattr(boosting, "_PARTITION_ROWS", 10)
+        assert boosting.grid_search(examples, [1, 2], [1], [0.1]).count() == 2
+        assert at_once == [1, 1, 1]
